@@ -1,31 +1,47 @@
-"""Name folding for accent-insensitive matching.
-
-Spark has no Unicode normalisation function, and collation-based equality
-follows collation rules rather than canonical decomposition. Folding is a
-small vectorised (Arrow-batched) helper: NFD decomposition, then combining
-marks removed; case and spaces are kept. It runs only on name columns.
+"""Name folding for accent-insensitive matching, evaluated inside the JVM.
+
+Folding is canonical decomposition (NFD) with combining marks removed; case
+and spaces are kept. Spark has no normalisation function, so the fold is
+written as built-in expressions: a ``translate`` table maps every precomposed
+character whose decomposition is one base character plus marks to that base
+character, and a regular expression drops combining marks that arrive
+already decomposed. The table is derived from the Unicode database by that
+rule at import time, not written out by hand.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import functions as F
 
 
-def _fold(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
+def _fold_char(ch: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
+
+
+def _translate_table() -> tuple[str, str]:
+    src, dst = [], []
+    for cp in range(0x00C0, 0x3000):
+        ch = chr(cp)
+        folded = _fold_char(ch)
+        if folded != ch and len(folded) == 1:
+            src.append(ch)
+            dst.append(folded)
+    return "".join(src), "".join(dst)
 
 
-@pandas_udf("string")
-def _fold_udf(names: pd.Series) -> pd.Series:
-    return names.map(_fold, na_action="ignore")
+_FROM, _TO = _translate_table()
 
 
 def fold_accents(c: Column) -> Column:
     """``c`` with accents removed (canonical decomposition minus combining marks)."""
-    return _fold_udf(c)
+    return F.regexp_replace(F.translate(c, _FROM, _TO), r"\p{M}+", "")
+
+
+def fold_text(s: str | None) -> str | None:
+    """The same fold for a Python string (used to check the column expression)."""
+    if s is None:
+        return None
+    return "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
