@@ -27,7 +27,7 @@ EXACT_BELOW = 400
 HLL_LG_K = 14
 
 
-def approx_zone_percentiles(zones: DataFrame) -> DataFrame:
+def approx_zone_percentiles(zones: DataFrame, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Percentiles within one point of the exact ``100 * r / (n - 1)``; ties equal, order kept."""
     group = ["league_id", "season", "zone"]
     vals = zones.filter(F.col("fg_pct").isNotNull())
@@ -44,7 +44,7 @@ def approx_zone_percentiles(zones: DataFrame) -> DataFrame:
     est_r = below_share * F.col("_n")
     approx_pct = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(F.lit(100.0) * est_r / (F.col("_n") - 1))
     # Small groups: exact rank on the value histogram.
-    small = F.col("_n") < EXACT_BELOW
+    small = F.col("_n") < exact_below
     counts = vals.groupBy(*group, "fg_pct").agg(F.count("*").alias("_k"))
     w = Window.partitionBy(*group).orderBy("fg_pct").rowsBetween(Window.unboundedPreceding, -1)
     exact_r = counts.select(*group, "fg_pct", F.coalesce(F.sum("_k").over(w), F.lit(0)).alias("_r"))
