@@ -124,7 +124,9 @@ def team_form(results: DataFrame, window: int = ROLLING_WINDOW, form: int = FORM
     n_roll = F.count("*").over(roll)
     n_recent = F.count("*").over(recent)
     wins_recent = _count_if(won).over(recent)
+    # The (game_date, game_id) window comes first: its sort also serves the date-only frame.
     return results.select(
+        F.lead("game_date").over(ordered).alias("_next_date"),
         "team_id", "game_id", "league_id", "season", "game_date",
         gp.cast("bigint").alias("games_played"),
         wins.cast("bigint").alias("wins"),
@@ -136,7 +138,6 @@ def team_form(results: DataFrame, window: int = ROLLING_WINDOW, form: int = FORM
         _wl(_count_if(home & won).over(by_day), _count_if(home & ~won).over(by_day)).alias("home_record"),
         _wl(_count_if(~home & won).over(by_day), _count_if(~home & ~won).over(by_day)).alias("away_record"),
         _wl(wins_recent, n_recent - wins_recent).alias("last_5_record"),
-        F.lead("game_date").over(ordered).alias("_next_date"),
     )
 
 

@@ -202,13 +202,29 @@ PLAYOFF_COLUMNS = [
 
 
 def playoff_rows(payloads: DataFrame, teams: DataFrame) -> DataFrame:
-    rows = game_log_rows(payloads, PLAYOFFS).withColumn("_order", _row_order())
-    latest = last_per_key(
-        rows.select("game_id", "team_id", "season", "league_id", "game_date", "matchup", "win_loss", "pts",
+    """One row per (game_id, team_id) after all post-season landings, opponents resolved.
+
+    Within a landing the last row per key wins; across landings a key keeps
+    the season and game date of the first landing that had it (as a stored row
+    would) and takes every other column from the last one.
+    """
+    rows = game_log_rows(payloads, PLAYOFFS).withColumn("_order", _row_order()).filter(F.col("team_id").isNotNull())
+    key = ["game_id", "team_id"]
+    per_landing = last_per_key(
+        rows.select(*key, "landing_hash", "season", "league_id", "game_date", "matchup", "win_loss", "pts",
                     "team_abbr", "fetched_at", "_order"),
-        ["game_id", "team_id"], F.col("_order"),
-    ).filter(F.col("team_id").isNotNull())
-    parsed = latest.withColumn("opponent_abbr", opponent_code(F.col("matchup")))
+        key + ["landing_hash"], F.col("_order"),
+    )
+    merged = per_landing.groupBy(*key).agg(
+        F.min_by(F.struct("season", "game_date"), "_order").alias("_f"),
+        F.max_by(F.struct("league_id", "matchup", "win_loss", "pts", "team_abbr", "fetched_at"), "_order").alias("_l"),
+    ).select(
+        *key,
+        F.col("_f")["season"].alias("season"),
+        F.col("_f")["game_date"].alias("game_date"),
+        *[F.col("_l")[c].alias(c) for c in ["league_id", "matchup", "win_loss", "pts", "team_abbr", "fetched_at"]],
+    )
+    parsed = merged.withColumn("opponent_abbr", opponent_code(F.col("matchup")))
     return parsed.join(unique_codes(teams), ["league_id", "opponent_abbr"], "left").select(
         "game_id", "team_id", "season", "league_id", "game_date",
         F.col("resolved_id").alias("opponent_team_id"),

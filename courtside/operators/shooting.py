@@ -77,15 +77,19 @@ def shooting_zones(splits: DataFrame, min_fga: int = MIN_FGA) -> DataFrame:
     league = league_zone_stats(splits).select(
         "league_id", "season", "zone", "league_fg_pct", "league_attempt_share"
     )
-    q = qualified_zone_shares(splits, min_fga)
-    team_id = F.get_json_object("raw_data", "$.row[2]")
+    # The team id is read from the stored source row before the shuffle, so the JSON text never moves.
+    team_id = F.get_json_object("raw_data", "$.row[2]").try_cast("double").try_cast("bigint")
+    facts = splits.select(
+        "player_id", "season", "zone", "league_id", "player_name", team_id.alias("team_id"), "fga", "fgm", "fg_pct"
+    )
+    q = qualified_zone_shares(facts, min_fga)
     return q.join(league, ["league_id", "season", "zone"], "left").select(
         "player_id",
         "season",
         "zone",
         "league_id",
         "player_name",
-        team_id.try_cast("double").try_cast("bigint").alias("team_id"),
+        "team_id",
         "fga",
         "fgm",
         "fg_pct",

@@ -154,3 +154,70 @@ def league_averages(data_dir: str, min_minutes: float = 20.0) -> dict[tuple, dic
     return {k: {"qualified_players": len(rows), "avg_pts": mean(rows, "PTS", 1), "avg_reb": mean(rows, "REB", 1),
                 "avg_ast": mean(rows, "AST", 1), "avg_fga": mean(rows, "FGA", 1), "avg_fta": mean(rows, "FTA", 1),
                 "avg_fg_pct": mean(rows, "FG_PCT", 3)} for k, rows in out.items()}
+
+
+def _opponent(matchup):
+    if matchup is None:
+        return None
+    cands = [(matchup.find(sep), sep) for sep in (" vs. ", " @ ") if sep in matchup]
+    if not cands:
+        return None
+    pos, sep = min(cands)
+    return matchup[pos + len(sep):].strip()
+
+
+def playoff_games(data_dir: str) -> dict[tuple, dict]:
+    import datetime as dt
+    codes: dict[tuple, list] = {}
+    for t in table(data_dir, "teams"):
+        codes.setdefault((t["league_id"], t["team_abbr"]), []).append(t["team_id"])
+    cols = ("game_id", "team_id", "season", "league_id", "game_date", "opponent_team_id", "matchup", "win_loss", "pts")
+    stored = {(r["game_id"], r["team_id"]): {k: r[k] for k in cols} for r in table(data_dir, "raw_playoff_games")}
+    for p in landings(data_dir, "leaguegamelog", "Playoffs"):
+        batch = {}
+        for r in flat_rows(p):
+            if r.get("GAME_ID") is None or r.get("TEAM_ID") is None:
+                continue
+            batch[(r["GAME_ID"], int(r["TEAM_ID"]))] = r
+        for k, r in batch.items():
+            ids = codes.get((p["league_id"], _opponent(r.get("MATCHUP"))), [])
+            new = {
+                "game_id": k[0], "team_id": k[1], "season": p["season"], "league_id": p["league_id"],
+                "game_date": dt.date.fromisoformat(str(r["GAME_DATE"])[:10]),
+                "opponent_team_id": ids[0] if len(ids) == 1 else None, "matchup": r.get("MATCHUP"),
+                "win_loss": r.get("WL"), "pts": None if r.get("PTS") is None else int(r["PTS"]),
+            }
+            if k in stored:
+                new["season"], new["game_date"] = stored[k]["season"], stored[k]["game_date"]
+            stored[k] = new
+    return stored
+
+
+SHOT_ZONES = ["Restricted Area", "In The Paint (Non-RA)", "Mid-Range", "Left Corner 3", "Right Corner 3",
+              "Above the Break 3"]
+
+
+def shot_zones(data_dir: str) -> dict[tuple, dict]:
+    cols = ("player_id", "season", "zone", "player_name", "league_id", "fga", "fgm", "fg_pct")
+    stored = {(r["player_id"], r["season"], r["zone"]): {k: r[k] for k in cols}
+              for r in table(data_dir, "raw_shot_zone_splits")}
+    for p in landings(data_dir, "leaguedashplayershotlocations"):
+        if p["payload"] is None:
+            continue
+        rs = json.loads(p["payload"]).get("resultSets")
+        if not isinstance(rs, dict):
+            continue
+        for row in rs.get("rowSet") or []:
+            row = [clean(c) for c in row]
+            if row[0] is None:
+                continue
+            for i, z in enumerate(SHOT_ZONES):
+                def at(j):
+                    return row[j] if j < len(row) else None
+                fgm, fga, pct = at(6 + 3 * i), at(7 + 3 * i), at(8 + 3 * i)
+                stored[(int(row[0]), p["season"], z)] = {
+                    "player_id": int(row[0]), "season": p["season"], "zone": z, "player_name": row[1],
+                    "league_id": p["league_id"], "fga": None if fga is None else int(fga),
+                    "fgm": None if fgm is None else int(fgm), "fg_pct": dec(pct, 3, ROUND_HALF_EVEN),
+                }
+    return stored

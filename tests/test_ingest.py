@@ -56,3 +56,28 @@ def test_current_lines_match_model(spark, folder):
     for k, r in want.items():
         pts = None if r.get("PTS") is None else float(r["PTS"])
         assert (None if got[k][0] is None else float(got[k][0])) == pts
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_playoff_games_match_sequential_model(spark, folder):
+    d = os.path.join(data_root(), folder)
+    t = Tables(spark, d)
+    got = {(r["game_id"], r["team_id"]): r.asDict()
+           for r in ops.ingest_playoff_games(t.raw_playoff_games, t.payloads, t.teams).select(*ops.PLAYOFF_COLUMNS).collect()}
+    want = brute.playoff_games(d)
+    assert got.keys() == want.keys()
+    bad = [k for k in want if got[k] != want[k]]
+    assert not bad, [(got[k], want[k]) for k in bad[:3]]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_shot_zones_match_sequential_model(spark, folder):
+    d = os.path.join(data_root(), folder)
+    t = Tables(spark, d)
+    cols = [c for c in ops.SHOT_COLUMNS if c != "raw_data"]
+    got = {(r["player_id"], r["season"], r["zone"]): r.asDict()
+           for r in ops.ingest_shot_zones(t.raw_shot_zone_splits, t.payloads).select(*cols).collect()}
+    want = brute.shot_zones(d)
+    assert got.keys() == want.keys()
+    bad = [k for k in want if got[k] != want[k]]
+    assert not bad, [(got[k], want[k]) for k in bad[:3]]
