@@ -294,6 +294,7 @@ def cleaning_metrics(raw_games: DataFrame, teams: DataFrame, lo: int = BAD_TEAM_
         .groupBy("team_id", "game_date").count()
         .agg(_count_if(F.col("count") > 1).cast("bigint").alias("same_day_repeats"))
     )
+    # Three one-row aggregates side by side.
     return g.crossJoin(t).crossJoin(rep).select(
         "games_before", "games_after", "teams_before", "teams_after", "first_date", "last_date",
         "missing_scores",
@@ -322,8 +323,8 @@ def select_game_window(
         hist = raw_games.filter(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     elif season is not None and days is not None:
         in_season = raw_games.filter(F.col("season") == season)
-        last = in_season.agg(F.max("game_date").alias("_e"))
-        hist = in_season.crossJoin(last).filter(d.between(F.date_sub("_e", days), F.col("_e")))
+        last = in_season.groupBy("season").agg(F.max("game_date").alias("_e"))
+        hist = in_season.join(last, "season").filter(d.between(F.date_sub("_e", days), F.col("_e")))
     elif season is not None:
         hist = raw_games.filter(F.col("season") == season)
     else:
@@ -355,3 +356,13 @@ def reconcile_standings(standings: DataFrame, results: DataFrame) -> DataFrame:
         "*", wg.alias("wins_gap"), lg.alias("losses_gap"),
         F.when(wg.isNull() | lg.isNull(), F.lit(None).cast("boolean")).otherwise((wg == 0) & (lg == 0)).alias("matches"),
     )
+
+
+def home_court_advantage(games: DataFrame) -> DataFrame:
+    """Per league and season: home win rate and mean home margin over clean games (ties are not home wins)."""
+    margin = F.col("home_score") - F.col("away_score")
+    return games.groupBy("league_id", "season").agg(
+        F.count("*").alias("games"),
+        _count_if(margin > 0).cast("bigint").alias("home_wins"),
+        (F.sum(margin.cast("long")).cast("double") / F.count("*")).alias("avg_home_margin"),
+    ).withColumn("home_win_pct", F.bround(exact_div(F.col("home_wins"), F.col("games")), 3).cast("decimal(5,3)"))

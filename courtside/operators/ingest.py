@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.cells import as_decimal, as_double, as_int, as_long, cell, clean
 from courtside.functions.numeric import half_away, half_even
-from courtside.operators.merge import first_per_key, last_per_key, upsert
-from courtside.sources.payloads import decode_flat, decode_grouped, landing_order, landings, row_count
+from courtside.operators.merge import last_per_key, upsert
+from courtside.sources.payloads import decode_flat, decode_grouped, landings, row_count
 
 GAME_LOG = "leaguegamelog"
 STANDINGS = "leaguestandingsv3"
@@ -405,13 +405,15 @@ def league_averages(payloads: DataFrame, min_minutes: float = 20.0) -> DataFrame
     landings count once; MIN >= ``min_minutes`` qualifies and NULL never does.
     """
     rows = player_stat_rows(payloads).filter(F.col("player_id").isNotNull())
-    rows = rows.dropDuplicates(["landing_hash", "fetched_at", "pos"])
-    latest = rows.groupBy("league_id", "season", "player_id").agg(
-        F.max(F.struct("fetched_at", "landing_hash")).alias("_latest")
-    )
-    mine = rows.join(latest, ["league_id", "season", "player_id"]).filter(
-        (F.col("fetched_at") == F.col("_latest")["fetched_at"]) & (F.col("landing_hash") == F.col("_latest")["landing_hash"])
-    )
+    # One shuffle by player: the latest landing per player, then one copy per row position
+    # (identical landings share landing hash and fetch time). Both windows are clustered by
+    # (league, season, player), so they reuse the same partitioning.
+    player = ["league_id", "season", "player_id"]
+    landing = F.struct("fetched_at", "landing_hash")
+    latest = F.max(landing).over(Window.partitionBy(*player))
+    in_latest = rows.withColumn("_latest", latest).filter(landing == F.col("_latest"))
+    copy_no = F.row_number().over(Window.partitionBy(*player, "pos").orderBy("landing_hash"))
+    mine = in_latest.withColumn("_copy", copy_no).filter(F.col("_copy") == 1)
     q = mine.filter(as_decimal(F.col("MIN")) >= F.lit(min_minutes))
 
     def avg(name: str, places: int) -> Column:
@@ -471,9 +473,10 @@ def backfill_report(payloads: DataFrame, seasons: list[str] | None = None) -> Da
     endpoints = payloads.select("endpoint").distinct()
     per = payloads.groupBy("endpoint", "season").agg(
         F.count("*").alias("landings"),
-        F.sum(row_count(F.col("payload"))).cast("bigint").alias("data_rows"),
+        F.sum(row_count(F.col("payload"), F.col("endpoint") == SHOT_LOCATIONS)).cast("bigint").alias("data_rows"),
     )
-    grid = endpoints.crossJoin(req)
+    # Every endpoint against every requested season: both sides are small distinct lists.
+    grid = endpoints.join(req, how="cross")
     out = grid.join(per, ["endpoint", "season"], "left").select(
         "endpoint", "season",
         F.coalesce("landings", F.lit(0)).cast("bigint").alias("landings"),

@@ -35,15 +35,21 @@ def profiles_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_mvp_profiles(spark: SparkSession, data_dir: str, store=None, run_time=RUN_TIME) -> tuple[DataFrame, bool]:
-    """Replace ``mvp_season_profiles`` whole and log its checks; empty input keeps the old table."""
+    """Replace ``mvp_season_profiles`` whole and log its checks; empty input keeps the old table.
+
+    The winners' current lines are written first and the profiles read them
+    back, so the landed payloads are decoded once for the lines.
+    """
     store = store or job_store(spark, "mvp_profiles", data_dir)
-    lines = lines_of(spark, data_dir)
+    t = Tables(spark, data_dir)
+    lines = store.write("winner_lines", lines_of(spark, data_dir))
     if lines.isEmpty():
         current = store.read("mvp_season_profiles") if store.exists("mvp_season_profiles") else \
             profiles_of(spark, data_dir).select(*ops.PROFILE_COLUMNS)
         return current, False
-    table = store.write("mvp_season_profiles", profiles_of(spark, data_dir).select(*ops.PROFILE_COLUMNS))
-    store.append("data_quality_checks", q.profile_checks(table, Tables(spark, data_dir).mvp_winners, run_time))
+    built = ops.mvp_profiles(lines, t.mvp_winners, t.raw_season_standings, ingest.league_averages(t.payloads))
+    table = store.write("mvp_season_profiles", built.select(*ops.PROFILE_COLUMNS))
+    store.append("data_quality_checks", q.profile_checks(table, t.mvp_winners, run_time))
     return table, True
 
 

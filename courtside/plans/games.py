@@ -9,6 +9,7 @@ from courtside.operators import games as ops
 from courtside.operators.merge import upsert
 from courtside.plans.common import AS_OF
 from courtside.functions.sqltext import div_away
+from courtside.functions.sqltext import div_even as div_even_sql
 from courtside.sources.store import TableStore, job_store
 from courtside.sources.tables import Tables
 
@@ -151,6 +152,13 @@ def top_seed_form(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def home_court_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much playing at home is worth per league and season."""
+    return ops.home_court_advantage(clean_games_of(spark, data_dir)).select(
+        "league_id", "season", "games", "home_wins", "home_win_pct", "avg_home_margin"
+    )
+
+
 def reconcile_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standings row's wins and losses checked against the stored game results."""
     return ops.reconcile_standings(Tables(spark, data_dir).raw_season_standings, results_of(spark, data_dir))
@@ -268,3 +276,10 @@ RECONCILE_STANDINGS_SQL = f"""
                 ELSE s.wins = COALESCE(gw, 0) AND s.losses = COALESCE(gl, 0) END AS matches
     FROM raw_season_standings s LEFT JOIN t ON t.team_id = s.team_id AND t.season = s.season
 """
+HOME_COURT_ADVANTAGE_SQL = f"""
+    SELECT league_id, season, COUNT(*) AS games,
+           CAST(SUM(CASE WHEN home_score > away_score THEN 1 ELSE 0 END) AS BIGINT) AS home_wins,
+           {div_even_sql('SUM(CASE WHEN home_score > away_score THEN 1 ELSE 0 END)', 'COUNT(*)')} AS home_win_pct,
+           AVG(home_score - away_score)::DOUBLE AS avg_home_margin
+    FROM ({_CLEAN}) GROUP BY league_id, season
+"""

@@ -23,6 +23,7 @@ def reference_sql() -> dict[str, str]:
         "purge_invalid_teams": games.PURGE_INVALID_TEAMS_SQL,
         "unknown_team_ids": games.UNKNOWN_TEAM_IDS_SQL,
         "reconcile_standings": games.RECONCILE_STANDINGS_SQL,
+        "home_court_advantage": games.HOME_COURT_ADVANTAGE_SQL,
         "playoff_rounds": playoffs.PLAYOFF_ROUNDS_SQL,
         "playoff_upsets": playoffs.PLAYOFF_UPSETS_SQL,
         "label_upsets": playoffs.LABEL_UPSETS_SQL,

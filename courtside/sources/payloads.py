@@ -45,6 +45,19 @@ def landings(payloads: DataFrame, endpoint: str, season_type: str | None = None)
     )
 
 
+def spread(landed: DataFrame) -> DataFrame:
+    """Spread landings over the cluster's cores when they arrive in fewer splits than cores.
+
+    JSON decoding is CPU-bound and a landing table is often a handful of large
+    rows in one file split; a round-robin repartition of those few rows lets
+    every core parse. A table that already has enough splits is left as is.
+    """
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        return landed.repartition(cores)
+    return landed
+
+
 def landing_order() -> Column:
     """Sort key of a landing: fetch time, then its hash as a deterministic tie-break."""
     return F.struct(F.col("fetched_at"), F.col("landing_hash"))
@@ -65,15 +78,19 @@ def decode_flat(
     """
     fields = list(fields)
     keep = list(keep)
-    rs = F.get(F.from_json("payload", FLAT_SCHEMA)["resultSets"], result_set)
-    indexed = landed.select(
+    # Parse once into a column; the header positions and rows are then read from it.
+    parsed = spread(landed).select(*keep, F.get(F.from_json("payload", FLAT_SCHEMA)["resultSets"], result_set).alias("_rs"))
+    rs = F.col("_rs")
+    indexed = parsed.select(
         *keep,
         rs["rowSet"].alias("_rows"),
         *[header_index(rs["headers"], f).alias(f"_i_{i}") for i, f in enumerate(fields)],
     )
+    # posexplode_outer keeps Spark from inferring a "rows not empty" filter that would parse the
+    # payload a second time; landings without rows come out with a NULL position and are dropped.
     exploded = indexed.select(
-        *keep, *[f"_i_{i}" for i in range(len(fields))], F.posexplode("_rows").alias("pos", "_row")
-    )
+        *keep, *[f"_i_{i}" for i in range(len(fields))], F.posexplode_outer("_rows").alias("pos", "_row")
+    ).filter(F.col("pos").isNotNull())
     return exploded.select(
         *keep,
         "pos",
@@ -88,12 +105,16 @@ def decode_grouped(
     """Positional rows of grouped landings: ``keep`` columns, ``pos`` and ``row`` (array<string>)."""
     keep = list(keep)
     rows = F.from_json("payload", GROUPED_SCHEMA)["resultSets"]["rowSet"]
-    return landed.select(*keep, F.posexplode(rows).alias("pos", "row"))
+    out = spread(landed).select(*keep, F.posexplode_outer(rows).alias("pos", "row"))
+    return out.filter(F.col("pos").isNotNull())
+
 
+def row_count(payload: Column, grouped: Column) -> Column:
+    """Number of data rows in a response (0 for a NULL or empty response).
 
-def row_count(payload: Column) -> Column:
-    """Number of data rows in a response of either shape (0 for a NULL or empty response)."""
+    ``grouped`` tells which shape the landing has, so each payload is parsed once.
+    """
     flat = F.size(F.get(F.from_json(payload, FLAT_SCHEMA)["resultSets"], 0)["rowSet"])
-    grouped = F.size(F.from_json(payload, GROUPED_SCHEMA)["resultSets"]["rowSet"])
-    n = F.greatest(F.coalesce(flat, F.lit(0)), F.coalesce(grouped, F.lit(0)))
-    return F.when(payload.isNull(), F.lit(0)).otherwise(F.greatest(n, F.lit(0)))
+    group = F.size(F.from_json(payload, GROUPED_SCHEMA)["resultSets"]["rowSet"])
+    n = F.when(grouped, group).otherwise(flat)
+    return F.when(payload.isNull(), F.lit(0)).otherwise(F.greatest(F.coalesce(n, F.lit(0)), F.lit(0)))
