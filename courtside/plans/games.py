@@ -230,8 +230,8 @@ HOME_AWAY_SPLITS_SQL = f"""
 RECENT_FORM_SQL = f"""
     SELECT team_id, game_id, season, game_date, w5 || '-' || (n5 - w5) AS last_5_record FROM ({_FORM})
 """
-TEAM_STATS_SQL = f"""
-    SELECT team_id, game_date AS stat_date, season, CAST(gp AS INTEGER) AS games_played, CAST(w AS INTEGER) AS wins,
+_DAILY = f"""
+    SELECT league_id, team_id, game_date AS stat_date, season, CAST(gp AS INTEGER) AS games_played, CAST(w AS INTEGER) AS wins,
            CAST(gp - w AS INTEGER) AS losses, {div_away('w', 'gp')} AS win_pct,
            {div_away('p10', 'n10', 1)} AS avg_points, {div_away('o10', 'n10', 1)} AS avg_opp_points,
            {div_away('d10', 'n10', 1)} AS point_diff,
@@ -241,6 +241,28 @@ TEAM_STATS_SQL = f"""
            CAST(NULL AS DECIMAL(5,1)) AS assists_per_game, CAST(NULL AS DECIMAL(5,1)) AS turnovers_per_game
     FROM ({_FORM}) WHERE last_of_day = 1
 """
+TEAM_STATS_SQL = f"SELECT * EXCLUDE (league_id) FROM ({_DAILY})"
+TEAM_STATS_BY_SEASON_SQL = f"""
+    SELECT COALESCE(t.league_id, s.league_id) AS league_id, s.season, COUNT(DISTINCT s.team_id) AS teams,
+           COUNT(*) AS records, AVG(s.games_played)::DOUBLE AS avg_games_per_team,
+           AVG(s.avg_points)::DOUBLE AS league_avg_points
+    FROM ({_DAILY}) s LEFT JOIN teams t ON t.team_id = s.team_id
+    GROUP BY COALESCE(t.league_id, s.league_id), s.season
+"""
+LATEST_TEAM_STATS_SQL = f"""
+    SELECT s.stat_date, s.team_id, t.team_name, s.games_played, s.wins, s.losses, s.win_pct, s.avg_points,
+           s.avg_opp_points, s.point_diff, s.last_5_record
+    FROM ({_DAILY}) s JOIN teams t ON t.team_id = s.team_id
+    ORDER BY s.stat_date DESC, s.team_id LIMIT 10
+"""
+SELECT_GAME_WINDOW_SQL = """
+    SELECT w.name AS window, g.game_id, g.league_id, g.game_date, g.season, g.home_team_id, g.away_team_id,
+           g.game_status
+    FROM raw_games g JOIN (VALUES ('history', DATE '2025-03-02', DATE '2025-04-01'),
+                                  ('recent', DATE '2025-03-25', DATE '2025-04-01'),
+                                  ('upcoming', DATE '2025-04-01', DATE '2025-05-01')) w(name, lo, hi)
+      ON g.game_date BETWEEN w.lo AND w.hi
+"""
 GAMES_BY_SEASON_SQL = f"""
     SELECT league_id, season, COUNT(*) AS games, AVG(total_score)::DOUBLE AS avg_total_score,
            AVG(point_differential)::DOUBLE AS avg_margin
@@ -276,6 +298,29 @@ RECONCILE_STANDINGS_SQL = f"""
                 ELSE s.wins = COALESCE(gw, 0) AND s.losses = COALESCE(gl, 0) END AS matches
     FROM raw_season_standings s LEFT JOIN t ON t.team_id = s.team_id AND t.season = s.season
 """
+CLEANING_METRICS_SQL = f"""
+    WITH g AS (
+        SELECT COUNT(*) AS games_before,
+               SUM(CASE WHEN {_OUTSIDE.format(c='home_team_id')} AND {_OUTSIDE.format(c='away_team_id')} THEN 1 ELSE 0 END)
+                   AS games_after,
+               MIN(game_date) AS first_date, MAX(game_date) AS last_date,
+               SUM(CASE WHEN home_team_score IS NULL OR away_team_score IS NULL THEN 1 ELSE 0 END) AS missing_scores
+        FROM raw_games
+    ), t AS (
+        SELECT COUNT(*) AS teams_before, SUM(CASE WHEN {_OUTSIDE.format(c='team_id')} THEN 1 ELSE 0 END) AS teams_after
+        FROM teams
+    ), r AS (
+        SELECT COUNT(*) AS same_day_repeats
+        FROM (SELECT team_id, game_date FROM ({TEAM_GAME_RESULTS_SQL}) GROUP BY team_id, game_date HAVING COUNT(*) > 1)
+    )
+    SELECT CAST(games_before AS BIGINT) AS games_before, CAST(COALESCE(games_after, 0) AS BIGINT) AS games_after,
+           CAST(teams_before AS BIGINT) AS teams_before, CAST(COALESCE(teams_after, 0) AS BIGINT) AS teams_after,
+           first_date, last_date, CAST(COALESCE(missing_scores, 0) AS BIGINT) AS missing_scores,
+           CAST(games_before - COALESCE(games_after, 0) AS BIGINT) AS invalid_id_games,
+           CAST(same_day_repeats AS BIGINT) AS same_day_repeats,
+           CAST({div_even_sql('100 * COALESCE(games_after, 0)', 'games_before', 1, 10)} AS DOUBLE) AS pct_kept
+    FROM g, t, r
+"""
 HOME_COURT_ADVANTAGE_SQL = f"""
     SELECT league_id, season, COUNT(*) AS games,
            CAST(SUM(CASE WHEN home_score > away_score THEN 1 ELSE 0 END) AS BIGINT) AS home_wins,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.operators import playoffs as ops
 from courtside.operators import quality as q
 from courtside.operators.ingest import resolve_opponents as resolve
+from courtside.functions.sqltext import div_even as div_even_sql
 from courtside.plans.common import RUN_TIME
 from courtside.sources.store import job_store
 from courtside.sources.tables import Tables
@@ -132,3 +133,52 @@ LABEL_UPSETS_SQL = f"""
                 ELSE 'Reached Conference Finals (' || series_result || ')' END AS result
     FROM ({PLAYOFF_UPSETS_SQL})
 """
+_LABELLED = f"""
+    SELECT u.*, upset_margin > 0 AS upset,
+           CAST(split_part(series_result, '-', 1) AS INTEGER) + CAST(split_part(series_result, '-', 2) AS INTEGER) = 7
+               AS went_the_distance,
+           CASE WHEN upset_margin > 0
+                THEN 'Eliminated in ' || round || ', ' || split_part(series_result, '-', 2) || '-'
+                     || split_part(series_result, '-', 1)
+                ELSE 'Reached Conference Finals (' || series_result || ')' END AS result
+    FROM ({PLAYOFF_UPSETS_SQL}) u
+"""
+_LISTING = f"""
+    SELECT l.season, l.higher_seed_team_id, s.conference, s.team_abbr AS seed1_team, l.lower_seed_team_id,
+           o.team_abbr AS opponent, l.round, l.series_result, l.upset_margin, l.upset, l.went_the_distance, l.result,
+           s.league_id AS seed_league_id
+    FROM ({_LABELLED}) l JOIN teams s ON s.team_id = l.higher_seed_team_id JOIN teams o ON o.team_id = l.lower_seed_team_id
+"""
+UPSET_LISTING_SQL = f"SELECT * EXCLUDE (seed_league_id) FROM ({_LISTING})"
+UPSET_SUMMARY_SQL = f"""
+    SELECT COUNT(*) AS total, CAST(COALESCE(SUM(CASE WHEN upset THEN 1 ELSE 0 END), 0) AS BIGINT) AS upsets,
+           COALESCE(CAST({div_even_sql('100 * SUM(CASE WHEN upset THEN 1 ELSE 0 END)', 'COUNT(*)', 1, 10)} AS DOUBLE), 0.0)
+               AS rate
+    FROM ({_LISTING})
+"""
+UPSETTING_TEAMS_SQL = f"""
+    SELECT lower_seed_team_id, MIN(opponent) AS opponent, COUNT(*) AS upsets FROM ({_LISTING}) WHERE upset
+    GROUP BY lower_seed_team_id
+"""
+UPSET_RATE_BY_SEASON_SQL = f"""
+    SELECT seed_league_id AS league_id, season, COUNT(*) AS seeds,
+           CAST({div_even_sql('100 * SUM(CASE WHEN upset THEN 1 ELSE 0 END)', 'COUNT(*)', 1, 10)} AS DOUBLE) AS rate
+    FROM ({_LISTING}) GROUP BY seed_league_id, season
+"""
+UPSET_RATE_BY_CONFERENCE_SQL = f"""
+    SELECT seed_league_id AS league_id, conference, COUNT(*) AS seeds,
+           CAST({div_even_sql('100 * SUM(CASE WHEN upset THEN 1 ELSE 0 END)', 'COUNT(*)', 1, 10)} AS DOUBLE) AS rate
+    FROM ({_LISTING}) GROUP BY seed_league_id, conference
+"""
+RESOLVE_OPPONENTS_SQL = r"""
+    WITH p AS (
+        SELECT game_id, team_id, league_id, matchup, opponent_team_id,
+               CASE WHEN regexp_matches(matchup, ' vs\. | @ ')
+                    THEN regexp_replace(regexp_extract(matchup, '^.*?(?: vs\. | @ )(.*)$', 1), '^\s+|\s+$', '', 'g')
+               END AS opponent_abbr
+        FROM raw_playoff_games
+    ), c AS (SELECT league_id, team_abbr, MIN(team_id) AS id FROM teams GROUP BY league_id, team_abbr HAVING COUNT(*) = 1)
+    SELECT p.game_id, p.team_id, p.matchup, p.opponent_abbr, c.id AS resolved_opponent_id,
+           p.opponent_team_id AS stored_opponent_id
+    FROM p LEFT JOIN c ON c.league_id = p.league_id AND c.team_abbr = p.opponent_abbr
+"""

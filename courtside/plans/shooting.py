@@ -155,3 +155,72 @@ ZONE_PERCENTILES_SQL = f"""
                      ELSE {div_even('100 * r', 'n - 1', 0, 10)} END AS INTEGER) AS percentile
     FROM z LEFT JOIN ranked USING (player_id, season, zone)
 """
+ZONE_PROFILE_SQL = f"""
+    WITH z AS ({SHOOTING_ZONES_SQL}), p AS ({ZONE_PERCENTILES_SQL})
+    SELECT z.player_id, z.season, z.zone, z.fga, z.fgm,
+           CAST(z.zone_frequency * 100 AS DOUBLE) AS attempt_pct,
+           CAST(z.fg_pct * 100 AS DOUBLE) AS fg_pct,
+           CAST(z.league_fg_pct * 100 AS DOUBLE) AS league_fg_pct,
+           CAST(z.league_attempt_share * 100 AS DOUBLE) AS league_attempt_pct,
+           CAST(z.fg_pct * 100 - z.league_fg_pct * 100 AS DOUBLE) AS fg_pct_delta,
+           p.percentile
+    FROM z LEFT JOIN p USING (player_id, season, zone)
+"""
+SHOT_SELECTION_QUALITY_SQL = f"""
+    WITH f AS (
+        SELECT player_id, season, zone, attempt_pct, fg_pct, league_fg_pct,
+               CASE WHEN fg_pct IS NULL OR league_fg_pct IS NULL THEN NULL ELSE fg_pct >= league_fg_pct END AS efficient,
+               CASE WHEN attempt_pct IS NULL THEN NULL ELSE attempt_pct >= 100.0 / 6 END AS high_volume
+        FROM ({ZONE_PROFILE_SQL})
+    )
+    SELECT *, CASE WHEN efficient IS NULL OR high_volume IS NULL THEN NULL
+                   ELSE (CASE WHEN efficient THEN 'efficient' ELSE 'inefficient' END) || ' '
+                        || (CASE WHEN high_volume THEN 'high volume' ELSE 'low volume' END) END AS quadrant
+    FROM f
+"""
+THREE_POINT_TREND_SQL = f"""
+    WITH s AS (
+        SELECT player_id, season,
+               SUM(CASE WHEN zone IN ('Left Corner 3', 'Right Corner 3', 'Above the Break 3') THEN zone_frequency END) AS s
+        FROM ({SHOOTING_ZONES_SQL}) GROUP BY player_id, season
+    ), c AS (SELECT *, COUNT(*) OVER (PARTITION BY player_id) AS seasons FROM s)
+    SELECT player_id, season, CAST(s * 100 AS DOUBLE) AS three_pt_rate, CAST(seasons AS BIGINT) AS seasons
+    FROM c WHERE seasons >= 2
+"""
+SIGNATURE_ZONES_SQL = f"""
+    WITH z AS ({SHOOTING_ZONES_SQL}),
+    v AS (SELECT player_id, season, zone, zone_frequency,
+                 ROW_NUMBER() OVER (PARTITION BY player_id, season ORDER BY zone_frequency DESC NULLS LAST, zone) AS rn
+          FROM z),
+    a AS (SELECT player_id, season, zone, fg_pct,
+                 ROW_NUMBER() OVER (PARTITION BY player_id, season ORDER BY fg_pct DESC NULLS LAST, zone) AS rn
+          FROM z)
+    SELECT v.player_id, v.season,
+           CASE WHEN v.zone_frequency IS NULL THEN NULL ELSE v.zone END AS top_volume_zone,
+           v.zone_frequency AS top_volume_frequency,
+           CASE WHEN a.fg_pct IS NULL THEN NULL ELSE a.zone END AS top_accuracy_zone,
+           a.fg_pct AS top_accuracy_fg_pct
+    FROM v JOIN a ON a.player_id = v.player_id AND a.season = v.season AND a.rn = 1
+    WHERE v.rn = 1
+"""
+PLAYER_DIRECTORY_SQL = f"""
+    SELECT DISTINCT z.player_id, z.season, z.player_name, z.team_id, t.team_abbr,
+           z.player_name || ' (' || z.season || ')' AS label
+    FROM ({SHOOTING_ZONES_SQL}) z JOIN teams t ON t.team_id = z.team_id
+"""
+COMPARE_PLAYERS_SQL = f"""
+    WITH zp AS ({ZONE_PROFILE_SQL}),
+    s AS (SELECT DISTINCT player_id, season FROM ({SHOOTING_ZONES_SQL})),
+    pp AS (SELECT * FROM (SELECT player_id, season, LAG(season) OVER (PARTITION BY player_id ORDER BY season) AS prev_season
+                          FROM s) WHERE prev_season IS NOT NULL),
+    a AS (SELECT pp.player_id, pp.season, pp.prev_season, zp.zone, zp.attempt_pct AS a_attempt_pct, zp.fg_pct AS a_fg_pct
+          FROM pp JOIN zp ON zp.player_id = pp.player_id AND zp.season = pp.prev_season),
+    b AS (SELECT pp.player_id, pp.season, pp.prev_season, zp.zone, zp.attempt_pct AS b_attempt_pct, zp.fg_pct AS b_fg_pct
+          FROM pp JOIN zp ON zp.player_id = pp.player_id AND zp.season = pp.season)
+    SELECT COALESCE(a.player_id, b.player_id) AS player_id, COALESCE(a.season, b.season) AS season,
+           COALESCE(a.zone, b.zone) AS zone, COALESCE(a.prev_season, b.prev_season) AS prev_season,
+           a_attempt_pct, b_attempt_pct, a_fg_pct, b_fg_pct,
+           CAST(CAST(b_attempt_pct AS DECIMAL(10,1)) - CAST(a_attempt_pct AS DECIMAL(10,1)) AS DOUBLE) AS attempt_change,
+           CAST(CAST(b_fg_pct AS DECIMAL(10,1)) - CAST(a_fg_pct AS DECIMAL(10,1)) AS DOUBLE) AS fg_change
+    FROM a FULL OUTER JOIN b ON a.player_id = b.player_id AND a.season = b.season AND a.zone = b.zone
+"""
