@@ -181,3 +181,41 @@ def weekly_refresh(spark: SparkSession, data_dir: str, run_time: dt.datetime = R
     if enforce:
         q.enforce_gate(failures)
     return out
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) --------------------
+def _unique_sql(table: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return (
+        f"SELECT '{table}' AS table_name, 'unique:{','.join(keys)}' AS constraint_name, "
+        f"CAST(COALESCE(SUM(n), 0) AS BIGINT) AS rows_checked, "
+        f"CAST(COALESCE(SUM(CASE WHEN n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS violations "
+        f"FROM (SELECT {k}, COUNT(*) AS n FROM {table} GROUP BY {k})"
+    )
+
+
+def _simple_sql(table: str, name: str, bad: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{name}' AS constraint_name, CAST(COUNT(*) AS BIGINT) AS rows_checked, "
+        f"CAST(COALESCE(SUM(CASE WHEN {bad} THEN 1 ELSE 0 END), 0) AS BIGINT) AS violations FROM {table}"
+    )
+
+
+def _missing_team(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} NOT IN (SELECT team_id FROM teams))"
+
+
+CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
+    [_unique_sql(t, k) for t, k in q.UNIQUE_KEYS]
+    + [
+        _simple_sql("raw_games", "team_ref:home_team_id,away_team_id",
+                    f"{_missing_team('home_team_id')} OR {_missing_team('away_team_id')}"),
+        _simple_sql("mvp_winners", "team_ref:team_id", _missing_team("team_id")),
+    ]
+    + [_simple_sql(t, f"not_null:{c}", f"{c} IS NULL") for t, c in q.REQUIRED]
+    + [_simple_sql(t, f"length:{c}", f"length({c}) > {n}") for t, c, n in q.LENGTH_LIMITS]
+)
+CHECK_ONE_PER_GROUP_SQL = """
+    SELECT league_id, season, conference, COUNT(*) AS seeds, COUNT(*) = 1 AS ok
+    FROM raw_season_standings WHERE conference_rank = 1 GROUP BY league_id, season, conference
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtside.operators import games as ops
 from courtside.operators.merge import upsert
 from courtside.plans.common import AS_OF
+from courtside.plans.playoffs import PLAYOFF_UPSETS_SQL, upsets_of
 from courtside.functions.sqltext import div_away
 from courtside.functions.sqltext import div_even as div_even_sql
 from courtside.sources.store import TableStore, job_store
@@ -134,7 +135,6 @@ def select_game_window(spark: SparkSession, data_dir: str, **window) -> DataFram
 
 def top_seed_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each #1 seed's last regular-season form row beside its post-season outcome."""
-    from courtside.plans.playoffs import upsets_of
     up = upsets_of(spark, data_dir)
     stats = team_stats_of(spark, data_dir)
     last = stats.groupBy("team_id", "season").agg(
@@ -328,3 +328,13 @@ HOME_COURT_ADVANTAGE_SQL = f"""
            AVG(home_score - away_score)::DOUBLE AS avg_home_margin
     FROM ({_CLEAN}) GROUP BY league_id, season
 """
+TOP_SEED_FORM_SQL = f"""
+    WITH last AS (
+        SELECT team_id, season, win_pct, point_diff, last_5_record,
+               ROW_NUMBER() OVER (PARTITION BY team_id, season ORDER BY stat_date DESC) AS rn
+        FROM ({_DAILY})
+    )
+    SELECT u.season, u.higher_seed_team_id, u.round, u.upset_margin > 0 AS upset, u.series_result,
+           l.win_pct, l.point_diff, l.last_5_record
+    FROM ({PLAYOFF_UPSETS_SQL}) u LEFT JOIN last l ON l.team_id = u.higher_seed_team_id AND l.season = u.season AND l.rn = 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from courtside.plans import games, playoffs, shooting
+    from courtside.plans import builds, games, playoffs, shooting
 
     return {
         "league_zone_stats": shooting.LEAGUE_ZONE_STATS_SQL,
@@ -43,4 +43,7 @@ def reference_sql() -> dict[str, str]:
         "upset_rate_by_season": playoffs.UPSET_RATE_BY_SEASON_SQL,
         "upset_rate_by_conference": playoffs.UPSET_RATE_BY_CONFERENCE_SQL,
         "resolve_opponents": playoffs.RESOLVE_OPPONENTS_SQL,
+        "top_seed_form": games.TOP_SEED_FORM_SQL,
+        "check_constraints": builds.CHECK_CONSTRAINTS_SQL,
+        "check_one_per_group": builds.CHECK_ONE_PER_GROUP_SQL,
     }
