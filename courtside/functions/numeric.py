@@ -31,11 +31,6 @@ def exact_div(num: Column | str, den: Column | str, num_scale: int = 1, den_scal
     return F.try_divide(n, d)
 
 
-def to_decimal(c: Column | str, scale: int = 6) -> Column:
-    """Exact decimal view of a numeric text cell; NULL when the text is not a finite number."""
-    return _col(c).cast("string").try_cast(DecimalType(24, scale))
-
-
 def half_even(c: Column | str, places: int, precision: int = 5) -> Column:
     """Round a decimal column half to even and type it as decimal(precision, places)."""
     return F.bround(_col(c), places).cast(DecimalType(precision, places))
@@ -66,12 +61,6 @@ def int_even(c: Column | str) -> Column:
     return F.bround(_col(c), 0).cast(IntegerType())
 
 
-def mean_exact(c: Column | str, scale: int = 1) -> Column:
-    """Aggregate: mean of non-NULL values as one exact decimal division of sum by count."""
-    col = _col(c)
-    return exact_div(F.sum(col.cast(DecimalType(18, scale))), F.count(col), num_scale=scale, den_scale=0)
-
-
 def mean_double(c: Column | str) -> Column:
     """Aggregate: mean of an integer column as an exactly summed double."""
     col = _col(c)

@@ -56,7 +56,6 @@ def game_log_rows(payloads: DataFrame, season_type: str = REGULAR_SEASON) -> Dat
         F.col("MATCHUP").alias("matchup"),
         F.col("WL").alias("win_loss"),
         as_int(F.col("PTS")).alias("pts"),
-        F.col("PTS").alias("_pts_text"),
     ).filter(F.col("game_id").isNotNull())
 
 

@@ -28,12 +28,6 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame
     return picked.select(*keys, *[F.col("_last")[c].alias(c) for c in cols])
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    cols = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*cols), order).alias("_first"))
-    return picked.select(*keys, *[F.col("_first")[c].alias(c) for c in cols])
-
-
 def upsert(
     stored: DataFrame,
     batch: DataFrame,

@@ -144,9 +144,8 @@ def weekly_refresh(spark: SparkSession, data_dir: str, run_time: dt.datetime = R
 
     Each finished step leaves a marker in the run's store, so a restart of the
     same run (same ``run_time``) resumes at the first unfinished step. The
-    merged raw tables are written to a staging folder that the build reads as
-    its data folder. With ``enforce`` a failed gate fails the run after the
-    tables were written.
+    build reads the merged raw tables where the loads wrote them. With
+    ``enforce`` a failed gate fails the run after the tables were written.
     """
     run = run_time.strftime("%Y%m%dT%H%M%S")
     store = job_store(spark, f"weekly_refresh/{run}", data_dir)
@@ -160,14 +159,11 @@ def weekly_refresh(spark: SparkSession, data_dir: str, run_time: dt.datetime = R
         if not store.is_done(step):
             loads[step][1](spark, data_dir, store=store)
             store.mark_done(step)
-    # The build reads the merged raw tables from the run's store and every other table from the data folder.
+    # The build reads the merged raw tables in place (their current versions in the run's store)
+    # and every other table from the data folder.
     merged = ["raw_season_standings", "raw_playoff_games", "raw_shot_zone_splits"]
-    staged = f"{store.root}/staged"
-    if not store.is_done("stage"):
-        for name in merged:
-            store.read(name).write.mode("errorifexists").parquet(f"{staged}/{name}.parquet")
-        store.mark_done("stage")
-    layer(staged, data_dir, merged)
+    staged = f"{store.root}/merged"
+    layer(staged, data_dir, {n: store.version_path(n, store.current_version(n)) for n in merged})
     if not store.is_done("build"):
         built = build_analytics(spark, staged, store, run_time)
         store.write("build_counts", built)

@@ -4,12 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
 
 # Data stands as of this date; jobs that need a run date or run time default to it so reruns repeat.
 AS_OF = dt.date(2025, 4, 1)
 RUN_TIME = dt.datetime(2025, 4, 1, 0, 0, 0)
-
-
-def project(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns)

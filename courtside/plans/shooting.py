@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtside.operators import quality as q
 from courtside.operators import shooting as ops
@@ -108,8 +107,6 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(t.payloads, t.raw_shot_zone_splits)
 
 
-
-
 # -- reference SQL (DuckDB, tables registered as views by name) --------------------
 
 _SPLIT_TOTALS = """

@@ -58,11 +58,6 @@ def spread(landed: DataFrame) -> DataFrame:
     return landed
 
 
-def landing_order() -> Column:
-    """Sort key of a landing: fetch time, then its hash as a deterministic tie-break."""
-    return F.struct(F.col("fetched_at"), F.col("landing_hash"))
-
-
 def decode_flat(
     landed: DataFrame,
     fields: Iterable[str],

@@ -78,11 +78,6 @@ class TableStore:
         writer.parquet(self.version_path(name, nxt))
         return self.spark.read.parquet(self.version_path(name, nxt))
 
-    def write_if_rows(self, name: str, df: DataFrame) -> tuple[DataFrame, bool]:
-        """Write only when ``df`` has rows; an empty input leaves the current version in place."""
-        if df.isEmpty():
-            return (self.read(name) if self.exists(name) else df), False
-        return self.write(name, df), True
 
     # -- append-only tables -----------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
@@ -94,8 +89,6 @@ class TableStore:
             return None
         return self.spark.read.parquet(p)
 
-    def path(self, name: str) -> str:
-        return self._table_dir(name)
 
     # -- step markers (restartable multi-step runs) ----------------------------
     def _marker(self, step: str):

@@ -44,20 +44,22 @@ SCHEMAS: dict[str, str] = {
 }
 
 
-# Layered data folders: tables written to a staging folder shadow the same
-# names of a base folder, and every other name reads through to the base.
-_LAYERS: dict[str, tuple[str, frozenset[str]]] = {}
+# Layered data folders: a view name maps some tables to explicit paths (for
+# example the current versions of tables merged by a load) and reads every
+# other table from a base folder.
+_LAYERS: dict[str, tuple[str, dict[str, str]]] = {}
 
 
-def layer(staged_dir: str, base_dir: str, staged_tables: list[str]) -> None:
-    """Make ``staged_dir`` read ``staged_tables`` from itself and all other tables from ``base_dir``."""
-    _LAYERS[staged_dir.rstrip("/")] = (base_dir, frozenset(staged_tables))
+def layer(view_dir: str, base_dir: str, tables: dict[str, str]) -> None:
+    """Make ``view_dir`` read ``tables`` (name -> path) from their paths and all others from ``base_dir``."""
+    _LAYERS[view_dir.rstrip("/")] = (base_dir, dict(tables))
 
 
 def table_path(data_dir: str, name: str) -> str:
     d = data_dir.rstrip("/")
-    if d in _LAYERS and name not in _LAYERS[d][1]:
-        return table_path(_LAYERS[d][0], name)
+    if d in _LAYERS:
+        base, paths = _LAYERS[d]
+        return paths[name] if name in paths else table_path(base, name)
     return f"{d}/{name}.parquet"
 
 
