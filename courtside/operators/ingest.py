@@ -304,9 +304,18 @@ PLAYER_FIELDS = [
 ]
 
 
-def player_stat_rows(payloads: DataFrame) -> DataFrame:
-    """Every player row of every player-stats landing, cells as text, with landing order."""
-    rows = decode_flat(landings(payloads, PLAYER_STATS), PLAYER_FIELDS)
+def player_stat_rows(payloads: DataFrame, distinct_landings: bool = False) -> DataFrame:
+    """Every player row of every player-stats landing, cells as text, with landing order.
+
+    With ``distinct_landings`` identical repeated landings (same content and
+    fetch time) collapse to one before their rows are exploded; the
+    de-duplication is a hash aggregate combined map-side, so repeats never
+    pile up behind one key.
+    """
+    landed = landings(payloads, PLAYER_STATS)
+    if distinct_landings:
+        landed = landed.dropDuplicates(["landing_hash", "fetched_at"])
+    rows = decode_flat(landed, PLAYER_FIELDS)
     # Column names resolve case-insensitively, so the typed id replaces its header column.
     typed = rows.withColumn("_id", as_long(F.col("PLAYER_ID"))).drop("PLAYER_ID").withColumnRenamed("_id", "player_id")
     return typed.withColumn("_order", _row_order())
@@ -403,16 +412,13 @@ def league_averages(payloads: DataFrame, min_minutes: float = 20.0) -> DataFrame
     traded player listed twice in it counts twice); identical repeated
     landings count once; MIN >= ``min_minutes`` qualifies and NULL never does.
     """
-    rows = player_stat_rows(payloads).filter(F.col("player_id").isNotNull())
-    # One shuffle by player: the latest landing per player, then one copy per row position
-    # (identical landings share landing hash and fetch time). Both windows are clustered by
-    # (league, season, player), so they reuse the same partitioning.
+    rows = player_stat_rows(payloads, distinct_landings=True).filter(F.col("player_id").isNotNull())
+    # The latest landing per player: one window over a player's rows, which number at most
+    # the player's rows per landing times the distinct landings that list the player.
     player = ["league_id", "season", "player_id"]
     landing = F.struct("fetched_at", "landing_hash")
     latest = F.max(landing).over(Window.partitionBy(*player))
-    in_latest = rows.withColumn("_latest", latest).filter(landing == F.col("_latest"))
-    copy_no = F.row_number().over(Window.partitionBy(*player, "pos").orderBy("landing_hash"))
-    mine = in_latest.withColumn("_copy", copy_no).filter(F.col("_copy") == 1)
+    mine = rows.withColumn("_latest", latest).filter(landing == F.col("_latest"))
     q = mine.filter(as_decimal(F.col("MIN")) >= F.lit(min_minutes))
 
     def avg(name: str, places: int) -> Column:

@@ -52,10 +52,13 @@ def spread(landed: DataFrame) -> DataFrame:
     rows in one file split; a round-robin repartition of those few rows lets
     every core parse. A table that already has enough splits is left as is.
     """
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() < cores:
-        return landed.repartition(cores)
-    return landed
+    try:
+        cores = landed.sparkSession.sparkContext.defaultParallelism
+        splits = landed.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) decode the landings where they lie.
+        return landed
+    return landed.repartition(cores) if splits < cores else landed
 
 
 def decode_flat(
