@@ -221,3 +221,52 @@ def shot_zones(data_dir: str) -> dict[tuple, dict]:
                     "fgm": None if fgm is None else int(fgm), "fg_pct": dec(pct, 3, ROUND_HALF_EVEN),
                 }
     return stored
+
+
+def pair_games(data_dir: str) -> dict[str, dict]:
+    """Games folded from all regular-season game-log rows in fetch order, then row order."""
+    import datetime as dt
+    games: dict[str, dict] = {}
+    for p in landings(data_dir, "leaguegamelog", "Regular Season"):
+        for r in flat_rows(p):
+            gid = r.get("GAME_ID")
+            if gid is None:
+                continue
+            g = games.setdefault(gid, {"first": r, "payload": p})
+            if r.get("MATCHUP") is None:
+                continue
+            g["away" if "@" in r["MATCHUP"] else "home"] = r
+    out = {}
+    for gid, g in games.items():
+        if "home" not in g or "away" not in g:
+            continue
+        pts = g["first"].get("PTS")
+        out[gid] = {
+            "game_id": gid, "league_id": g["payload"]["league_id"], "season": g["payload"]["season"],
+            "game_date": dt.date.fromisoformat(str(g["first"]["GAME_DATE"])[:10]),
+            "home_team_id": int(g["home"]["TEAM_ID"]), "away_team_id": int(g["away"]["TEAM_ID"]),
+            "home_team_score": None if g["home"].get("PTS") is None else int(g["home"]["PTS"]),
+            "away_team_score": None if g["away"].get("PTS") is None else int(g["away"]["PTS"]),
+            "game_status": "final" if pts is not None and pts != 0 else "scheduled",
+        }
+    return out
+
+
+def winner_lines(data_dir: str) -> dict[tuple, dict]:
+    lines = current_lines(data_dir)
+    out = {}
+    for w in table(data_dir, "mvp_winners"):
+        r = lines.get((w["league_id"], w["season"], w["player_id"]))
+        if r is None:
+            continue
+        team = None if r.get("TEAM_ID") is None else int(r["TEAM_ID"])
+        out[(w["player_id"], w["season"])] = {
+            "player_name": r.get("PLAYER_NAME"), "team_id": None if team == 0 else team,
+            "games_played": None if r.get("GP") is None else int(r["GP"]),
+            "minutes_per_game": dec(r.get("MIN"), 1), "points_per_game": dec(r.get("PTS"), 1),
+            "rebounds_per_game": dec(r.get("REB"), 1), "assists_per_game": dec(r.get("AST"), 1),
+            "steals_per_game": dec(r.get("STL"), 2), "blocks_per_game": dec(r.get("BLK"), 2),
+            "fg_pct": dec(r.get("FG_PCT"), 3), "three_pt_pct": dec(r.get("FG3_PCT"), 3),
+            "ft_pct": dec(r.get("FT_PCT"), 3),
+        }
+    return out

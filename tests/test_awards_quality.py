@@ -88,3 +88,33 @@ def test_gate_counts_checks_since_run_start(spark):
     with pytest.raises(q.QualityGateError, match="Data quality checks failed: b.y: 1 failed of 5"):
         q.enforce_gate(failures)
     q.enforce_gate(q.gate_failures(log, since=t + dt.timedelta(days=1)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reconcile_seed_ids_matches_model(spark, folder):
+    import os
+
+    from courtside.functions.text import fold_text
+    from courtside.plans import awards
+    from tests import brute
+    from tests.conftest import data_root
+
+    d = os.path.join(data_root(), folder)
+    lines = brute.current_lines(d)
+    want = {}
+    for w in brute.table(d, "mvp_winners"):
+        key = (w["league_id"], w["season"])
+        if key in want:
+            continue
+        hits = [pid for (lg, s, pid), r in lines.items()
+                if (lg, s) == key and fold_text(r.get("PLAYER_NAME")) == fold_text(w["player_name"])]
+        if w["player_id"] in hits:
+            status, cid = "ok", w["player_id"]
+        elif len(hits) == 1:
+            status, cid = "corrected", hits[0]
+        else:
+            status, cid = ("ambiguous" if hits else "unmatched"), None
+        want[key] = (len(hits), status, cid)
+    got = {(r["league_id"], r["season"]): (r["matches"], r["status"], r["corrected_id"])
+           for r in awards.reconcile_seed_ids(spark, d).collect()}
+    assert got == want

@@ -81,3 +81,24 @@ def test_shot_zones_match_sequential_model(spark, folder):
     assert got.keys() == want.keys()
     bad = [k for k in want if got[k] != want[k]]
     assert not bad, [(got[k], want[k]) for k in bad[:3]]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pair_games_match_model(spark, folder):
+    d = os.path.join(data_root(), folder)
+    got = {r["game_id"]: r.asDict() for r in ops.pair_games(Tables(spark, d).payloads).collect()}
+    want = brute.pair_games(d)
+    assert got.keys() == want.keys()
+    bad = [k for k in want if got[k] != want[k]]
+    assert not bad, [(got[k], want[k]) for k in bad[:3]]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_winner_lines_match_model(spark, folder):
+    d = os.path.join(data_root(), folder)
+    t = Tables(spark, d)
+    want = brute.winner_lines(d)
+    cols = list(next(iter(want.values())).keys()) if want else []
+    got = {(r["player_id"], r["season"]): {c: r[c] for c in cols}
+           for r in ops.ingest_player_season_stats(None, t.payloads, t.mvp_winners).collect()}
+    assert got == want
