@@ -48,3 +48,25 @@ def cell(row: Column, index: Column | int) -> Column:
     """Cell at a 0-based position; NULL when the position is NULL or out of range."""
     idx = F.lit(index) if isinstance(index, int) else index
     return F.when(idx.isNotNull() & (idx < F.size(row)), F.get(row, idx))
+
+
+def _finite(c: Column, dtype) -> Column:
+    """``c`` with NaN and infinities replaced by NULL, recursing into arrays, maps and structs."""
+    from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
+
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None).cast(dtype)).otherwise(c)
+    if isinstance(dtype, ArrayType):
+        return F.transform(c, lambda x: _finite(x, dtype.elementType))
+    if isinstance(dtype, MapType):
+        return F.transform_values(c, lambda _, v: _finite(v, dtype.valueType))
+    if isinstance(dtype, StructType):
+        return F.when(c.isNull(), F.lit(None).cast(dtype)).otherwise(
+            F.struct(*[_finite(c[f.name], f.dataType).alias(f.name) for f in dtype.fields])
+        )
+    return c
+
+
+def sanitize_nonfinite(df):
+    """Every floating-point value of ``df``, nested ones included, with NaN and +-Inf as NULL."""
+    return df.select(*[_finite(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])

@@ -85,3 +85,22 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int = 1) -> DataFrame:
+    """Scan a table of a relational store over JDBC (the user supplies the driver on the classpath).
+
+    With ``partition_column`` and bounds the scan is split into ``partitions``
+    parallel range queries instead of one.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+            .option("upperBound", upper).option("numPartitions", partitions)
+        )
+    return reader.load()
