@@ -21,6 +21,7 @@ def clean(c: Column) -> Column:
 
 
 def as_double(c: Column) -> Column:
+    """A numeric cell as a double; missing or non-finite values are NULL."""
     d = clean(c).try_cast("double")
     return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), None).otherwise(d)
 
@@ -31,10 +32,12 @@ def as_decimal(c: Column, scale: int = 6) -> Column:
 
 
 def as_long(c: Column) -> Column:
+    """A numeric cell as a long (integral text directly, decimal text truncated)."""
     return F.coalesce(clean(c).try_cast("bigint"), as_decimal(c).cast("bigint"))
 
 
 def as_int(c: Column) -> Column:
+    """A numeric cell as an int (integral text directly, decimal text truncated)."""
     return F.coalesce(clean(c).try_cast("int"), as_decimal(c).cast("int"))
 
 

@@ -70,6 +70,7 @@ def _pct1(c: str) -> Column:
 
 
 def mvp_listing(profiles: DataFrame, mvp_winners: DataFrame, teams: DataFrame) -> DataFrame:
+    """Profiles with the winner's team code and ratios in percent (half to even, 1 place), newest first."""
     w = winners(mvp_winners).select("league_id", "season", "player_id", "team_id")
     t = teams.select("team_id", F.col("team_abbr").alias("team"))
     return (
@@ -116,6 +117,7 @@ def average_rank_percentile(metric: str, group: list[str]) -> Column:
 
 
 def mvp_percentiles(listing: DataFrame) -> DataFrame:
+    """Average-rank percentiles of five metrics among the league's winning seasons."""
     return listing.select(
         "season", "player_id", "league_id",
         *[average_rank_percentile(m, ["league_id"]).alias(f"{m}_percentile") for m in PERCENTILE_METRICS],
@@ -123,6 +125,7 @@ def mvp_percentiles(listing: DataFrame) -> DataFrame:
 
 
 def mvp_era_index(listing: DataFrame) -> DataFrame:
+    """Points and true shooting indexed to the league's earliest winning season (= 100)."""
     w = Window.partitionBy("league_id").orderBy("season").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     base_pts = F.first("pts").over(w)
     base_ts = F.first("ts_pct").over(w)
@@ -154,6 +157,7 @@ def _scale(v: Column, lo: int, hi: int) -> Column:
 
 
 def mvp_radar(listing: DataFrame) -> DataFrame:
+    """Five metrics scaled to fixed bounds, not clamped, beside the league figure scaled the same way."""
     entries = [
         F.struct(
             F.lit(name).alias("metric"),
@@ -197,6 +201,7 @@ def reconcile_seed_ids(mvp_winners: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def mvp_shooting_zones(mvp_winners: DataFrame, profile: DataFrame) -> DataFrame:
+    """Each winner's zone profile rows for the seasons that have qualifying shot data."""
     w = winners(mvp_winners).select("season", "player_id", "league_id", "player_name")
     p = profile.select("season", "player_id", "zone", "attempt_pct", "fg_pct", "league_fg_pct", "fg_pct_delta", "percentile")
     return w.join(p, ["season", "player_id"], "inner").select(

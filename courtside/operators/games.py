@@ -142,24 +142,28 @@ def team_form(results: DataFrame, window: int = ROLLING_WINDOW, form: int = FORM
 
 
 def running_record(results: DataFrame) -> DataFrame:
+    """Cumulative season record per team game (same-day games share values)."""
     return team_form(results).select(
         "team_id", "game_id", "season", "game_date", "games_played", "wins", "losses", "win_pct"
     )
 
 
 def rolling_scoring(results: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
+    """Mean points for, against and their difference over the last ``window`` games."""
     return team_form(results, window=window).select(
         "team_id", "game_id", "season", "game_date", "avg_points", "avg_opp_points", "point_diff"
     )
 
 
 def home_away_splits(results: DataFrame) -> DataFrame:
+    """Cumulative home and away records per team game as W-L text."""
     return team_form(results).select(
         "team_id", "game_id", "season", "game_date", "home_record", "away_record"
     )
 
 
 def recent_form(results: DataFrame, form: int = FORM_WINDOW) -> DataFrame:
+    """Record over the last ``form`` games per team game as W-L text."""
     return team_form(results, form=form).select("team_id", "game_id", "season", "game_date", "last_5_record")
 
 
@@ -202,6 +206,7 @@ def team_stats(games: DataFrame, window: int = ROLLING_WINDOW, form: int = FORM_
 
 
 def games_by_season(games: DataFrame) -> DataFrame:
+    """Game count, mean total score and mean margin per league and season."""
     return games.groupBy("league_id", "season").agg(
         F.count("*").alias("games"),
         mean_double("total_score").alias("avg_total_score"),
@@ -210,6 +215,7 @@ def games_by_season(games: DataFrame) -> DataFrame:
 
 
 def games_summary(games: DataFrame) -> DataFrame:
+    """One row over all clean games; means are 0 when there is none."""
     return games.agg(
         F.count("*").alias("total_games"),
         F.countDistinct("season").alias("seasons"),
@@ -263,6 +269,7 @@ def purge_games(raw_games: DataFrame, lo: int = BAD_TEAM_LO, hi: int = BAD_TEAM_
 
 
 def purge_team_rows(df: DataFrame, column: str = "team_id", lo: int = BAD_TEAM_LO, hi: int = BAD_TEAM_HI) -> DataFrame:
+    """Rows whose team id lies outside the bad id range (a NULL id is kept)."""
     return df.filter(_outside(F.col(column), lo, hi))
 
 

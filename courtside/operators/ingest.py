@@ -161,6 +161,7 @@ def standings_rows(payloads: DataFrame) -> DataFrame:
 
 
 def ingest_standings(stored: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Merged standings after all standings landings: the latest row per (season, team) replaces the stored one."""
     return upsert(stored, standings_rows(payloads), ["season", "team_id"])
 
 
@@ -234,6 +235,7 @@ def playoff_rows(payloads: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def ingest_playoff_games(stored: DataFrame, payloads: DataFrame, teams: DataFrame) -> DataFrame:
+    """Merged post-season log: stored rows keep season and date and take every other column."""
     return upsert(stored, playoff_rows(payloads, teams), ["game_id", "team_id"], ["season", "game_date"])
 
 
@@ -294,6 +296,7 @@ def shot_zone_rows(payloads: DataFrame) -> DataFrame:
 
 
 def ingest_shot_zones(stored: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Merged zone splits: the latest landing's six zone rows per player replace the stored ones."""
     return upsert(stored, shot_zone_rows(payloads), ["player_id", "season", "zone"])
 
 
@@ -373,6 +376,7 @@ TEAM_STAT_FIELDS = ["TEAM_ID", "TEAM_NAME", "GP", "W", "L", "W_PCT", "PTS", "OPP
 
 
 def team_stat_rows(payloads: DataFrame) -> DataFrame:
+    """Every team row of every team-stats landing, cells as text, with landing order."""
     rows = decode_flat(landings(payloads, TEAM_STATS), TEAM_STAT_FIELDS)
     typed = rows.withColumn("_id", as_long(F.col("TEAM_ID"))).drop("TEAM_ID").withColumnRenamed("_id", "team_id")
     return typed.withColumn("_order", _row_order())
@@ -398,6 +402,7 @@ def winner_lines(payloads: DataFrame, mvp_winners: DataFrame) -> DataFrame:
 
 
 def ingest_player_season_stats(stored: DataFrame | None, payloads: DataFrame, mvp_winners: DataFrame) -> DataFrame:
+    """Winners' current lines, upserted by (player_id, season) when a stored table is given."""
     batch = winner_lines(payloads, mvp_winners)
     cols = PLAYER_SEASON_COLUMNS + ["raw_data", "ingested_at"]
     if stored is None:

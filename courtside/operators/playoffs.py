@@ -43,6 +43,7 @@ def playoff_rounds(playoff_games: DataFrame) -> DataFrame:
 
 
 def top_seeds(standings: DataFrame) -> DataFrame:
+    """Standings rows ranked first in their conference."""
     return standings.filter(F.col("conference_rank") == 1)
 
 
@@ -92,6 +93,7 @@ def playoff_upsets(standings: DataFrame, rounds: DataFrame) -> DataFrame:
 
 
 def label_upsets(upsets: DataFrame) -> DataFrame:
+    """Upset flag, seven-game flag and the reader's result line for each seed outcome."""
     parts = F.split("series_result", "-")
     w, l = F.get(parts, 0), F.get(parts, 1)
     upset = F.col("upset_margin") > 0
@@ -132,6 +134,7 @@ def _rate(upset: Column) -> Column:
 
 
 def upset_summary(listing: DataFrame) -> DataFrame:
+    """Seeds tracked, upsets and the upset percentage (0.0 with no seeds)."""
     ups = F.sum(F.when(F.col("upset"), 1).otherwise(0))
     return listing.agg(
         F.count("*").alias("total"),
@@ -141,6 +144,7 @@ def upset_summary(listing: DataFrame) -> DataFrame:
 
 
 def upsetting_teams(listing: DataFrame) -> DataFrame:
+    """Teams that knocked out a #1 seed before the conference finals, most upsets first."""
     return (
         listing.filter(F.col("upset"))
         .groupBy("lower_seed_team_id")
@@ -150,6 +154,7 @@ def upsetting_teams(listing: DataFrame) -> DataFrame:
 
 
 def upset_rate_by_season(listing: DataFrame) -> DataFrame:
+    """Upset percentage per league and season over all conferences."""
     return (
         listing.groupBy(F.col("seed_league_id").alias("league_id"), "season")
         .agg(F.count("*").alias("seeds"), _rate(F.col("upset")).alias("rate"))
@@ -158,6 +163,7 @@ def upset_rate_by_season(listing: DataFrame) -> DataFrame:
 
 
 def upset_rate_by_conference(listing: DataFrame) -> DataFrame:
+    """Upset percentage per league and conference of the seed over all seasons."""
     return listing.groupBy(F.col("seed_league_id").alias("league_id"), "conference").agg(
         F.count("*").alias("seeds"), _rate(F.col("upset")).alias("rate")
     )

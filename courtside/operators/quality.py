@@ -30,10 +30,12 @@ def _count_if(cond: Column) -> Column:
 
 
 def out_of_range(c: Column, lo: float = 0.0, hi: float = 1.0) -> Column:
+    """True for a non-NULL value below ``lo`` or above ``hi``."""
     return c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi)))
 
 
 def any_null(cols: Sequence[str]) -> Column:
+    """True when any of ``cols`` is NULL."""
     cond = F.lit(False)
     for c in cols:
         cond = cond | F.col(c).isNull()
@@ -92,6 +94,7 @@ def check_one_per_group(standings: DataFrame, expected_groups: DataFrame | None
 
 
 def failure_rate(failed: Column, checked: Column) -> Column:
+    """failed / checked rounded half to even at 3 places; 0.0 when nothing was checked."""
     q = F.try_divide(failed.cast("decimal(20,1)"), checked.cast("decimal(20,1)"))
     return F.coalesce(F.bround(q, 3).cast("double"), F.lit(0.0))
 
@@ -132,6 +135,7 @@ def _check_rows(table: str, agg_df: DataFrame, checks: Sequence[tuple[str, str,
 
 
 def zone_checks(zones: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """fg_pct_in_range and key_columns_not_null rows for player_shooting_zones."""
     a = zones.agg(
         F.count("*").alias("n"),
         F.coalesce(_count_if(out_of_range(F.col("fg_pct"))), F.lit(0)).alias("bad_range"),
@@ -143,6 +147,7 @@ def zone_checks(zones: DataFrame, run_time: dt.datetime) -> DataFrame:
 
 
 def upset_checks(upsets: DataFrame, standings: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """one_top_seed_per_conference, row_count_matches_expected and opponent_resolved rows."""
     groups = check_one_per_group(standings).agg(
         F.count("*").alias("groups"), F.coalesce(_count_if(F.col("seeds") > 1), F.lit(0)).alias("multi")
     )
@@ -162,6 +167,7 @@ def upset_checks(upsets: DataFrame, standings: DataFrame, run_time: dt.datetime)
 
 
 def profile_checks(profiles: DataFrame, mvp_winners: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """row_count_matches_expected, ts_pct_in_range and key_columns_not_null rows."""
     expected = mvp_winners.agg(F.count("*").alias("expected"))
     built = profiles.agg(
         F.count("*").alias("n"),

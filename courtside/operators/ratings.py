@@ -153,6 +153,7 @@ MODEL_INPUTS = [f"{side}_{c}" for side in ("home", "away", "diff") for c in FORM
 
 
 def train_winner_model(features: DataFrame, max_iter: int = 50):
+    """Fit scaled logistic regression on played games' pre-game form (label: home win)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -167,6 +168,7 @@ def train_winner_model(features: DataFrame, max_iter: int = 50):
 
 
 def score_games(model, features: DataFrame) -> DataFrame:
+    """Home-win probability and predicted winner for each game of ``features``."""
     from pyspark.ml.functions import vector_to_array
 
     scored = model.transform(features)

@@ -19,15 +19,18 @@ LISTING_COLUMNS = [
 
 
 def league_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rotation-player averages per league and season from the player-stat landings."""
     return ingest.league_averages(Tables(spark, data_dir).payloads)
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seeded winner's current per-game line from the landings (not written)."""
     t = Tables(spark, data_dir)
     return ingest.winner_lines(t.payloads, t.mvp_winners)
 
 
 def profiles_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MVP profiles computed from the landings (not written)."""
     t = Tables(spark, data_dir)
     return ops.mvp_profiles(
         lines_of(spark, data_dir), t.mvp_winners, t.raw_season_standings, ingest.league_averages(t.payloads)
@@ -54,36 +57,44 @@ def build_mvp_profiles(spark: SparkSession, data_dir: str, store=None, run_time=
 
 
 def mvp_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write mvp_season_profiles and log its checks."""
     return build_mvp_profiles(spark, data_dir)[0]
 
 
 def listing_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winner listing with internal columns, for the views below."""
     t = Tables(spark, data_dir)
     return ops.mvp_listing(profiles_of(spark, data_dir), t.mvp_winners, t.teams)
 
 
 def mvp_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner profiles with team code and ratios in percent, newest season first."""
     return listing_of(spark, data_dir).select(*LISTING_COLUMNS)
 
 
 def mvp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each winning season ranks among the league's winning seasons."""
     return ops.mvp_percentiles(listing_of(spark, data_dir))
 
 
 def mvp_era_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner scoring and true shooting against the league's earliest winning season."""
     return ops.mvp_era_index(listing_of(spark, data_dir))
 
 
 def mvp_radar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner metrics scaled to fixed bounds for a radar view."""
     return ops.mvp_radar(listing_of(spark, data_dir))
 
 
 def reconcile_seed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-entered winner ids checked against the stats by accent-free name."""
     t = Tables(spark, data_dir)
     return ops.reconcile_seed_ids(t.mvp_winners, ingest.current_player_lines(t.payloads))
 
 
 def mvp_shooting_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winners' court-zone profiles against the league."""
     t = Tables(spark, data_dir)
     profile = shooting.zone_profile(shooting.shooting_zones(t.raw_shot_zone_splits))
     return ops.mvp_shooting_zones(t.mvp_winners, profile)

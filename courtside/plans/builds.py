@@ -39,6 +39,7 @@ def build_analytics(spark: SparkSession, data_dir: str, store: TableStore, run_t
 
 
 def build_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, write and check the three analytics tables; rows built per table."""
     return build_analytics(spark, data_dir, job_store(spark, "build_all", data_dir))
 
 
@@ -80,6 +81,7 @@ def quality_gate(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN
 
 
 def check_range(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
+    """Ratio values outside [lo, hi] in the built zone and profile tables."""
     return q.check_range(
         [
             ("player_shooting_zones", shooting.zones_of(spark, data_dir), "fg_pct"),
@@ -90,6 +92,7 @@ def check_range(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: float =
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with NULL key or required columns in the built analytics tables."""
     return q.check_not_null([
         ("player_shooting_zones", "key_columns_not_null", shooting.zones_of(spark, data_dir), ["player_id", "season", "zone"]),
         ("playoff_upsets", "opponent_resolved", playoffs.upsets_of(spark, data_dir), ["lower_seed_team_id"]),
@@ -98,6 +101,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built against expected row counts for the upset and profile tables."""
     t = Tables(spark, data_dir)
     return q.check_row_count([
         ("playoff_upsets", t.raw_season_standings.filter(F.col("conference_rank") == 1), playoffs.upsets_of(spark, data_dir)),
@@ -106,10 +110,12 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_one_per_group(spark: SparkSession, data_dir: str, expected_groups: DataFrame | None = None) -> DataFrame:
+    """Standings groups and their number of #1 seeds."""
     return q.check_one_per_group(Tables(spark, data_dir).raw_season_standings, expected_groups)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the store's declared keys, references, required fields and lengths."""
     t = Tables(spark, data_dir)
     names = ["teams", "raw_games", "raw_season_standings", "raw_playoff_games", "raw_shot_zone_splits", "mvp_winners"]
     return q.check_constraints({n: t.get(n) for n in names})

@@ -16,10 +16,12 @@ from courtside.sources.tables import Tables
 
 
 def clean_games_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean games of the stored raw games (not written)."""
     return ops.clean_games(Tables(spark, data_dir).raw_games)
 
 
 def results_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-game rows of the clean games."""
     return ops.team_game_results(clean_games_of(spark, data_dir))
 
 
@@ -42,22 +44,27 @@ def process_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_game_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per team per clean game with points, result and venue."""
     return results_of(spark, data_dir)
 
 
 def running_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative season record for every team game."""
     return ops.running_record(results_of(spark, data_dir))
 
 
 def rolling_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-ten-games scoring for every team game."""
     return ops.rolling_scoring(results_of(spark, data_dir))
 
 
 def home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative home and away records for every team game."""
     return ops.home_away_splits(results_of(spark, data_dir))
 
 
 def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-five-games record for every team game."""
     return ops.recent_form(results_of(spark, data_dir))
 
 
@@ -80,18 +87,22 @@ def team_stats_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean-game summary per league and season."""
     return ops.games_by_season(clean_games_of(spark, data_dir))
 
 
 def games_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row overview of all clean games."""
     return ops.games_summary(clean_games_of(spark, data_dir))
 
 
 def team_stats_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team form table summary per league and season."""
     return ops.team_stats_by_season(team_stats_of(spark, data_dir), Tables(spark, data_dir).teams)
 
 
 def latest_team_stats(spark: SparkSession, data_dir: str, team_id: int | None = None, n: int = 10) -> DataFrame:
+    """The newest ``n`` team form rows with team names (a top-k report)."""
     return ops.latest_team_stats(team_stats_of(spark, data_dir), Tables(spark, data_dir).teams, team_id, n)
 
 
@@ -119,16 +130,19 @@ def purge_invalid_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team ids in stored games that are not active teams, with game counts."""
     t = Tables(spark, data_dir)
     return ops.unknown_team_ids(t.raw_games, t.teams)
 
 
 def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-cleaning figures of the game store before and after the bad-id purge."""
     t = Tables(spark, data_dir)
     return ops.cleaning_metrics(t.raw_games, t.teams)
 
 
 def select_game_window(spark: SparkSession, data_dir: str, **window) -> DataFrame:
+    """Stored games in the history, recent and upcoming date windows."""
     window.setdefault("as_of", AS_OF)
     return ops.select_game_window(Tables(spark, data_dir).raw_games, **window)
 

@@ -29,10 +29,12 @@ def ingest_game_log(spark: SparkSession, data_dir: str, store: TableStore | None
 
 
 def pair_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games folded from all landed regular-season game-log rows."""
     return ops.pair_games(Tables(spark, data_dir).payloads)
 
 
 def ingest_standings(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Standings landings upserted into raw_season_standings (a new version)."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_standings", data_dir)
     merged = _load(store, "raw_season_standings", t.raw_season_standings,
@@ -41,6 +43,7 @@ def ingest_standings(spark: SparkSession, data_dir: str, store: TableStore | Non
 
 
 def ingest_playoff_games(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Post-season landings upserted into raw_playoff_games with opponents resolved."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_playoff_games", data_dir)
     merged = _load(store, "raw_playoff_games", t.raw_playoff_games,
@@ -49,6 +52,7 @@ def ingest_playoff_games(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def ingest_shot_zones(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Shot-location landings unpivoted and upserted into raw_shot_zone_splits."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_shot_zones", data_dir)
     merged = _load(store, "raw_shot_zone_splits", t.raw_shot_zone_splits,
@@ -107,8 +111,10 @@ def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_report(spark: SparkSession, data_dir: str, seasons: list[str] | None = None) -> DataFrame:
+    """Landings and data rows per endpoint and requested season, with a load status."""
     return ops.backfill_report(Tables(spark, data_dir).payloads, seasons)
 
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-stat rows of all landings as one table across header changes."""
     return ops.evolve_schema(Tables(spark, data_dir).payloads)

@@ -23,6 +23,7 @@ LISTING_COLUMNS = [
 
 
 def upsets_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The #1-seed outcomes computed from the stored standings and playoff games (not written)."""
     t = Tables(spark, data_dir)
     return ops.playoff_upsets(t.raw_season_standings, ops.playoff_rounds(t.raw_playoff_games))
 
@@ -37,49 +38,60 @@ def build_playoff_upsets(spark: SparkSession, data_dir: str, store=None, run_tim
 
 
 def playoff_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write playoff_upsets and log its checks."""
     return build_playoff_upsets(spark, data_dir)
 
 
 def playoff_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post-season rounds per team with wins and losses."""
     return ops.playoff_rounds(Tables(spark, data_dir).raw_playoff_games)
 
 
 def resolve_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opponent codes parsed from stored matchups and mapped to team ids."""
     t = Tables(spark, data_dir)
     return resolve(t.raw_playoff_games, t.teams)
 
 
 def labelled_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed outcomes with upset labels and internal columns."""
     return ops.label_upsets(upsets_of(spark, data_dir))
 
 
 def label_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed outcomes with the upset flag, seven-game flag and result line."""
     return labelled_of(spark, data_dir).select(
         "season", "higher_seed_team_id", "round", "series_result", "upset_margin", "upset", "went_the_distance", "result"
     )
 
 
 def listing_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upset listing with the seed's league, for the rates below."""
     return ops.upset_listing(labelled_of(spark, data_dir), Tables(spark, data_dir).teams)
 
 
 def upset_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed outcomes with both teams' codes and the seed's conference, newest first."""
     return listing_of(spark, data_dir).select(*LISTING_COLUMNS)
 
 
 def upset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeds tracked, upsets and the upset percentage."""
     return ops.upset_summary(listing_of(spark, data_dir))
 
 
 def upsetting_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams that knocked out #1 seeds, most upsets first."""
     return ops.upsetting_teams(listing_of(spark, data_dir))
 
 
 def upset_rate_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upset percentage per league and season."""
     return ops.upset_rate_by_season(listing_of(spark, data_dir))
 
 
 def upset_rate_by_conference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upset percentage per league and conference."""
     return ops.upset_rate_by_conference(listing_of(spark, data_dir))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
+    """Reference SQL texts by query name."""
     from courtside.plans import builds, games, playoffs, shooting
 
     return {

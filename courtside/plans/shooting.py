@@ -49,59 +49,72 @@ def shooting_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League accuracy and attempt share per league, season and zone."""
     return ops.league_zone_stats(Tables(spark, data_dir).raw_shot_zone_splits)
 
 
 def qualified_zone_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone shares of player-seasons with at least 200 attempts."""
     return ops.qualified_zone_shares(Tables(spark, data_dir).raw_shot_zone_splits).select(
         "player_id", "season", "zone", "fga", "total_fga", "zone_frequency"
     )
 
 
 def zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone shares and accuracy in percent with league gap and zone percentile."""
     return ops.zone_profile(zones_of(spark, data_dir)).select(*PROFILE_COLUMNS)
 
 
 def shot_selection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Efficiency and volume flags per qualifying zone row."""
     return ops.shot_selection_quality(ops.zone_profile(zones_of(spark, data_dir)))
 
 
 def zone_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact zone accuracy percentiles within league, season and zone."""
     return ops.zone_percentiles(zones_of(spark, data_dir))
 
 
 def zone_fg_pct_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 5th and 95th percentile of zone accuracy in percent."""
     return ops.zone_fg_pct_range(zones_of(spark, data_dir))
 
 
 def three_point_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of attempts from 3-point zones per season for multi-season qualifiers."""
     return ops.three_point_trend(zones_of(spark, data_dir))
 
 
 def signature_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most used and most accurate zone per qualifying player-season."""
     return ops.signature_zones(zones_of(spark, data_dir))
 
 
 def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying player-seasons with team code and display label."""
     return ops.player_directory(zones_of(spark, data_dir), Tables(spark, data_dir).teams)
 
 
 def compare_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each qualifying season beside the player's previous one, zone by zone."""
     z = zones_of(spark, data_dir)
     return ops.compare_players(z, ops.zone_profile(z))
 
 
 def approx_zone_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone percentiles within one point, from quantile summaries."""
     from courtside.operators.approx import approx_zone_percentiles as run
     return run(zones_of(spark, data_dir))
 
 
 def approx_zone_fg_pct_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5th and 95th percentile within 1% rank error, from a quantile summary."""
     from courtside.operators.approx import approx_zone_fg_pct_range as run
     return run(zones_of(spark, data_dir))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct players per league-season in stats landings and shot data, from HLL sketches."""
     from courtside.operators.approx import approx_distinct_players as run
     t = Tables(spark, data_dir)
     return run(t.payloads, t.raw_shot_zone_splits)

@@ -56,6 +56,7 @@ def layer(view_dir: str, base_dir: str, tables: dict[str, str]) -> None:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table in a data folder (or in a layered view of one)."""
     d = data_dir.rstrip("/")
     if d in _LAYERS:
         base, paths = _LAYERS[d]
