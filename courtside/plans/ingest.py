@@ -8,23 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import ingest as ops
-from courtside.operators.merge import insert_missing, upsert
+from courtside.operators.merge import insert_missing
 from courtside.plans.common import AS_OF
 from courtside.sources.store import TableStore, job_store
 from courtside.sources.tables import Tables
 
 
-def _load(store: TableStore, name: str, seed: DataFrame, merge) -> DataFrame:
-    """Upsert onto the store's current version of ``name`` (seeded from the data folder) as a new version."""
-    stored = store.read_or(name, seed)
-    return store.write(name, merge(stored))
-
-
 def ingest_game_log(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Weekly game load: pair game-log rows per landing and upsert them into raw_games."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_game_log", data_dir)
-    merged = _load(store, "raw_games", t.raw_games, lambda s: ops.ingest_game_log(s, t.payloads))
+    merged = store.merge("raw_games", ops.game_log_batches(t.payloads), ["game_id"],
+                         ops.RAW_GAMES_KEEP_ON_MATCH, seed=t.raw_games)
     return merged.select(*ops.RAW_GAME_COLUMNS)
 
 
@@ -37,8 +32,8 @@ def ingest_standings(spark: SparkSession, data_dir: str, store: TableStore | Non
     """Standings landings upserted into raw_season_standings (a new version)."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_standings", data_dir)
-    merged = _load(store, "raw_season_standings", t.raw_season_standings,
-                   lambda s: ops.ingest_standings(s, t.payloads))
+    merged = store.merge("raw_season_standings", ops.standings_rows(t.payloads), ["season", "team_id"],
+                         seed=t.raw_season_standings)
     return merged.select(*ops.STANDINGS_COLUMNS)
 
 
@@ -46,8 +41,8 @@ def ingest_playoff_games(spark: SparkSession, data_dir: str, store: TableStore |
     """Post-season landings upserted into raw_playoff_games with opponents resolved."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_playoff_games", data_dir)
-    merged = _load(store, "raw_playoff_games", t.raw_playoff_games,
-                   lambda s: ops.ingest_playoff_games(s, t.payloads, t.teams))
+    merged = store.merge("raw_playoff_games", ops.playoff_rows(t.payloads, t.teams), ["game_id", "team_id"],
+                         ["season", "game_date"], seed=t.raw_playoff_games)
     return merged.select(*ops.PLAYOFF_COLUMNS)
 
 
@@ -55,8 +50,8 @@ def ingest_shot_zones(spark: SparkSession, data_dir: str, store: TableStore | No
     """Shot-location landings unpivoted and upserted into raw_shot_zone_splits."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_shot_zones", data_dir)
-    merged = _load(store, "raw_shot_zone_splits", t.raw_shot_zone_splits,
-                   lambda s: ops.ingest_shot_zones(s, t.payloads))
+    merged = store.merge("raw_shot_zone_splits", ops.shot_zone_rows(t.payloads), ["player_id", "season", "zone"],
+                         seed=t.raw_shot_zone_splits)
     return merged.select(*ops.SHOT_COLUMNS)
 
 
@@ -64,14 +59,13 @@ def ingest_player_season_stats(spark: SparkSession, data_dir: str, store: TableS
     """Winners' current lines upserted into raw_player_season_stats; league averages upserted too."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_player_season_stats", data_dir)
-    stored = store.read("raw_player_season_stats") if store.exists("raw_player_season_stats") else None
-    merged = store.write("raw_player_season_stats", ops.ingest_player_season_stats(stored, t.payloads, t.mvp_winners))
+    cols = ops.PLAYER_SEASON_COLUMNS + ["raw_data", "ingested_at"]
+    merged = store.merge("raw_player_season_stats", ops.winner_lines(t.payloads, t.mvp_winners).select(*cols),
+                         ["player_id", "season"], columns=cols)
     # League averages are stored for league-seasons that have a seeded winner.
     seeded = ops.winners(t.mvp_winners).select("league_id", "season")
     averages = ops.league_averages(t.payloads).join(seeded, ["league_id", "season"], "left_semi")
-    if store.exists("raw_league_season_averages"):
-        averages = upsert(store.read("raw_league_season_averages"), averages, ["league_id", "season"])
-    store.write("raw_league_season_averages", averages)
+    store.merge("raw_league_season_averages", averages, ["league_id", "season"])
     return merged.select(*ops.PLAYER_SEASON_COLUMNS)
 
 

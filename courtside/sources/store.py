@@ -79,6 +79,32 @@ class TableStore:
         return self.spark.read.parquet(self.version_path(name, nxt))
 
 
+    def merge(
+        self,
+        name: str,
+        batch: DataFrame,
+        keys: list[str],
+        keep_on_match: list[str] | tuple = (),
+        seed: DataFrame | None = None,
+        columns: list[str] | None = None,
+    ) -> DataFrame:
+        """Upsert ``batch`` into table ``name`` (seeded from ``seed`` when absent) as a new version.
+
+        The batch is landed first under ``batches/<name>`` and the merge reads it
+        back, so a batch decoded from payloads is computed once although the
+        merge uses it three times, and its lineage is cut before the join.
+        """
+        from courtside.operators.merge import upsert
+
+        staged = self.write(f"batches/{name}", batch)
+        if self.exists(name):
+            stored = self.read(name)
+        elif seed is not None:
+            stored = seed
+        else:
+            return self.write(name, staged.select(*(columns or staged.columns)))
+        return self.write(name, upsert(stored, staged, keys, keep_on_match, columns))
+
     # -- append-only tables -----------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(f"{self._table_dir(name)}/log")

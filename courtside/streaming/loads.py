@@ -59,8 +59,8 @@ def game_ingest(
         marker = f"game_ingest-batch-{batch_id}"
         if store.is_done(marker):
             return
-        stored = store.read_or("raw_games", seed_raw_games)
-        store.write("raw_games", ingest.ingest_game_log(stored, batch))
+        store.merge("raw_games", ingest.game_log_batches(batch), ["game_id"], ingest.RAW_GAMES_KEEP_ON_MATCH,
+                    seed=seed_raw_games)
         store.mark_done(marker)
 
     _run(_source(spark, source, "payloads", files_per_batch), apply, checkpoint, files_per_batch)
