@@ -178,3 +178,47 @@ def score_games(model, features: DataFrame) -> DataFrame:
         p.alias("home_win_prob"),
         F.when(p >= 0.5, F.col("home_team_id")).otherwise(F.col("away_team_id")).alias("predicted_winner_id"),
     )
+
+
+# -- ratings as the season goes on --------------------------------------------------
+HISTORY_SCHEMA = (
+    "league_id string, season string, week_end date, team_id bigint, games bigint, mov double, sos double, "
+    "rating double"
+)
+
+
+def _solve_history(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Ratings from all games up to each week end of one league-season."""
+    out = []
+    weeks = sorted(pdf["week_end"].unique())
+    for w in weeks:
+        upto = pdf[pdf["week_end"] <= w]
+        pairs = upto.groupby(["league_id", "season", "team_id", "opponent_id"], as_index=False)[["games", "margin"]].sum()
+        r = _solve(pairs)
+        r.insert(2, "week_end", w)
+        out.append(r)
+    return pd.concat(out, ignore_index=True)
+
+
+def rating_history(results: DataFrame) -> DataFrame:
+    """Team ratings recomputed from all games up to the end of each week (Sunday) of the season.
+
+    Games are first reduced to one row per (league, season, week, team,
+    opponent); each league-season's solve then sees at most weeks x teams x
+    teams rows, however many games were played.
+    """
+    week_end = F.next_day(F.date_sub("game_date", 1), "Sun")
+    pairs = (
+        results.filter(F.col("team_id").isNotNull() & F.col("opponent_id").isNotNull())
+        .groupBy("league_id", "season", week_end.alias("week_end"), "team_id", "opponent_id")
+        .agg(
+            F.count("*").cast("bigint").alias("games"),
+            F.sum(F.col("points") - F.col("opp_points")).cast("double").alias("margin"),
+        )
+    )
+    rated = pairs.groupBy("league_id", "season").applyInPandas(_solve_history, HISTORY_SCHEMA)
+    return rated.select(
+        "league_id", "season", "week_end", "team_id", "games", "mov",
+        F.when(~F.isnan("sos"), F.col("sos")).alias("sos"),
+        F.when(~F.isnan("rating"), F.col("rating")).alias("rating"),
+    )

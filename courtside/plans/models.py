@@ -34,3 +34,8 @@ def game_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train, score = winner_model_inputs(spark, data_dir)
     model = ops.train_winner_model(train)
     return ops.score_games(model, score)
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team ratings as of the end of each week of each league-season, to show how estimates settle."""
+    return ops.rating_history(g.team_game_results(g.clean_games(Tables(spark, data_dir).raw_games)))

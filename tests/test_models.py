@@ -53,3 +53,24 @@ def test_winner_model_held_out_accuracy(spark):
         F.avg(((F.col("home_win_prob") >= 0.5) == (F.col("home_score") > F.col("away_score"))).cast("double"))
     ).first()[0]
     assert acc > 0.55
+
+
+def test_rating_history_ends_at_season_ratings(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    results = g.team_game_results(g.clean_games(Tables(spark, d).raw_games))
+    hist = ops.rating_history(results)
+    last_week = hist.groupBy("league_id", "season").agg(F.max("week_end").alias("week_end"))
+    final = {(r["league_id"], r["season"], r["team_id"]): r for r in hist.join(last_week, ["league_id", "season", "week_end"]).collect()}
+    season = {(r["league_id"], r["season"], r["team_id"]): r for r in ops.team_ratings(results).collect()}
+    assert final.keys() == season.keys()
+    for k, r in season.items():
+        assert final[k]["games"] == r["games"]
+        if r["rating"] is None:
+            assert final[k]["rating"] is None
+        else:
+            assert abs(final[k]["rating"] - r["rating"]) < 1e-6
+    # Game counts never fall from one week to the next.
+    rows = sorted(hist.select("league_id", "season", "team_id", "week_end", "games").collect())
+    for a, b in zip(rows, rows[1:]):
+        if a[:3] == b[:3]:
+            assert b["games"] >= a["games"]
