@@ -27,40 +27,55 @@ from pyspark.sql import functions as F
 RATING_SCHEMA = "league_id string, season string, team_id bigint, games bigint, mov double, sos double, rating double"
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    teams = np.unique(np.concatenate([pdf["team_id"].to_numpy(), pdf["opponent_id"].to_numpy()]))
-    idx = {t: i for i, t in enumerate(teams)}
-    n = len(teams)
+def _system(pdf: pd.DataFrame, idx: dict, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Laplacian (games between teams), margin sums and game counts of a pair table."""
+    i = pdf["team_id"].map(idx).to_numpy()
+    j = pdf["opponent_id"].map(idx).to_numpy()
+    c = pdf["games"].to_numpy(dtype=float)
+    m = pdf["margin"].to_numpy(dtype=float)
     a = np.zeros((n, n))
+    np.add.at(a, (i, i), c)
+    np.add.at(a, (i, j), -c)
     b = np.zeros(n)
+    np.add.at(b, i, m)
     g = np.zeros(n)
-    for t, o, c, m in zip(pdf["team_id"], pdf["opponent_id"], pdf["games"], pdf["margin"]):
-        i, j = idx[t], idx[o]
-        a[i, i] += c
-        a[i, j] -= c
-        b[i] += m
-        g[i] += c
-    # Connected components over the "played each other" graph.
+    np.add.at(g, i, c)
+    return a, b, g
+
+
+def _connected(a: np.ndarray) -> bool:
+    """Whether the teams of a Laplacian form one group of teams that met."""
+    n = a.shape[0]
     adj = (a != 0) & ~np.eye(n, dtype=bool)
+    adj = adj | adj.T
     seen = np.zeros(n, dtype=bool)
-    stack = [0]
     seen[0] = True
-    while stack:
-        k = stack.pop()
-        for nb in np.nonzero(adj[k] | adj[:, k])[0]:
-            if not seen[nb]:
-                seen[nb] = True
-                stack.append(nb)
-    connected = bool(seen.all())
-    mov = np.divide(b, g, out=np.zeros(n), where=g > 0)
-    if connected:
-        lhs = np.vstack([a, np.ones((1, n))])
-        rhs = np.concatenate([b, [0.0]])
-        r = np.linalg.lstsq(lhs, rhs, rcond=None)[0]
-        sos = r - mov
-    else:
-        r = np.full(n, np.nan)
-        sos = np.full(n, np.nan)
+    frontier = seen.copy()
+    while frontier.any():
+        nxt = adj[frontier].any(axis=0) & ~seen
+        seen |= nxt
+        frontier = nxt
+    return bool(seen.all())
+
+
+def _ratings(a: np.ndarray, b: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(mov, sos, rating) for teams with games; NaN ratings when the teams split into groups."""
+    active = g > 0
+    n = int(active.sum())
+    mov = np.divide(b, g, out=np.zeros_like(b), where=active)
+    r = np.full(len(g), np.nan)
+    if n and _connected(a[np.ix_(active, active)]):
+        lhs = np.vstack([a[np.ix_(active, active)], np.ones((1, n))])
+        rhs = np.concatenate([b[active], [0.0]])
+        r[active] = np.linalg.lstsq(lhs, rhs, rcond=None)[0]
+    return mov, r - mov, r
+
+
+def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
+    teams = np.unique(np.concatenate([pdf["team_id"].to_numpy(), pdf["opponent_id"].to_numpy()]))
+    idx = {t: i for i, t in enumerate(teams)}
+    a, b, g = _system(pdf, idx, len(teams))
+    mov, sos, r = _ratings(a, b, g)
     key = pdf.iloc[0]
     out = pd.DataFrame({
         "league_id": key["league_id"], "season": key["season"], "team_id": teams.astype("int64"),
@@ -188,16 +203,40 @@ HISTORY_SCHEMA = (
 
 
 def _solve_history(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ratings from all games up to each week end of one league-season."""
-    out = []
-    weeks = sorted(pdf["week_end"].unique())
-    for w in weeks:
-        upto = pdf[pdf["week_end"] <= w]
-        pairs = upto.groupby(["league_id", "season", "team_id", "opponent_id"], as_index=False)[["games", "margin"]].sum()
-        r = _solve(pairs)
-        r.insert(2, "week_end", w)
-        out.append(r)
-    return pd.concat(out, ignore_index=True)
+    """Ratings from all games up to each week end of one league-season (systems accumulate week by week)."""
+    pdf = pdf.sort_values("week_end", kind="stable")
+    teams, inverse = np.unique(
+        np.concatenate([pdf["team_id"].to_numpy(), pdf["opponent_id"].to_numpy()]), return_inverse=True
+    )
+    n, k = len(teams), len(pdf)
+    i, j = inverse[:k], inverse[k:]
+    c = pdf["games"].to_numpy(dtype=float)
+    m = pdf["margin"].to_numpy(dtype=float)
+    weeks, starts = np.unique(pdf["week_end"].to_numpy(), return_index=True)
+    bounds = list(starts[1:]) + [k]
+    a, b, g = np.zeros((n, n)), np.zeros(n), np.zeros(n)
+    cols: dict[str, list] = {"week_end": [], "team_id": [], "games": [], "mov": [], "sos": [], "rating": []}
+    for week, lo, hi in zip(weeks, starts, bounds):
+        sl = slice(lo, hi)
+        np.add.at(a, (i[sl], i[sl]), c[sl])
+        np.add.at(a, (i[sl], j[sl]), -c[sl])
+        np.add.at(b, i[sl], m[sl])
+        np.add.at(g, i[sl], c[sl])
+        mov, sos, r = _ratings(a, b, g)
+        active = g > 0
+        cols["week_end"].append(np.repeat(week, active.sum()))
+        cols["team_id"].append(teams[active])
+        cols["games"].append(g[active])
+        cols["mov"].append(mov[active])
+        cols["sos"].append(sos[active])
+        cols["rating"].append(r[active])
+    key = pdf.iloc[0]
+    out = pd.DataFrame({name: np.concatenate(parts) for name, parts in cols.items()})
+    out["team_id"] = out["team_id"].astype("int64")
+    out["games"] = out["games"].astype("int64")
+    out.insert(0, "season", key["season"])
+    out.insert(0, "league_id", key["league_id"])
+    return out
 
 
 def rating_history(results: DataFrame) -> DataFrame:

@@ -78,7 +78,6 @@ class TableStore:
         writer.parquet(self.version_path(name, nxt))
         return self.spark.read.parquet(self.version_path(name, nxt))
 
-
     def merge(
         self,
         name: str,
@@ -115,7 +114,6 @@ class TableStore:
             return None
         return self.spark.read.parquet(p)
 
-
     # -- step markers (restartable multi-step runs) ----------------------------
     def _marker(self, step: str):
         return self._Path(f"{self.root}/_steps/{step}")
