@@ -208,3 +208,26 @@ def mvp_shooting_zones(mvp_winners: DataFrame, profile: DataFrame) -> DataFrame:
         "season", "player_id", "zone", "league_id", "player_name",
         "attempt_pct", "fg_pct", "league_fg_pct", "fg_pct_delta", "percentile",
     )
+
+
+TREND_STATS = [("points_per_game", "pts"), ("rebounds_per_game", "reb"), ("assists_per_game", "ast"),
+               ("minutes_per_game", "min")]
+
+
+def player_stat_trends(typed_lines: DataFrame) -> DataFrame:
+    """Each player's current per-game line beside the previous season's line of the same league.
+
+    ``typed_lines`` are current lines typed by ``ingest.typed_player_lines``;
+    the window is partitioned by (league, player), a group bounded by the
+    player's seasons. A player's first season has NULL previous values.
+    """
+    w = Window.partitionBy("league_id", "player_id").orderBy("season")
+    cols = ["league_id", "player_id", "season", F.lag("season").over(w).alias("prev_season")]
+    for full, short in TREND_STATS:
+        prev = F.lag(full).over(w)
+        cols += [
+            F.col(full).alias(short),
+            prev.alias(f"prev_{short}"),
+            (F.col(full) - prev).cast("decimal(6,1)").alias(f"{short}_change"),
+        ]
+    return typed_lines.select(*cols)

@@ -98,3 +98,9 @@ def mvp_shooting_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     profile = shooting.zone_profile(shooting.shooting_zones(t.raw_shot_zone_splits))
     return ops.mvp_shooting_zones(t.mvp_winners, profile)
+
+
+def player_stat_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-over-season change of every player's current per-game line."""
+    lines = ingest.typed_player_lines(ingest.current_player_lines(Tables(spark, data_dir).payloads))
+    return ops.player_stat_trends(lines)

@@ -96,3 +96,28 @@ def test_seed_dimensions_and_team_snapshot(spark, folder):
     )
     t = Tables(spark, d)
     assert ops.team_snapshot(t.payloads, t.teams).count() == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_player_stat_trends_match_model(spark, folder):
+    from decimal import ROUND_HALF_UP
+    d = os.path.join(data_root(), folder)
+    lines = brute.current_lines(d)
+
+    def pts(r):
+        v = r.get("PTS")
+        return None if v is None else Decimal(str(v)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+
+    by_player: dict = {}
+    for (lg, s, pid), r in lines.items():
+        by_player.setdefault((lg, pid), []).append((s, pts(r)))
+    want = {}
+    for (lg, pid), seasons in by_player.items():
+        prev = None
+        for s, v in sorted(seasons):
+            change = None if prev is None or prev[1] is None or v is None else v - prev[1]
+            want[(lg, pid, s)] = (None if prev is None else prev[0], v, change)
+            prev = (s, v)
+    got = {(r["league_id"], r["player_id"], r["season"]): (r["prev_season"], r["pts"], r["pts_change"])
+           for r in awards.player_stat_trends(spark, d).collect()}
+    assert got == want
