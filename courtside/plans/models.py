@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,13 @@ def winner_model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def game_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on played games, then give each scheduled game a home-win probability and a pick."""
     train, score = winner_model_inputs(spark, data_dir)
-    model = ops.train_winner_model(train)
+    # Fitting passes over the training features several times (scaler statistics, then the
+    # optimizer's iterations); they are computed once and kept for the duration of the fit.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = ops.train_winner_model(train)
+    finally:
+        train.unpersist()
     return ops.score_games(model, score)
 
 
