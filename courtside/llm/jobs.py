@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, mixing, secrets
+from courtside.llm import decontaminate, mixing, near_duplicates, secrets
 from courtside.llm.digests import count_of, span_text
 from courtside.sources.tables import read_table
 
@@ -38,3 +38,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(ids).cast("bigint").alias("n_items"), F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
         (F.col("passages")["n_hit"] > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates and whether it stands for the group."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
