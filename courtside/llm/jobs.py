@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, mixing, near_duplicates, secrets
+from courtside.llm import decontaminate, line_duplicates, mixing, near_duplicates, quality, secrets
 from courtside.llm.digests import count_of, span_text
 from courtside.sources.tables import read_table
 
@@ -43,3 +43,21 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-duplicates and whether it stands for the group."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels")
+    model = quality.train(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
+    return (
+        docs.select("doc_id", (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0).alias("held_out"),
+                    quality.quality_score("text", model).alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    )
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines that match a line of an earlier document or place, with that document."""
+    found = line_duplicates.repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "line_no", "first_doc_id")
