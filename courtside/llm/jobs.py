@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, line_duplicates, mixing, near_duplicates, quality, secrets
+from courtside.llm import decontaminate, line_duplicates, mixing, near_duplicates, personal_data, quality, secrets
 from courtside.llm.digests import count_of, span_text
 from courtside.sources.tables import read_table
 
@@ -61,3 +61,14 @@ def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines that match a line of an earlier document or place, with that document."""
     found = line_duplicates.repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "line_no", "first_doc_id")
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the spans found by rule and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs)).select("doc_id", "personal")
+    ruled = F.filter("personal", lambda s: s["ruled"])
+    return found.select(
+        "doc_id", *(count_of(ruled, k).alias(f"n_{k}") for k in personal_data.KINDS),
+        F.sha2(span_text(ruled), 256).alias("base_sha256"), span_text(F.col("personal")).alias("spans"),
+    )
