@@ -175,7 +175,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("n_shingles"), F.min("symbols").alias("symbols"))
         .where("node is not null"), "classes")
     keyed = classes.select("node", "n_shingles", F.explode(chunk_keys(F.col("symbols"))).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Signatures that agree in a whole chunk share all its keys; keys with the same nodes count once.
+    same = keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("nodes")).where("n > 1")
+    shared = same.groupBy("n", "nodes").agg(F.min("key").alias("key")).select("key")
     members = landed(keyed.join(shared, "key").withColumn("component", F.col("node")), "members")
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.select("node").distinct(), "node", "left_semi")
     sets = landed(texts.select("node", shingle_set("text").alias("shingles")), "sets")
