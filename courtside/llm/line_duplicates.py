@@ -49,12 +49,15 @@ def _by_rarity(words: Column, frequencies: Column) -> Column:
     return F.sort_array(F.transform(words, code))
 
 
-def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of lines whose word sets are alike enough."""
+def _matches(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs of lines whose word sets are alike enough; only lines in pairs are read again."""
+    pairs = landed(pairs.distinct(), "pairs")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    sets = landed(lines.select("line_id", "line").join(met, "line_id", "left_semi").dropDuplicates(["line_id"]).select("line_id", _words(F.col("line")).alias("words")), "sets")
     left, right = (sets.select(F.col("line_id").alias(c), F.col("words").alias(f"words_{c}")) for c in "ab")
     common = F.size(F.array_intersect("words_a", "words_b"))
     alike = 100 * common >= SIMILARITY_PERCENT * (F.size("words_a") + F.size("words_b") - common)
-    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
+    return landed(pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"), "matches")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -86,10 +89,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     shared = landed(together, "shared")
 
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_id", "line_no")
-    firsts = landed(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("times")), "firsts")
-    sets = landed(
-        lines.select("line_id", "line").join(shared.select("line_id").distinct(), "line_id", "left_semi")
-        .dropDuplicates(["line_id"]).select("line_id", words.alias("words")), "sets")
+    firsts = landed(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.max(F.size(words)).alias("n")).where(F.col("n") >= min_words).drop("n"), "firsts")
     members = landed(shared.join(firsts.select("line_id", "first"), "line_id"), "members")
 
     room = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) - 1
@@ -99,7 +99,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def tested(a: DataFrame, b: DataFrame) -> DataFrame:
         pairs = a.join(b.withColumnRenamed("word", "word_b"), (F.col("word") == F.col("word_b")) & fits)
-        return landed(_matches(pairs.select(F.col("line_id_a").alias("a"), F.col("line_id_b").alias("b")).distinct(), sets), "matches")
+        return _matches(pairs.select(F.col("line_id_a").alias("a"), F.col("line_id_b").alias("b")), lines)
 
     quick = tested(later, heads)
     rest = later.join(quick.select(F.col("a").alias("line_id_a")).distinct(), "line_id_a", "left_anti")
@@ -107,8 +107,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     near = near.join(firsts.select(F.col("line_id").alias("b"), F.col("first.doc_id").alias("near_doc_id")), "b").select(F.col("a").alias("line_id"), "near_doc_id", F.lit(True).alias("near"))
     gone = firsts.join(near, "line_id", "left").where("near or times > 1")
     return (
-        lines.withColumn("n", F.size(words)).where(F.col("n") >= min_words).withColumn("place", place)
-        .select("doc_id", "text_id", "line_no", "line_id", "place").join(gone, "line_id")
+        lines.withColumn("place", place).select("doc_id", "text_id", "line_no", "line_id", "place")
+        .join(gone, "line_id")
         .where((F.col("place") > F.col("first")) | F.col("near"))
         .select("doc_id", "text_id", "line_no", F.coalesce("near_doc_id", "first.doc_id").alias("first_doc_id")).distinct()
     )
