@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, line_duplicates, mixing, near_duplicates, personal_data, quality, secrets
+from courtside.llm import decontaminate, language_model, line_duplicates, mixing, near_duplicates, personal_data, quality, secrets
 from courtside.llm.digests import count_of, span_text
 from courtside.sources.tables import read_table
 
@@ -72,3 +72,17 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *(count_of(ruled, k).alias(f"n_{k}") for k in personal_data.KINDS),
         F.sha2(span_text(ruled), 256).alias("base_sha256"), span_text(F.col("personal")).alias("spans"),
     )
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of six sevenths of the corpus, beside plain word counts."""
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", (remainder == 2).alias("held_out"), F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).alias("key"))
+    model, words = language_model.train(docs.where("not held_out"))
+    base = language_model.unigram_scores(docs.select("key", "text"), words).withColumnRenamed("key", "base_key")
+    scored = language_model.score_texts(docs, model).select("doc_id", "held_out", "key", "lm")
+    return scored.join(base, F.col("key").eqNullSafe(F.col("base_key"))).select(
+        "doc_id", "held_out", F.col("lm.tokens").alias("n_tokens"), "n_known", F.col("total").alias("train_tokens"),
+        (F.col("logs") - F.col("lm.tokens") * F.log10(F.col("total") + F.col("distinct") + 1)).alias("base_score"),
+        F.col("lm.score").alias("score"), F.col("lm.bits_per_byte").alias("bits_per_byte"))
