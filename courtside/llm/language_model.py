@@ -13,7 +13,7 @@ from courtside.llm.scratch import landed
 from courtside.llm.words import _BASE, _BASE_INVERSE, _power, LOWER, mix, slices, word_hashes, word_starts
 
 SLOT_BITS, CONTEXTS, BLOCKS = 18, 4, 16
-DIALECTS, GATES, STEPS = 16, 10, 33
+DIALECTS, GATES, STEPS = 16, 18, 33
 TUNING_WORDS = 20000
 END = 0xFF  # no UTF-8 text has this byte
 _U = np.uint64
@@ -128,14 +128,14 @@ def tune(table: np.ndarray, words: list[bytes], dialects: np.ndarray, times: np.
     slots, bits, word = _bits(words, dialects)
     odds, gate = _inputs(table, slots, bits)
     weights = np.full((GATES, CONTEXTS), 0.3)
-    importance = np.minimum(times, 50)[word].astype(float)
-    for turn in range(4):
+    importance = times[word].astype(float)
+    for turn in range(5):
         for k in range(0, len(bits), 4096):
             s = slice(k, k + 4096)
             p = 1 / (1 + np.exp(-(odds[s] * weights[gate[s]]).sum(1)))
             push = ((bits[s] - p) * importance[s])[:, None] * odds[s]
             total = np.bincount(gate[s], importance[s], GATES)[:, None] + 50
-            weights += 0.2 / (turn + 1) * np.stack([np.bincount(gate[s], c, GATES) for c in push.T], axis=1) / total
+            weights += 0.5 / (turn + 1) ** 0.5 * np.stack([np.bincount(gate[s], c, GATES) for c in push.T], axis=1) / total
     mixed = (odds * weights[gate]).sum(1)
     cell = gate * STEPS + _step_of(mixed)
     ones, n = (np.bincount(cell, w, GATES * STEPS) for w in (importance * bits, importance))
@@ -160,10 +160,15 @@ def _word_scores(model: dict, words: list[bytes], dialects: np.ndarray) -> np.nd
 
 
 def train(docs: DataFrame) -> tuple[dict, DataFrame]:
-    """Fit the model to all ``docs``; also returns their word counts (see ``count_words``)."""
+    """Fit the model to all ``docs``; also returns their word counts (see ``count_words``).
+
+    The bit predictors learn from every word. Only the few mixing weights are
+    tuned on a bounded choice: the commonest words and others picked by hash.
+    """
     words = count_words(docs)
     table = gather_bits(words)
-    some = words.orderBy(F.xxhash64("word", "dialect")).limit(TUNING_WORDS).collect()
+    common = words.orderBy(F.desc("n"), "word", "dialect").limit(TUNING_WORDS // 4)
+    some = words.orderBy(F.xxhash64("word", "dialect")).limit(TUNING_WORDS).union(common).distinct().orderBy(F.xxhash64("dialect", "word")).collect()
     some = some or [(b"", 0, 1)]
     tuned = tune(table, [bytes(r[0]) for r in some], np.array([r[1] for r in some]), np.array([r[2] for r in some]))
     return tuned | {"table": table}, words
