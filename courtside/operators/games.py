@@ -308,7 +308,7 @@ def cleaning_metrics(raw_games: DataFrame, teams: DataFrame, lo: int = BAD_TEAM_
         (F.col("games_before") - F.col("games_after")).alias("invalid_id_games"),
         "same_day_repeats",
         F.bround(exact_div(F.col("games_after") * 100, F.col("games_before")), 1).cast("double").alias("pct_kept"),
-    )
+    ).fillna(0, ["games_after", "teams_after", "missing_scores", "invalid_id_games", "same_day_repeats"])
 
 
 # -- date windows ---------------------------------------------------------------
@@ -335,7 +335,7 @@ def select_game_window(
     elif season is not None:
         hist = raw_games.filter(F.col("season") == season)
     else:
-        hist = raw_games.filter(d.between(F.date_sub(asof, days or 30), asof))
+        hist = raw_games.filter(d.between(F.date_sub(asof, 30 if days is None else days), asof))
     recent = raw_games.filter(d.between(F.date_sub(asof, back), asof))
     upcoming = raw_games.filter(d.between(asof, F.date_add(asof, ahead)))
     return (

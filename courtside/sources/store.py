@@ -36,14 +36,14 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, committed: bool = True) -> list[int]:
         d = self._Path(self._table_dir(name))
         if not self._fs.exists(d):
             return []
         out = []
         for st in self._fs.listStatus(d):
             leaf = st.getPath().getName()
-            if leaf.startswith(_VERSION_PREFIX) and self._fs.exists(self._Path(st.getPath(), "_SUCCESS")):
+            if leaf.startswith(_VERSION_PREFIX) and (not committed or self._fs.exists(self._Path(st.getPath(), "_SUCCESS"))):
                 out.append(int(leaf[len(_VERSION_PREFIX):]))
         return sorted(out)
 
@@ -69,9 +69,12 @@ class TableStore:
         return self.read(name) if self.exists(name) else default
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return the committed table."""
-        cur = self.current_version(name)
-        nxt = 0 if cur is None else cur + 1
+        """Write ``df`` as the next version of ``name`` and return the committed table.
+
+        The number follows the highest folder present, so what a stopped write
+        left behind does not block this one.
+        """
+        nxt = max(self._versions(name, committed=False), default=-1) + 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -150,5 +153,5 @@ def shared_root(spark: SparkSession) -> str:
 
 def job_store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
     """The store of one job over one data folder; reruns of that job reuse it."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return TableStore(spark, f"{shared_root(spark)}/{job}/{tag}")
