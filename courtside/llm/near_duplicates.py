@@ -15,7 +15,6 @@ from courtside.llm.words import mix, shingles, slices, word_hashes, word_starts
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 CHUNKS, CHUNK_SYMBOLS = 16, 8
-PAIRS_PER_ROW = 64
 BLOCK_NODES, PARTNERS = 1024, 256
 
 _SIGNED = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("symbols", pa.binary())])
@@ -120,37 +119,34 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame | None:
     """Components of all nodes that share keys, from confirmed links alone.
 
-    A pass pairs the first member of each key with all others. Most groups of
-    copies become one component at once. Pairs within a component need no test,
-    and a first member has met its whole key and leaves it. Once few pairs of
-    different components are left for each member, all of them are tried.
+    Each pass picks pivots by hash, the same ones in all keys, and pairs them
+    with every member of their keys. Pairs within a component need no test, so a
+    key whose largest component leaves out ``rest`` members affords a share of
+    ``effort / rest`` of pivots, and a pass makes a bounded number of pairs for
+    each member. Pivots have met their whole key and leave it. ``effort`` grows
+    until each key has one component or all its pairs are tried.
     """
-    links, labels = None, None
+    labels, effort = None, 1
     while True:
-        own = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", "key"), "node")).alias("first"))
-        groups = landed(
-            own.groupBy("key").agg(
-                F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.min("first")["node"].alias("first"),
-                F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"),
-            ).where("parts > 1"), "groups")
-        left = groups.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs"), F.sum("n").alias("rows")).first()
-        if not left["pairs"]:
-            return labels
-        everyone = members.join(groups.select("key", "first", "main"), "key")
-        last = left["pairs"] <= PAIRS_PER_ROW * left["rows"]
-        some = everyone.where("component != main" if last else "node = first")
-        a, b = (x.select("key", F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("component").alias(f"c_{c}")) for x, c in ((some, "a"), (members, "b")))
-        alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILARITY_PERCENT
-        pairs = a.join(b, (a["key"] == b["key"]) & (F.col("c_a") != F.col("c_b")) & alike)
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        found = landed(_confirmed(pairs, sets), "found")
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        if last:
+        order = F.pmod(F.xxhash64("node", F.lit(effort)), F.lit(1 << 40)) / (1 << 40)
+        members = members.withColumn("order", order)
+        own = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("order").alias("least"))
+        groups = own.groupBy("key").agg((F.sum("n") - F.max("n")).alias("rest"), F.min("least").alias("least")).where("rest > 0")
+        groups = landed(groups.select("key", F.greatest("least", effort / F.col("rest")).alias("share")), "groups")
+        if groups.isEmpty():
             return labels
+        everyone = members.join(groups, "key").withColumn("pivot", F.col("order") <= F.col("share"))
+        a, b = (x.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n_shingles", "component", "pivot"))) for x, s in ((everyone.where("pivot"), "a"), (everyone, "b")))
+        alike = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * SIMILARITY_PERCENT
+        once = ~F.col("pivot_b") | (F.col("node_a") > F.col("node_b"))
+        pairs = a.join(b, (a["key"] == b["key"]) & (F.col("component_a") != F.col("component_b")) & alike & once)
+        pairs = pairs.select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct()
+        found = _confirmed(pairs, sets)
+        labels = components(found if labels is None else found.union(labels))
         members = landed(
-            everyone.where("node != first").select("key", "node", "n_shingles").join(labels, "node", "left")
+            everyone.where("not pivot").select("key", "node", "n_shingles").join(labels, "node", "left")
             .withColumn("component", F.coalesce("component", "node")), "members")
+        effort *= 4
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
