@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from courtside.llm.scratch import landed
 from courtside.llm.words import _BASE, _BASE_INVERSE, _power, LOWER, mix, slices, word_hashes, word_starts
 
-SLOT_BITS, CONTEXTS, BLOCKS = 18, 4, 16
+SLOT_BITS, BLOCKS = (17, 18, 20, 22), 16
+CONTEXTS = len(SLOT_BITS)
+PART_BYTES = 1 << 16
+CACHED_WORDS = 1 << 18
+REPEATS = 0.8
 DIALECTS, GATES, STEPS = 16, 18, 33
 TUNING_WORDS = 20000
 END = 0xFF  # no UTF-8 text has this byte
@@ -56,6 +60,16 @@ def count_words(docs: DataFrame) -> DataFrame:
     return landed(found.where("n > 0").groupBy("word", "dialect").agg(F.sum("n").alias("n")), "words")
 
 
+def _parts(words: list[bytes]) -> Iterator[slice]:
+    """Runs of words of about ``PART_BYTES`` bytes, which bound the memory for their bits."""
+    ends = np.cumsum([len(w) + 1 for w in words])
+    first = 0
+    while first < len(words):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + PART_BYTES, "right")))
+        yield slice(first, last)
+        first = last
+
+
 def _bits(words: list[bytes], dialects: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Context slots (one row per context), the bits and each bit's word, for all bits of some words.
 
@@ -81,24 +95,24 @@ def _bits(words: list[bytes], dialects: np.ndarray) -> tuple[np.ndarray, np.ndar
     value = data[:, None].astype(np.int64)
     nodes = ((1 << depth) | (value >> (8 - depth))).astype(_U)
     bits = (value >> (7 - depth)) & 1
-    slots = np.stack([(mix(c[:, None] + nodes) >> _U(64 - SLOT_BITS)).ravel() for c in contexts])
+    edges = np.cumsum([0, *(1 << b for b in SLOT_BITS)])
+    slots = np.stack([(mix(c[:, None] + nodes) >> _U(64 - b)).ravel() + _U(e) for c, b, e in zip(contexts, SLOT_BITS, edges)])
     return slots.astype(np.int64), bits.ravel(), np.repeat(word, 8)
 
 
 def gather_bits(words: DataFrame) -> np.ndarray:
     """How often each context slot saw a 0 and a 1: a table of fixed size, summed over all words on the executors."""
-    size = (CONTEXTS * 2 << SLOT_BITS) // BLOCKS
+    length = 2 * sum(1 << b for b in SLOT_BITS)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(CONTEXTS * 2 << SLOT_BITS)
+        table = np.zeros(length)
         for batch in batches:
-            for k in range(0, len(batch), 20000):
-                part = batch.slice(k, 20000)
-                slots, bits, word = _bits(part["word"].to_pylist(), part["dialect"].to_numpy())
-                n = part["n"].to_numpy()[word]
-                for c in range(CONTEXTS):
-                    table[c * 2 << SLOT_BITS : (c + 1) * 2 << SLOT_BITS] += np.bincount(slots[c] * 2 + bits, n, 2 << SLOT_BITS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS)), pa.array([b.astype(np.float32).tobytes() for b in table.reshape(BLOCKS, size)])], ["block", "counts"])
+            words, dialects, times = batch["word"].to_pylist(), batch["dialect"].to_numpy(), batch["n"].to_numpy()
+            for part in _parts(words):
+                slots, bits, word = _bits(words[part], dialects[part])
+                np.add.at(table, (slots * 2 + bits).ravel(), np.tile(times[part][word].astype(float), CONTEXTS))
+        for k, block in enumerate(table.reshape(BLOCKS, -1)):
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([block.astype(np.float32).tobytes()])], ["block", "counts"])
 
     def add(blocks: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(b.as_buffer(), np.float32).astype(float) for b in blocks["counts"])
@@ -106,7 +120,7 @@ def gather_bits(words: DataFrame) -> np.ndarray:
 
     schema = "block bigint, counts binary"
     rows = words.mapInArrow(tally, schema).groupBy("block").applyInArrow(add, schema).collect()
-    return np.concatenate([np.frombuffer(r.counts, np.float32) for r in sorted(rows)] or [np.zeros(CONTEXTS * 2 << SLOT_BITS, np.float32)]).reshape(CONTEXTS, -1, 2)
+    return np.concatenate([np.frombuffer(r.counts, np.float32) for r in sorted(rows)] or [np.zeros(length, np.float32)]).reshape(-1, 2)
 
 
 def _inputs(table: np.ndarray, slots: np.ndarray, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -114,9 +128,8 @@ def _inputs(table: np.ndarray, slots: np.ndarray, seen: np.ndarray | None = None
 
     ``seen`` are bits that are part of the table themselves and are taken out.
     """
-    counts = np.stack([t[s] for t, s in zip(table, slots)], axis=1)
+    counts = table[slots.T]
     if seen is not None:
-        counts = counts.copy()
         counts[np.arange(len(seen)), :, seen] -= 1
         counts = np.maximum(counts, 0)
     odds = np.log((counts[:, :, 1] + 0.05) / (counts[:, :, 0] + 0.05))
@@ -124,18 +137,19 @@ def _inputs(table: np.ndarray, slots: np.ndarray, seen: np.ndarray | None = None
 
 
 def tune(table: np.ndarray, words: list[bytes], dialects: np.ndarray, times: np.ndarray) -> dict:
-    """Learn the gated weights online, word by word as they come, then the final refinement."""
+    """Learn the gated weights online, by a Newton step for each run of bits, then the final refinement."""
     slots, bits, word = _bits(words, dialects)
     odds, gate = _inputs(table, slots, bits)
     weights = np.full((GATES, CONTEXTS), 0.3)
     importance = times[word].astype(float)
-    for turn in range(5):
-        for k in range(0, len(bits), 4096):
-            s = slice(k, k + 4096)
-            p = 1 / (1 + np.exp(-(odds[s] * weights[gate[s]]).sum(1)))
-            push = ((bits[s] - p) * importance[s])[:, None] * odds[s]
-            total = np.bincount(gate[s], importance[s], GATES)[:, None] + 50
-            weights += 0.5 / (turn + 1) ** 0.5 * np.stack([np.bincount(gate[s], c, GATES) for c in push.T], axis=1) / total
+    curve = np.tile(np.eye(CONTEXTS) * 50, (GATES, 1, 1))
+    for k in [*range(0, len(bits), 4096)] * 2:
+        x, g, n = odds[k : k + 4096], gate[k : k + 4096], importance[k : k + 4096]
+        p = 1 / (1 + np.exp(-(x * weights[g]).sum(1)))
+        push = ((bits[k : k + 4096] - p) * n)[:, None] * x
+        bend = ((n * p * (1 - p))[:, None, None] * x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+        curve += np.stack([np.bincount(g, c, GATES) for c in bend.T], axis=1).reshape(curve.shape)
+        weights += np.linalg.solve(curve, np.stack([np.bincount(g, c, GATES) for c in push.T], axis=1)[:, :, None])[:, :, 0]
     mixed = (odds * weights[gate]).sum(1)
     cell = gate * STEPS + _step_of(mixed)
     ones, n = (np.bincount(cell, w, GATES * STEPS) for w in (importance * bits, importance))
@@ -150,8 +164,8 @@ def _step_of(odds: np.ndarray) -> np.ndarray:
 def _word_scores(model: dict, words: list[bytes], dialects: np.ndarray) -> np.ndarray:
     """The log10 probability of each word."""
     out = []
-    for k in range(0, len(words), 5000):
-        slots, bits, word = _bits(words[k : k + 5000], dialects[k : k + 5000])
+    for part in _parts(words):
+        slots, bits, word = _bits(words[part], dialects[part])
         odds, gate = _inputs(model["table"], slots)
         mixed = (odds * model["weights"][gate]).sum(1)
         p = (1 / (1 + np.exp(-mixed)) + model["refined"][gate * STEPS + _step_of(mixed)]) / 2
@@ -159,6 +173,28 @@ def _word_scores(model: dict, words: list[bytes], dialects: np.ndarray) -> np.nd
     return np.concatenate(out) if out else np.zeros(0)
 
 
+def _with_own_words(scores: np.ndarray, ends: np.ndarray, doc: np.ndarray, types: np.ndarray) -> np.ndarray:
+    """Each text's log10 probability when its own earlier words may come again.
+
+    A word is drawn from the text so far or from the model. The odds of the first
+    follow how often words of this text have come again up to then.
+    """
+    order = np.lexsort((types, doc))
+    fresh = np.flatnonzero((np.diff(doc[order], prepend=-1) != 0) | (np.diff(types[order], prepend=-1) != 0))
+    earlier = np.empty(len(doc), np.int64)
+    earlier[order] = np.arange(len(doc)) - np.repeat(fresh, np.diff(fresh, append=len(doc)))
+    lengths = np.bincount(doc, minlength=len(ends))
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(len(doc)) - first[doc]
+    again = np.concatenate([[0], np.cumsum(earlier > 0)])
+    share = np.where(place > 0, REPEATS * (again[:-1] - again[first[doc]] + 0.5) / (place + 2), 0)
+    with np.errstate(divide="ignore"):
+        own = np.log(share * earlier / np.maximum(place, 1))
+    mixed = np.logaddexp(own, np.log1p(-share) + scores * np.log(10)) / np.log(10)
+    last = np.where(lengths > 0, REPEATS * (again[first + lengths] - again[first] + 0.5) / (lengths + 2), 0)
+    return np.bincount(doc, mixed, len(ends)) + ends + np.log10(1 - last)
+
+
 def train(docs: DataFrame) -> tuple[dict, DataFrame]:
     """Fit the model to all ``docs``; also returns their word counts (see ``count_words``).
 
@@ -185,10 +221,16 @@ def score_texts(docs: DataFrame, model: dict) -> DataFrame:
     @F.arrow_udf("struct<tokens: bigint, bytes: bigint, score: double, bits_per_byte: double>")
     def score(batch: pa.Array) -> pa.Array:
         known, out = shared.value, []
+        cache = known.setdefault("scored", {})
         ends = _word_scores(known, [b""] * DIALECTS, np.arange(DIALECTS)) - np.log10(DIALECTS)
         sizes = iter([len(t.encode()) if t else 0 for t in batch.to_pylist()])
         for words, dialect, _, _, doc, types, every in _types(batch):
-            total = np.bincount(doc, _word_scores(known, words, dialect)[types], len(every)) + ends[every]
+            kinds = list(zip(words, dialect.tolist()))
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+            new = [k for k in kinds if k not in cache]
+            cache.update(zip(new, _word_scores(known, [w for w, _ in new], np.array([d for _, d in new], np.int64))))
+            total = _with_own_words(np.array([cache[k] for k in kinds])[types] if kinds else np.zeros(0), ends[every], doc, types)
             for n, s in zip(np.bincount(doc, minlength=len(every)) + 1, total):
                 size = next(sizes)
                 out.append({"tokens": n, "bytes": size, "score": s, "bits_per_byte": -s / np.log10(2) / max(size, 1)})

@@ -148,3 +148,19 @@ def test_url_lists_as_of_fetch_time(spark):
     captures = spark.createDataFrame(pages, "page_id bigint, url string, fetched_at string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
     found = {r.page_id: r.blocked for r in url_lists.judge_captures(captures, listed).collect()}
     assert found == {1: False, 2: True, 3: False, 4: False, 5: False, 6: False}
+
+
+def test_own_words_may_come_again():
+    scores, ends = np.log10([0.01, 0.02, 0.01, 0.02, 0.01]), np.log10([0.1, 0.1, 0.1])
+    doc, types = np.array([0, 0, 0, 0, 2]), np.array([3, 5, 3, 5, 3])
+    expected = []
+    for text in range(3):
+        seen, again, p = [], 0, 1.0
+        for kind, score in zip(types[doc == text], scores[doc == text]):
+            share = language_model.REPEATS * (again + 0.5) / (len(seen) + 2) if seen else 0
+            p *= (share * seen.count(kind) / len(seen) if seen else 0) + (1 - share) * 10**score
+            again += kind in seen
+            seen.append(kind)
+        p *= 0.1 * (1 - (language_model.REPEATS * (again + 0.5) / (len(seen) + 2) if seen else 0))
+        expected.append(np.log10(p))
+    assert np.allclose(language_model._with_own_words(scores, ends, doc, types), expected)
