@@ -5,12 +5,14 @@ and spaces are kept. Spark has no normalisation function, so the fold is
 written as built-in expressions: a ``translate`` table maps every precomposed
 character whose decomposition is one base character plus marks to that base
 character, and a regular expression drops combining marks that arrive
-already decomposed. The table is derived from the Unicode database by that
-rule at import time, not written out by hand.
+already decomposed. The table is derived by that rule from the whole Unicode
+database at its first use, not written out by hand.
 """
 
 from __future__ import annotations
 
+import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -21,10 +23,13 @@ def _fold_char(ch: str) -> str:
     return "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
 
 
+@functools.cache
 def _translate_table() -> tuple[str, str]:
     src, dst = [], []
-    for cp in range(0x00C0, 0x3000):
+    for cp in range(0x00C0, sys.maxunicode + 1):
         ch = chr(cp)
+        if not unicodedata.decomposition(ch):
+            continue
         folded = _fold_char(ch)
         if folded != ch and len(folded) == 1:
             src.append(ch)
@@ -32,12 +37,9 @@ def _translate_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_FROM, _TO = _translate_table()
-
-
 def fold_accents(c: Column) -> Column:
     """``c`` with accents removed (canonical decomposition minus combining marks)."""
-    return F.regexp_replace(F.translate(c, _FROM, _TO), r"\p{M}+", "")
+    return F.regexp_replace(F.translate(c, *_translate_table()), r"\p{M}+", "")
 
 
 def fold_text(s: str | None) -> str | None:

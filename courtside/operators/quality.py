@@ -146,21 +146,25 @@ def zone_checks(zones: DataFrame, run_time: dt.datetime) -> DataFrame:
     ], run_time)
 
 
-def upset_checks(upsets: DataFrame, standings: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """one_top_seed_per_conference, row_count_matches_expected and opponent_resolved rows."""
+def top_seed_check(standings: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """The one_top_seed_per_conference row, which needs only the standings."""
     groups = check_one_per_group(standings).agg(
         F.count("*").alias("groups"), F.coalesce(_count_if(F.col("seeds") > 1), F.lit(0)).alias("multi")
     )
+    return _check_rows("playoff_upsets", groups, [("one_top_seed_per_conference", "groups", "multi")], run_time)
+
+
+def upset_checks(upsets: DataFrame, standings: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """row_count_matches_expected and opponent_resolved rows of the built table."""
     expected = standings.filter(F.col("conference_rank") == 1).agg(F.count("*").alias("expected"))
     built = upsets.agg(
         F.count("*").alias("n"),
         F.coalesce(_count_if(F.col("lower_seed_team_id").isNull()), F.lit(0)).alias("unresolved"),
     )
-    a = groups.crossJoin(expected).crossJoin(built).withColumn(
+    a = expected.crossJoin(built).withColumn(
         "count_gap", F.abs(F.col("expected") - F.col("n"))
     )
     return _check_rows("playoff_upsets", a, [
-        ("one_top_seed_per_conference", "groups", "multi"),
         ("row_count_matches_expected", "n", "count_gap"),
         ("opponent_resolved", "n", "unresolved"),
     ], run_time)

@@ -19,8 +19,10 @@ LISTING_COLUMNS = [
 
 
 def league_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rotation-player averages per league and season from the player-stat landings."""
-    return ingest.league_averages(Tables(spark, data_dir).payloads)
+    """Rotation-player averages per league and season, upserted into raw_league_season_averages."""
+    averages = ingest.league_averages(Tables(spark, data_dir).payloads)
+    store = job_store(spark, "league_averages", data_dir)
+    return store.merge("raw_league_season_averages", averages, ["league_id", "season"]).select(*averages.columns)
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:

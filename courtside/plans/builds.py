@@ -49,6 +49,7 @@ def report_rows(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_
     parts = []
     if not t.raw_shot_zone_splits.isEmpty():
         parts.append(q.zone_checks(shooting.zones_of(spark, data_dir), run_time))
+    parts.append(q.top_seed_check(t.raw_season_standings, run_time))
     parts.append(q.upset_checks(playoffs.upsets_of(spark, data_dir), t.raw_season_standings, run_time))
     if not awards.lines_of(spark, data_dir).isEmpty():
         parts.append(q.profile_checks(awards.profiles_of(spark, data_dir), t.mvp_winners, run_time))
@@ -122,7 +123,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the five serving tables into the snapshot folder (each copy replaces the last)."""
+    """Copy the five serving tables into a new snapshot folder, which replaces the last as the current one."""
     t = Tables(spark, data_dir)
     snap = job_store(spark, "export_snapshot", data_dir)
     tables = {
@@ -132,9 +133,10 @@ def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         "mvp_winners": t.mvp_winners,
         "teams": t.teams,
     }
+    folder = snap.write_snapshot(tables)
     parts = []
-    for name, df in tables.items():
-        copied = snap.write(name, df)
+    for name in tables:
+        copied = spark.read.parquet(f"{folder}/{name}.parquet")
         parts.append(copied.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     out = parts[0]
     for p in parts[1:]:
@@ -148,13 +150,17 @@ WEEKLY_STEPS = ["ingest_standings", "ingest_playoff_games", "ingest_player_seaso
 def weekly_refresh(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME, enforce: bool = False) -> DataFrame:
     """The weekly run: four loads, the analytics build over the merged tables, then the gate.
 
-    Each finished step leaves a marker in the run's store, so a restart of the
-    same run (same ``run_time``) resumes at the first unfinished step. The
+    Each finished step leaves a marker in the run's store, so a restart of a
+    stopped run (same ``run_time``) resumes at the first unfinished step. After a
+    finished run the next one starts anew, from the tables as they are then. The
     build reads the merged raw tables where the loads wrote them. With
     ``enforce`` a failed gate fails the run after the tables were written.
     """
     run = run_time.strftime("%Y%m%dT%H%M%S")
-    store = job_store(spark, f"weekly_refresh/{run}", data_dir)
+    store, attempt = job_store(spark, f"weekly_refresh/{run}", data_dir), 0
+    while store.is_done("finished"):
+        attempt += 1
+        store = job_store(spark, f"weekly_refresh/{run}-{attempt}", data_dir)
     loads = {
         "ingest_standings": ("raw_season_standings", ingest.ingest_standings),
         "ingest_playoff_games": ("raw_playoff_games", ingest.ingest_playoff_games),
@@ -175,7 +181,9 @@ def weekly_refresh(spark: SparkSession, data_dir: str, run_time: dt.datetime = R
         store.write("build_counts", built)
         store.mark_done("build")
     counts = store.read("build_counts")
-    failures = q.gate_failures(store.read_log("data_quality_checks"), since=run_time)
+    # A build that stopped after logging its checks logs them again.
+    failures = q.gate_failures(store.read_log("data_quality_checks"), since=run_time).dropDuplicates(["table_name", "check_name"])
+    store.mark_done("finished")
     per_table = failures.groupBy("table_name").agg(F.count("*").alias("checks_failed"))
     out = counts.join(per_table, "table_name", "left").select(
         "table_name", "rows_built", F.coalesce("checks_failed", F.lit(0)).cast("bigint").alias("checks_failed")

@@ -109,20 +109,16 @@ def latest_team_stats(spark: SparkSession, data_dir: str, team_id: int | None =
 def purge_invalid_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite raw_games, games, team_stats and teams without rows of bad team ids.
 
-    Returns the purged ``raw_games``. Purging twice equals purging once.
+    Returns the purged ``raw_games``. Every run starts from the tables in the data
+    folder, so new games appear, and purging twice equals purging once.
     """
     t = Tables(spark, data_dir)
     store = job_store(spark, "purge_invalid_teams", data_dir)
-    raw = store.read_or("raw_games", t.raw_games)
-    teams = store.read_or("teams", t.teams)
-    if not store.exists("games"):
-        upsert_games(store, raw)
-    if not store.exists("team_stats"):
-        store.write("team_stats", ops.team_stats(store.read("games")))
-    purged = store.write("raw_games", ops.purge_games(raw))
-    store.write("games", ops.purge_games(store.read("games")))
-    store.write("team_stats", ops.purge_team_rows(store.read("team_stats")))
-    store.write("teams", ops.purge_team_rows(teams))
+    games = ops.clean_games(t.raw_games).select(*ops.GAME_COLUMNS)
+    purged = store.write("raw_games", ops.purge_games(t.raw_games))
+    store.write("games", ops.purge_games(games))
+    store.write("team_stats", ops.purge_team_rows(ops.team_stats(games)))
+    store.write("teams", ops.purge_team_rows(t.teams))
     return purged.select(
         "game_id", "league_id", "game_date", "season", "home_team_id", "away_team_id",
         "home_team_score", "away_team_score", "game_status",

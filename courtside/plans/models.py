@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import games as g
 from courtside.operators import ratings as ops
+from courtside.plans.common import AS_OF
 from courtside.sources.tables import Tables
 
 
@@ -16,14 +19,12 @@ def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.team_ratings(g.team_game_results(g.clean_games(Tables(spark, data_dir).raw_games)))
 
 
-def winner_model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(features of played games, features of scheduled games) from the stored games."""
+def winner_model_inputs(spark: SparkSession, data_dir: str, run_date: dt.date = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """(features of played games without ties, features of games scheduled from ``run_date`` on)."""
     raw = Tables(spark, data_dir).raw_games
     played = g.clean_games(raw)
-    upcoming = raw.filter(
-        (F.col("game_status") != "final") | F.col("home_team_score").isNull() | F.col("away_team_score").isNull()
-    ).select("game_id", "league_id", "season", "game_date", "home_team_id", "away_team_id")
-    train = ops.game_features(played, played.select(
+    upcoming = raw.filter((F.col("game_status") == "scheduled") & (F.col("game_date") >= F.lit(run_date))).select("game_id", "league_id", "season", "game_date", "home_team_id", "away_team_id")
+    train = ops.game_features(played, played.filter("home_score != away_score").select(
         "game_id", "league_id", "season", "game_date", "home_team_id", "away_team_id", "home_score", "away_score"
     ))
     score = ops.game_features(played, upcoming)

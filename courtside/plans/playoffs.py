@@ -29,9 +29,13 @@ def upsets_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_playoff_upsets(spark: SparkSession, data_dir: str, store=None, run_time=RUN_TIME) -> DataFrame:
-    """Replace ``playoff_upsets`` whole (emptied when no seed played) and log its three checks."""
+    """Replace ``playoff_upsets`` whole (emptied when no seed played) and log its three checks.
+
+    The standings are checked before the build, the built table after it.
+    """
     store = store or job_store(spark, "playoff_upsets", data_dir)
     standings = Tables(spark, data_dir).raw_season_standings
+    store.append("data_quality_checks", q.top_seed_check(standings, run_time))
     table = store.write("playoff_upsets", upsets_of(spark, data_dir).select(*UPSET_COLUMNS))
     store.append("data_quality_checks", q.upset_checks(table, standings, run_time))
     return table

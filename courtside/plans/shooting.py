@@ -60,9 +60,9 @@ def qualified_zone_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone shares and accuracy in percent with league gap and zone percentile."""
-    return ops.zone_profile(zones_of(spark, data_dir)).select(*PROFILE_COLUMNS)
+def zone_profile(spark: SparkSession, data_dir: str, player_id: int | None = None, season: str | None = None) -> DataFrame:
+    """Zone shares and accuracy in percent with league gap and zone percentile, of all players and seasons or one."""
+    return ops.zone_profile(zones_of(spark, data_dir), player_id, season).select(*PROFILE_COLUMNS)
 
 
 def shot_selection_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,22 +45,6 @@ def landings(payloads: DataFrame, endpoint: str, season_type: str | None = None)
     )
 
 
-def spread(landed: DataFrame) -> DataFrame:
-    """Spread landings over the cluster's cores when they arrive in fewer splits than cores.
-
-    JSON decoding is CPU-bound and a landing table is often a handful of large
-    rows in one file split; a round-robin repartition of those few rows lets
-    every core parse. A table that already has enough splits is left as is.
-    """
-    try:
-        cores = landed.sparkSession.sparkContext.defaultParallelism
-        splits = landed.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) decode the landings where they lie.
-        return landed
-    return landed.repartition(cores) if splits < cores else landed
-
-
 def decode_flat(
     landed: DataFrame,
     fields: Iterable[str],
@@ -77,7 +61,7 @@ def decode_flat(
     fields = list(fields)
     keep = list(keep)
     # Parse once into a column; the header positions and rows are then read from it.
-    parsed = spread(landed).select(*keep, F.get(F.from_json("payload", FLAT_SCHEMA)["resultSets"], result_set).alias("_rs"))
+    parsed = landed.select(*keep, F.get(F.from_json("payload", FLAT_SCHEMA)["resultSets"], result_set).alias("_rs"))
     rs = F.col("_rs")
     indexed = parsed.select(
         *keep,
@@ -103,7 +87,7 @@ def decode_grouped(
     """Positional rows of grouped landings: ``keep`` columns, ``pos`` and ``row`` (array<string>)."""
     keep = list(keep)
     rows = F.from_json("payload", GROUPED_SCHEMA)["resultSets"]["rowSet"]
-    out = spread(landed).select(*keep, F.posexplode_outer(rows).alias("pos", "row"))
+    out = landed.select(*keep, F.posexplode_outer(rows).alias("pos", "row"))
     return out.filter(F.col("pos").isNotNull())
 
 

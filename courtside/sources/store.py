@@ -90,7 +90,7 @@ class TableStore:
         seed: DataFrame | None = None,
         columns: list[str] | None = None,
     ) -> DataFrame:
-        """Upsert ``batch`` into table ``name`` (seeded from ``seed`` when absent) as a new version.
+        """Upsert ``batch`` into ``seed``, or else into the current version of ``name``, as a new version.
 
         The batch is landed first under ``batches/<name>`` and the merge reads it
         back, so a batch decoded from payloads is computed once although the
@@ -99,14 +99,27 @@ class TableStore:
         from courtside.operators.merge import upsert
 
         staged = self.write(f"batches/{name}", batch)
-        if self.exists(name):
-            stored = self.read(name)
-        elif seed is not None:
+        if seed is not None:
             stored = seed
+        elif self.exists(name):
+            stored = self.read(name)
         else:
             return self.write(name, staged.select(*(columns or staged.columns)))
         return self.write(name, upsert(stored, staged, keys, keep_on_match, columns))
 
+    def write_snapshot(self, tables: dict[str, DataFrame]) -> str:
+        """Write the tables as ``<name>.parquet`` into a new folder and return its path.
+
+        The folder holds these rows and no others, so it reads like any data
+        folder. It counts as the current snapshot once all tables are written.
+        """
+        nxt = max(self._versions("snapshot", committed=False), default=-1) + 1
+        folder = self.version_path("snapshot", nxt)
+        for name, df in tables.items():
+            df.write.parquet(f"{folder}/{name}.parquet")
+        self._fs.create(self._Path(f"{folder}/_SUCCESS"), True).close()
+        return folder
+
     # -- append-only tables -----------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(f"{self._table_dir(name)}/log")

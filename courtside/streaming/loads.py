@@ -60,7 +60,7 @@ def game_ingest(
         if store.is_done(marker):
             return
         store.merge("raw_games", ingest.game_log_batches(batch), ["game_id"], ingest.RAW_GAMES_KEEP_ON_MATCH,
-                    seed=seed_raw_games)
+                    seed=store.read_or("raw_games", seed_raw_games))
         store.mark_done(marker)
 
     _run(_source(spark, source, "payloads", files_per_batch), apply, checkpoint, files_per_batch)
