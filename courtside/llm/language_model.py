@@ -138,23 +138,32 @@ def _inputs(table: np.ndarray, slots: np.ndarray, seen: np.ndarray | None = None
 
 def tune(table: np.ndarray, words: list[bytes], dialects: np.ndarray, times: np.ndarray) -> dict:
     """Learn the gated weights online, by a Newton step for each run of bits, then the final refinement."""
-    slots, bits, word = _bits(words, dialects)
-    odds, gate = _inputs(table, slots, bits)
-    weights = np.full((GATES, CONTEXTS), 0.3)
-    importance = times[word].astype(float)
-    curve = np.tile(np.eye(CONTEXTS) * 50, (GATES, 1, 1))
-    for k in [*range(0, len(bits), 4096)] * 2:
-        x, g, n = odds[k : k + 4096], gate[k : k + 4096], importance[k : k + 4096]
-        p = 1 / (1 + np.exp(-(x * weights[g]).sum(1)))
-        push = ((bits[k : k + 4096] - p) * n)[:, None] * x
-        bend = ((n * p * (1 - p))[:, None, None] * x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
-        curve += np.stack([np.bincount(g, c, GATES) for c in bend.T], axis=1).reshape(curve.shape)
-        weights += np.linalg.solve(curve, np.stack([np.bincount(g, c, GATES) for c in push.T], axis=1)[:, :, None])[:, :, 0]
-    mixed = (odds * weights[gate]).sum(1)
-    cell = gate * STEPS + _step_of(mixed)
-    ones, n = (np.bincount(cell, w, GATES * STEPS) for w in (importance * bits, importance))
+    def runs() -> Iterator[tuple]:
+        for part in _parts(words):
+            slots, bits, word = _bits(words[part], dialects[part])
+            for k in range(0, len(bits), 4096):
+                s = slice(k, k + 4096)
+                yield bits[s], times[part][word[s]].astype(float), *_inputs(table, slots[:, s], bits[s])
+
+    weights, curve = np.full((GATES, CONTEXTS), 0.3), np.tile(np.eye(CONTEXTS) * 50, (GATES, 1, 1))
+    for _ in range(2):
+        for bits, n, x, g in runs():
+            p = _chance((x * weights[g]).sum(1))
+            push = ((bits - p) * n)[:, None] * x
+            bend = ((n * p * (1 - p))[:, None, None] * x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+            curve += np.stack([np.bincount(g, c, GATES) for c in bend.T], axis=1).reshape(curve.shape)
+            weights += np.linalg.solve(curve, np.stack([np.bincount(g, c, GATES) for c in push.T], axis=1)[:, :, None])[:, :, 0]
+    ones, seen = np.zeros(GATES * STEPS), np.zeros(GATES * STEPS)
+    for bits, n, x, g in runs():
+        cell = g * STEPS + _step_of((x * weights[g]).sum(1))
+        ones += np.bincount(cell, n * bits, GATES * STEPS)
+        seen += np.bincount(cell, n, GATES * STEPS)
     middle = 1 / (1 + np.exp(-np.tile(np.arange(STEPS) - STEPS // 2, GATES) / 2))
-    return {"weights": weights, "refined": (ones + 20 * middle) / (n + 20)}
+    return {"weights": weights, "refined": (ones + 20 * middle) / (seen + 20)}
+
+
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
 
 
 def _step_of(odds: np.ndarray) -> np.ndarray:
@@ -168,7 +177,7 @@ def _word_scores(model: dict, words: list[bytes], dialects: np.ndarray) -> np.nd
         slots, bits, word = _bits(words[part], dialects[part])
         odds, gate = _inputs(model["table"], slots)
         mixed = (odds * model["weights"][gate]).sum(1)
-        p = (1 / (1 + np.exp(-mixed)) + model["refined"][gate * STEPS + _step_of(mixed)]) / 2
+        p = (_chance(mixed) + model["refined"][gate * STEPS + _step_of(mixed)]) / 2
         out.append(np.bincount(word, np.log10(np.clip(np.where(bits, p, 1 - p), 1e-7, 1))))
     return np.concatenate(out) if out else np.zeros(0)
 
