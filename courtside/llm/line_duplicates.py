@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from courtside.llm.scratch import landed
 
 SIMILARITY_PERCENT = 75
-MIN_WORDS = 10
 FREQUENCY_SLOTS = 1 << 16
 
 
@@ -60,15 +59,15 @@ def _matches(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return landed(pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"), "matches")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines that match an earlier one: ``doc_id``, ``text_id``, ``line_no`` and ``first_doc_id``.
 
     Two lines match if their sets of lower-cased words are at least 75% alike.
     Earlier is by ``doc_id`` (null last), text hash, then line number; a line goes
     if any earlier line matches, even one that goes itself. ``first_doc_id`` holds
-    such an earlier line. Lines with fewer than ``min_words`` distinct words stay:
-    headings and greetings repeat by nature. Rows equal in id and text count as
-    one document. Null and empty texts have no such lines.
+    such an earlier line. Lines of any length count, if they have a word; blank
+    lines stay. Rows equal in id and text count as one document. Null and empty
+    texts have no such lines.
 
     Words are ordered by rarity. Lines that match must share one of their first
     words (prefix filter), at places and with lengths that leave room for enough
@@ -79,7 +78,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines = _lines(docs)
     words = _words(F.col("line"))
     frequencies = _frequencies(lines)
-    ranked = lines.select("line_id", _by_rarity(words, frequencies).alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= min_words)
+    ranked = lines.select("line_id", _by_rarity(words, frequencies).alias("words")).withColumn("n", F.size("words")).where("n > 0")
     prefix = F.col("n") - F.ceil(F.col("n") * SIMILARITY_PERCENT / 100).cast("int") + 1
     entries = (
         ranked.select("line_id", "n", F.posexplode(F.slice("words", F.lit(1), prefix)).alias("place", "word"))
@@ -89,7 +88,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     shared = landed(together, "shared")
 
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_id", "line_no")
-    firsts = landed(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.max(F.size(words)).alias("n")).where(F.col("n") >= min_words).drop("n"), "firsts")
+    firsts = landed(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.max(F.size(words)).alias("n")).where("n > 0").drop("n"), "firsts")
     members = landed(shared.join(firsts.select("line_id", "first"), "line_id"), "members")
 
     room = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) - 1
@@ -114,13 +113,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with all ``repeated_lines`` cut from ``text``; a text left without words goes.
 
     Texts that repeat nothing stay as they are, empty and null ones too. A column
     ``n_chars`` is set to the new length.
     """
-    gone = repeated_lines(docs, min_words).groupBy("doc_id", "text_id").agg(F.collect_set("line_no").alias("_gone")).select(F.struct("doc_id", "text_id").alias("_key"), "_gone")
+    gone = repeated_lines(docs).groupBy("doc_id", "text_id").agg(F.collect_set("line_no").alias("_gone")).select(F.struct("doc_id", "text_id").alias("_key"), "_gone")
     own = docs.columns
     joined = docs.join(gone, F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id")).eqNullSafe(F.col("_key")), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")

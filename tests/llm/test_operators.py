@@ -60,6 +60,12 @@ def test_repeated_lines_match_brute_force(docs, none):
     assert line_duplicates.repeated_lines(none).count() == 0
 
 
+def test_short_lines_repeat_too(spark):
+    rows = [(1, "Licensed under the MIT license.\n\n同じ文がここにもう一度あります。"), (2, "own words\n\nlicensed under the mit license."), (3, "同じ文がここにもう一度あります。\nthe MIT license. licensed under"), (4, "under the license")]
+    found = {(r.doc_id, r.line_no, r.first_doc_id) for r in line_duplicates.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {(2, 2, 1), (3, 0, 1), (3, 1, 1)}
+
+
 def test_mix_meets_targets(spark, none):
     rows = [(i, "w " * (1 + i % 40), s) for s, n in (("a", 900), ("b", 500), (None, 300)) for i in range(n)]
     made = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
