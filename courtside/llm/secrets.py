@@ -41,13 +41,9 @@ def plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", m.start(), m.end()
 
 
-def _readable(data: bytes) -> str | None:
-    """Decoded text, unless the bytes are not text at all."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+def _readable(data: bytes) -> str:
+    """Decoded text; bytes that are no text are replaced, so that the rest can be searched."""
+    return data.decode(errors="replace")
 
 
 def _inflate(data: bytes) -> str | None:
@@ -68,8 +64,7 @@ def _unwrapped(text: str) -> Iterator[tuple[int, int, str | None]]:
     """Encoded stretches of a text with what they hold; None for one too large to unpack."""
     if "%" in text:
         for m in _PERCENT.finditer(text):
-            if (inner := _readable(unquote_to_bytes(m[0]))) is not None:
-                yield m.start(), m.end(), inner
+            yield m.start(), m.end(), _readable(unquote_to_bytes(m[0]))
     if "\\" in text:
         for m in _ESCAPES.finditer(text):
             inner = _ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0])
@@ -80,7 +75,7 @@ def _unwrapped(text: str) -> Iterator[tuple[int, int, str | None]]:
             continue
         try:
             data = base64.b64decode(run + "=" * (-len(run) % 4))
-            inner = _readable(data) or _inflate(data)
+            inner = _inflate(data) or _readable(data)
         except binascii.Error:
             continue
         except ValueError:

@@ -93,6 +93,15 @@ def test_secrets_in_nested_layers(spark):
     assert found[3] == [] and found[4] == [] and found[5][-1][3] == 1
 
 
+def test_secrets_in_layers_that_are_not_clean_text():
+    # The credential is made up for this test.
+    plain = "password=abcdefgh12345678"
+    marked = base64.b64encode(f"\ufeff{plain}\u00a0\f".encode()).decode()
+    packed = base64.b64encode(gzip.compress(f"\ufeff{plain}".encode())).decode()
+    for text in (marked, packed, "name=Ren%E9&%70assword%3Dabcdefgh12345678"):
+        assert [(s["kind"], s["start"], s["end"]) for s in secrets.find_in(text)] == [("assign", 0, len(text))]
+
+
 def test_personal_data_rules_and_tagger(docs, spark):
     # All addresses and numbers here are made up for this test.
     text = "mail a.b@mail.example.com or +1 (555) 010-0199 from 10.20.30.40, card 4111 1111 1111 1111, version 2.0"
