@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from urllib.parse import unquote_to_bytes
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
 LAYER_BYTES = 64 << 20
+LEAST_CHARS = 16  # no credential is shorter
 
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -24,6 +25,9 @@ _PERCENT = re.compile(r"[!-$&-~]*+(?:%[0-9A-Fa-f]{2}[!-$&-~]*+)+")
 _ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})(?:[!-\[\]-~]|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})*+")
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\t\x20]*+[A-Za-z0-9+/_-]{16,}+)*\r?\n[\t\x20]*+[A-Za-z0-9+/_-]++={0,2}")
+_NOT_BASE64 = re.compile(r"[\s=]+")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("depth", pa.int64())]))
 
@@ -41,72 +45,80 @@ def plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", m.start(), m.end()
 
 
-def _readable(data: bytes) -> str:
-    """Decoded text; bytes that are no text are replaced, so that the rest can be searched."""
-    return data.decode(errors="replace")
-
-
-def _inflate(data: bytes) -> str | None:
-    """Text compressed as gzip or zlib, if ``data`` is that; ``ValueError`` past ``LAYER_BYTES``."""
-    if data[:2] != b"\x1f\x8b" and (data[:1] != b"\x78" or int.from_bytes(data[:2]) % 31):
-        return None
+def _inflate(data: bytes) -> Iterator[str | None]:
+    """Text compressed as gzip or zlib at the start of ``data``; None if it is over ``LAYER_BYTES``."""
     unpack = zlib.decompressobj(wbits=47)
     try:
         out = unpack.decompress(data, LAYER_BYTES)
     except zlib.error:
-        return None
-    if unpack.unconsumed_tail:
-        raise ValueError("layer too large")
-    return _readable(out)
+        return
+    yield None if unpack.unconsumed_tail else out.decode(errors="replace")
+
+
+def _decoded(run: str) -> Iterator[str | None]:
+    """What a base64 run holds, wherever in the run the data begins: it is read from each of four places."""
+    run = _NOT_BASE64.sub("", run).replace("-", "+").replace("_", "/")
+    for first in range(4):
+        length = len(run) - first
+        part = run[first : len(run) - (length % 4 == 1)]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        yield data.decode(errors="replace")
+        for m in _PACKED.finditer(data):
+            if m.start() % 3 == 0:
+                yield from _inflate(data[m.start() :])
 
 
 def _unwrapped(text: str) -> Iterator[tuple[int, int, str | None]]:
     """Encoded stretches of a text with what they hold; None for one too large to unpack."""
     if "%" in text:
         for m in _PERCENT.finditer(text):
-            yield m.start(), m.end(), _readable(unquote_to_bytes(m[0]))
+            yield m.start(), m.end(), unquote_to_bytes(m[0]).decode(errors="replace")
     if "\\" in text:
         for m in _ESCAPES.finditer(text):
             inner = _ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0])
             yield m.start(), m.end(), inner.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    for m in _BASE64.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-            inner = _inflate(data) or _readable(data)
-        except binascii.Error:
-            continue
-        except ValueError:
-            yield m.start(), m.end(), None
-            continue
-        if inner is not None:
-            yield m.start(), m.end(), inner
+    for pattern in (_BASE64, _WRAPPED):
+        for m in pattern.finditer(text):
+            for inner in _decoded(m[0]):
+                yield m.start(), m.end(), inner
 
 
 def find_in(text: str | None) -> list[dict]:
     """All credentials of one text, by start, kind and end.
 
-    A worklist starts with the text itself. Each layer is searched, then its
-    encoded stretches are unwrapped and join the list, until nothing new turns
-    up; a layer seen before is not opened again. What an inner layer holds is
-    reported at the outermost encoded stretch, with its nesting ``depth``.
+    Each layer is searched, then its encoded stretches are unwrapped and searched
+    the same way, one at a time, until nothing new turns up; a layer seen before
+    is not opened again. What an inner layer holds is reported at the outermost
+    encoded stretch, with its nesting ``depth``, unless a shorter stretch inside
+    that one, such as one line of a block, was found to hold it.
     """
     text = text or ""
     found = {(kind, a, b): 0 for kind, a, b in plain_secrets(text)}
-    work, seen = [(text, 0, 0, 0)], {text}
-    while work:
-        layer, start, end, depth = work.pop()
-        for a, b, inner in _unwrapped(layer):
-            a, b = (start, end) if depth else (a, b)
-            if inner is None:
-                found.setdefault(("oversize", a, b), depth + 1)
-            elif (inner, a) not in seen and inner != layer:
-                seen.add((inner, a))
-                for kind, *_ in plain_secrets(inner):
-                    found.setdefault((kind, a, b), depth + 1)
-                work.append((inner, a, b, depth + 1))
+    open_layers, seen, places = [(_unwrapped(text), None)], set(), {}
+    while open_layers:
+        stretches, outermost = open_layers[-1]
+        depth = len(open_layers)
+        a, b, inner = next(stretches, (0, 0, ""))
+        if (a, b) == (0, 0):
+            open_layers.pop()
+            continue
+        span = a, b = outermost or (a, b)
+        if inner is None:
+            found.setdefault(("oversize", a, b), depth)
+            continue
+        mark = (hash(inner), len(inner), span)
+        if len(inner) < LEAST_CHARS or mark in seen:
+            continue
+        seen.add(mark)
+        for kind, first, last in plain_secrets(inner):
+            known = places.setdefault((kind, inner[first:last]), [])
+            k = bisect_left(known, (a, 0))
+            if k == len(known) or known[k][1] > b:
+                insort(known, span)
+            elif known[k] != span:
+                continue
+            found[kind, a, b] = min(depth, found.get((kind, a, b), depth))
+        open_layers.append((_unwrapped(inner), span))
     rank = {k: i for i, k in enumerate((*KINDS, "oversize"))}
     return [
         {"kind": k, "start": a, "end": b, "depth": d}
@@ -120,7 +132,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Positions count characters, end exclusive. ``depth`` is 0 for what stands
     openly and otherwise the number of encodings around it: percent escapes,
     Unicode escapes, base64, and gzip or zlib inside base64, in any nesting.
-    A packed layer of over 64 MB is not unpacked but reported as ``oversize``.
+    Base64 may be wrapped or follow other letters, and layers need not be clean
+    text. A packed layer of over 64 MB is not unpacked but reported as ``oversize``.
     Null and empty texts give an empty array. A column already called
     ``secrets`` is replaced.
     """

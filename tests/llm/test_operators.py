@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -102,6 +103,22 @@ def test_secrets_in_layers_that_are_not_clean_text():
         assert [(s["kind"], s["start"], s["end"]) for s in secrets.find_in(text)] == [("assign", 0, len(text))]
 
 
+def test_secrets_in_wrapped_and_prefixed_base64():
+    # The credential is made up for this test.
+    plain = b"password=abcdefgh12345678"
+    noise = np.random.default_rng(3).bytes(150).hex().upper().encode()
+    for data in (gzip.compress(noise + b" " + plain), zlib.compress(noise + b" " + plain), b"." * 40 + plain + b"." * 40):
+        for width in (64, 76):
+            code = base64.b64encode(data).decode()
+            text = "\n".join(code[k : k + width] for k in range(0, len(code), width))
+            assert ("assign", 0, len(text)) in [(s["kind"], s["start"], s["end"]) for s in secrets.find_in(text)]
+    for before in ("example/cb/", "a/", "ab-", "abc_", "abcd/"):
+        for data in (plain, gzip.compress(plain)):
+            assert [s["kind"] for s in secrets.find_in(before + base64.b64encode(data).decode())] == ["assign"]
+    lines = "\n".join(base64.b64encode(b"%d " % k + plain + b" ok").decode() for k in range(2))
+    assert [(s["start"], s["end"]) for s in secrets.find_in(lines)] == [(0, 40), (41, 81)]
+
+
 def test_personal_data_rules_and_tagger(docs, spark):
     # All addresses and numbers here are made up for this test.
     text = "mail a.b@mail.example.com or +1 (555) 010-0199 from 10.20.30.40, card 4111 1111 1111 1111, version 2.0"
