@@ -46,13 +46,24 @@ def plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _inflate(data: bytes) -> Iterator[str | None]:
-    """Text compressed as gzip or zlib at the start of ``data``; None if it is over ``LAYER_BYTES``."""
-    unpack = zlib.decompressobj(wbits=47)
-    try:
-        out = unpack.decompress(data, LAYER_BYTES)
-    except zlib.error:
-        return
-    yield None if unpack.unconsumed_tail else out.decode(errors="replace")
+    """Text compressed as gzip or zlib at the start of ``data``, also if it breaks off.
+
+    Text past ``LAYER_BYTES`` comes in pieces that overlap by half, after a None.
+    """
+    unpack, held, size = zlib.decompressobj(wbits=47), b"", LAYER_BYTES
+    while data and not unpack.eof:
+        more = b""
+        try:
+            more = unpack.decompress(data, size)
+            data = unpack.unconsumed_tail
+        except zlib.error:
+            data = b""
+        if held and more:
+            yield None
+        if more:
+            held = held[-(LAYER_BYTES // 2) :] + more
+            yield held.decode(errors="replace")
+        size = LAYER_BYTES // 2
 
 
 def _decoded(run: str) -> Iterator[str | None]:
@@ -69,7 +80,7 @@ def _decoded(run: str) -> Iterator[str | None]:
 
 
 def _unwrapped(text: str) -> Iterator[tuple[int, int, str | None]]:
-    """Encoded stretches of a text with what they hold; None for one too large to unpack."""
+    """Encoded stretches of a text with what they hold; None marks one that is unpacked in pieces."""
     if "%" in text:
         for m in _PERCENT.finditer(text):
             yield m.start(), m.end(), unquote_to_bytes(m[0]).decode(errors="replace")
@@ -133,7 +144,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     openly and otherwise the number of encodings around it: percent escapes,
     Unicode escapes, base64, and gzip or zlib inside base64, in any nesting.
     Base64 may be wrapped or follow other letters, and layers need not be clean
-    text. A packed layer of over 64 MB is not unpacked but reported as ``oversize``.
+    text. A packed layer of over 64 MB is searched in pieces that overlap by 32 MB
+    and also reported as ``oversize``, as packed data longer than that can be cut.
     Null and empty texts give an empty array. A column already called
     ``secrets`` is replaced.
     """

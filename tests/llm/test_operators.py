@@ -119,6 +119,15 @@ def test_secrets_in_wrapped_and_prefixed_base64():
     assert [(s["start"], s["end"]) for s in secrets.find_in(lines)] == [(0, 40), (41, 81)]
 
 
+def test_secrets_in_large_packed_layers(monkeypatch):
+    # The credentials are made up for this test.
+    monkeypatch.setattr(secrets, "LAYER_BYTES", 1000)
+    for place in (0, 990, 1490, 4000):
+        data = b"." * place + b" password=abcdefgh12345678 " + b"." * (5000 - place)
+        found = secrets.find_in(base64.b64encode(gzip.compress(data)).decode())
+        assert [s["kind"] for s in found] == ["assign", "oversize"]
+
+
 def test_personal_data_rules_and_tagger(docs, spark):
     # All addresses and numbers here are made up for this test.
     text = "mail a.b@mail.example.com or +1 (555) 010-0199 from 10.20.30.40, card 4111 1111 1111 1111, version 2.0"
