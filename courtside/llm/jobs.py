@@ -81,7 +81,7 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", (remainder == 2).alias("held_out"), F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).alias("key"))
     model, words = language_model.train(docs.where("not held_out"))
     base = language_model.unigram_scores(docs.select("key", "text"), words).withColumnRenamed("key", "base_key")
-    scored = language_model.score_texts(docs, model).select("doc_id", "held_out", "key", "lm")
+    scored = language_model.score_texts(docs, model, ~F.col("held_out")).select("doc_id", "held_out", "key", "lm")
     return scored.join(base, F.col("key").eqNullSafe(F.col("base_key"))).select(
         "doc_id", "held_out", F.col("lm.tokens").alias("n_tokens"), "n_known", F.col("total").alias("train_tokens"),
         (F.col("logs") - F.col("lm.tokens") * F.log10(F.col("total") + F.col("distinct") + 1)).alias("base_score"),

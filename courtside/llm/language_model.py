@@ -1,4 +1,8 @@
-"""Score texts by logistic mixing of hashed-context bit predictors, learnt from a whole corpus."""
+"""Score texts by a model learnt from a whole corpus.
+
+Each word is spelt by logistic mixing of hashed-context bit predictors. What
+followed the one and two words before it in the corpus is then mixed in.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.scratch import landed
@@ -19,6 +23,7 @@ CACHED_WORDS = 1 << 18
 REPEATS = 0.8
 DIALECTS, GATES, STEPS = 16, 18, 33
 TUNING_WORDS = 20000
+ORDERS, SIZES = 2, 20
 END = 0xFF  # no UTF-8 text has this byte
 _U = np.uint64
 _END_OF_TEXT = np.int64(0)
@@ -60,6 +65,68 @@ def count_words(docs: DataFrame) -> DataFrame:
     return landed(found.where("n > 0").groupBy("word", "dialect").agg(F.sum("n").alias("n")), "words")
 
 
+def _in_place(hashes: np.ndarray, doc: np.ndarray, docs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word and end of text in its place: its text, and for one and two words before it the
+    keys of these alone (contexts) and of these with the word (pairs)."""
+    owner = np.repeat(np.arange(docs), np.bincount(doc, minlength=docs) + 1)
+    word = np.zeros(len(owner) + 2, _U)
+    word[np.arange(len(doc)) + doc + 2] = hashes
+    last, word = word[1:-1], word[2:]
+    earlier = np.where(last == 0, _U(0), np.concatenate([np.zeros(2, _U), word])[: len(word)])
+    one = mix(last + _U(1))
+    contexts = np.stack([one, mix(one * _BASE + earlier)])
+    return owner, contexts.view(np.int64), mix(contexts * _BASE + word + _U(2)).view(np.int64)
+
+
+def count_followers(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """How often each word came after the one and two words before it: a table of ``key`` and ``n``.
+
+    It has a row for every context and every pair of ``_in_place``. Also returns
+    how far to trust a context, by order and size: how often what followed there
+    had followed there at another time too.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, hashes, doc, _, every in _types(batch.column(0)):
+                _, contexts, pairs = _in_place(hashes, doc, len(every))
+                for order in range(ORDERS):
+                    keys, index, times = np.unique(pairs[order], return_index=True, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), order)), pa.array(contexts[order][index]), pa.array(keys), pa.array(times)], ["order", "context", "key", "n"])
+
+    found = docs.select("text").mapInArrow(count, "order bigint, context bigint, key bigint, n bigint")
+    pairs = landed(found.groupBy("order", "context", "key").agg(F.sum("n").alias("n")), "pairs")
+    contexts = landed(pairs.groupBy("order", F.col("context").alias("key")).agg(F.sum("n").alias("n"), F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("again")), "contexts")
+    size = F.least(F.floor(F.log2(F.col("n") - 1)), F.lit(SIZES - 1))
+    trust = np.zeros((ORDERS, SIZES))
+    for row in contexts.where("n > 1").groupBy("order", size.alias("size")).agg(F.sum("again").alias("again"), F.sum("n").alias("n")).collect():
+        trust[row["order"], row["size"]] = row["again"] / (row["n"] + 1)
+    return pairs.select("key", "n").union(contexts.select("key", "n")), trust
+
+
+def _followed(spelt: np.ndarray, trust: np.ndarray, counts: tuple[np.ndarray, np.ndarray], places: tuple, learnt: np.ndarray) -> np.ndarray:
+    """The log10 probability of each word in its place, from that of its spelling and the counts of ``count_followers``.
+
+    Texts that are part of the counts themselves are taken out of them.
+    """
+    owner, contexts, pairs = places
+    keys, index = np.unique(counts[0], return_index=True)
+    keys, times = np.append(keys, np.iinfo(np.int64).max), np.append(counts[1][index], 0)
+
+    def seen(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys, wanted)
+        _, kind, own = np.unique(mix(wanted.view(_U) + owner.astype(_U) * _BASE), return_inverse=True, return_counts=True)
+        return np.maximum(np.where(keys[at] == wanted, times[at], 0) - own[kind] * learnt[owner], 0)
+
+    mixed = spelt * np.log(10)
+    for order in range(ORDERS):
+        total, n = seen(contexts[order]), seen(pairs[order])
+        size = np.minimum(np.log2(np.maximum(total, 1)).astype(int), SIZES - 1)
+        share = np.where(total > 0, trust[order, size], 0)
+        with np.errstate(divide="ignore"):
+            mixed = np.logaddexp(np.log(share * n / np.maximum(total, 1)), np.log1p(-share) + mixed)
+    return mixed / np.log(10)
+
+
 def _parts(words: list[bytes]) -> Iterator[slice]:
     """Runs of words of about ``PART_BYTES`` bytes, which bound the memory for their bits."""
     ends = np.cumsum([len(w) + 1 for w in words])
@@ -216,36 +283,62 @@ def train(docs: DataFrame) -> tuple[dict, DataFrame]:
     some = words.orderBy(F.xxhash64("word", "dialect")).limit(TUNING_WORDS).union(common).distinct().orderBy(F.xxhash64("dialect", "word")).collect()
     some = some or [(b"", 0, 1)]
     tuned = tune(table, [bytes(r[0]) for r in some], np.array([r[1] for r in some]), np.array([r[2] for r in some]))
-    return tuned | {"table": table}, words
+    followers, trust = count_followers(docs)
+    return tuned | {"table": table, "followers": followers, "trust": trust}, words
 
 
-def score_texts(docs: DataFrame, model: dict) -> DataFrame:
+def score_texts(docs: DataFrame, model: dict, learnt: Column | None = None) -> DataFrame:
     """Add ``lm``: each text's ``tokens`` (words and one end), ``bytes``, ``score`` and ``bits_per_byte``.
 
-    ``score`` is the log10 probability of the lower-cased words and the end of the
-    text. Null and empty texts hold just the end. ``lm`` replaces a like column.
+    ``score`` is the log10 probability of the lower-cased words in their order and
+    the end of the text. ``learnt`` tells which texts the model was fitted to: what
+    followed what in these is judged by the other texts. Null and empty texts hold
+    just the end. ``lm`` replaces a like column.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast({k: v for k, v in model.items() if k != "followers"})
+
+    @F.arrow_udf("array<bigint>")
+    def keys(batch: pa.Array) -> pa.Array:
+        out = []
+        for *_, hashes, doc, _, every in _types(batch):
+            owner, contexts, pairs = _in_place(hashes, doc, len(every))
+            edges = np.searchsorted(owner, np.arange(len(every) + 1))
+            out += [np.unique(np.concatenate([contexts[:, a:b], pairs[:, a:b]], axis=None)) for a, b in zip(edges[:-1], edges[1:])]
+        return pa.array(out, pa.list_(pa.int64()))
 
     @F.arrow_udf("struct<tokens: bigint, bytes: bigint, score: double, bits_per_byte: double>")
-    def score(batch: pa.Array) -> pa.Array:
+    def score(batch: pa.Array, learnt: pa.Array, counts: pa.Array) -> pa.Array:
         known, out = shared.value, []
         cache = known.setdefault("scored", {})
-        ends = _word_scores(known, [b""] * DIALECTS, np.arange(DIALECTS)) - np.log10(DIALECTS)
-        sizes = iter([len(t.encode()) if t else 0 for t in batch.to_pylist()])
-        for words, dialect, _, _, doc, types, every in _types(batch):
+        ends = _word_scores(known, [b""] * DIALECTS, np.arange(DIALECTS))
+        sizes = [len(t.encode()) if t else 0 for t in batch.to_pylist()]
+        own = learnt.to_numpy(zero_copy_only=False).astype(np.int64)
+        for words, dialect, _, hashes, doc, types, every in _types(batch):
             kinds = list(zip(words, dialect.tolist()))
             if len(cache) > CACHED_WORDS:
                 cache.clear()
             new = [k for k in kinds if k not in cache]
             cache.update(zip(new, _word_scores(known, [w for w, _ in new], np.array([d for _, d in new], np.int64))))
-            total = _with_own_words(np.array([cache[k] for k in kinds])[types] if kinds else np.zeros(0), ends[every], doc, types)
-            for n, s in zip(np.bincount(doc, minlength=len(every)) + 1, total):
-                size = next(sizes)
+            rows = slice(len(out), len(out) + len(every))
+            found = counts[rows].flatten()
+            places = _in_place(hashes, doc, len(every))
+            word = np.arange(len(doc)) + doc
+            spelt = ends[every][places[0]]
+            spelt[word] = np.array([cache[k] for k in kinds])[types] if kinds else 0
+            scores = _followed(spelt, known["trust"], (found.field("key").to_numpy(), found.field("n").to_numpy()), places, own[rows])
+            lengths = np.bincount(doc, minlength=len(every)) + 1
+            total = _with_own_words(scores[word], scores[np.cumsum(lengths) - 1] - np.log10(DIALECTS), doc, types)
+            for n, s, size in zip(lengths, total, sizes[rows]):
                 out.append({"tokens": n, "bytes": size, "score": s, "bits_per_byte": -s / np.log10(2) / max(size, 1)})
         return pa.array(out, pa.struct([("tokens", pa.int64()), ("bytes", pa.int64()), ("score", pa.float64()), ("bits_per_byte", pa.float64())]))
 
-    return docs.withColumn("lm", score("text"))
+    text, learnt = F.coalesce("text", F.lit("")), F.lit(False) if learnt is None else learnt
+    text_id = F.xxhash64(text, learnt)
+    texts = landed(docs.select(text_id.alias("_text_id"), text.alias("text"), learnt.alias("learnt")).dropDuplicates(["_text_id"]), "texts")
+    counts = texts.select("_text_id", F.explode(keys("text")).alias("key")).join(model["followers"], "key").groupBy("_text_id").agg(F.collect_list(F.struct("key", "n")).alias("counts"))
+    empty = F.array().cast("array<struct<key: bigint, n: bigint>>")
+    scored = texts.join(counts, "_text_id", "left").select("_text_id", score("text", "learnt", F.coalesce("counts", empty)).alias("lm"))
+    return docs.drop("lm").withColumn("_text_id", text_id).join(scored, "_text_id").drop("_text_id")
 
 
 def unigram_scores(docs: DataFrame, words: DataFrame) -> DataFrame:

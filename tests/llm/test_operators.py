@@ -182,6 +182,18 @@ def test_language_model_prefers_the_corpus(docs, none):
     assert language_model.score_texts(none, model).count() == 0
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    # The sentences are made up: each word is followed by the same one in all of them.
+    words = STORY.split()
+    rows = [(k, " ".join(words[k : k + 20])) for k in range(40)]
+    model, _ = language_model.train(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    held = [(1, " ".join(words[5:35])), (2, " ".join(words[34:4:-1])), (3, rows[0][1])]
+    frame = spark.createDataFrame(held, "doc_id bigint, text string")
+    scores = {r.doc_id: r.lm.score for r in language_model.score_texts(frame, model).collect()}
+    assert scores[1] > scores[2] + 15
+    assert {r.doc_id: r.lm.score for r in language_model.score_texts(frame, model, F.col("doc_id") == 3).collect()}[3] < scores[3]
+
+
 def test_url_lists_as_of_fetch_time(spark):
     entries = [("bad.example", "2024-01-10", "block"), ("bad.example", "2024-03-01", "remove"), ("ok.bad.example", "2024-01-01", "allow"), (None, "2024-01-01", "block")]
     listed = spark.createDataFrame(entries, "domain string, listed_at string, action string").withColumn("listed_at", F.to_timestamp("listed_at"))
