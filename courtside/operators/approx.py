@@ -4,8 +4,7 @@ These trade exactness for bounded state on very large leagues:
 
 * zone percentiles come from a Greenwald-Khanna quantile summary per
   (league, season, zone) (``percentile_approx``), read back as an empirical
-  CDF; groups small enough that the summary's rank error could exceed one
-  percentile point are ranked exactly on their (tiny) value histogram;
+  CDF, whatever the size of the group;
 * the 5th/95th accuracy percentiles use one quantile summary over the table;
 * distinct players use HLL sketches (``hll_sketch_agg``), which are exact for
   small sets and mergeable across partitions.
@@ -13,21 +12,18 @@ These trade exactness for bounded state on very large leagues:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.numeric import int_even
 from courtside.operators.ingest import player_stat_rows
 
 # Quantile grid and summary accuracy: rank error <= n / GRID + n / ACCURACY.
 GRID = 2000
 ACCURACY = 20000
-# Below this many rows a group is ranked exactly (its histogram is at most this big).
-EXACT_BELOW = 400
 HLL_LG_K = 14
 
 
-def approx_zone_percentiles(zones: DataFrame, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_zone_percentiles(zones: DataFrame) -> DataFrame:
     """Percentiles within one point of the exact ``100 * r / (n - 1)``; ties equal, order kept."""
     group = ["league_id", "season", "zone"]
     vals = zones.filter(F.col("fg_pct").isNotNull())
@@ -43,20 +39,7 @@ def approx_zone_percentiles(zones: DataFrame, exact_below: int = EXACT_BELOW) ->
     below_share = F.size(F.filter(F.col("_q"), lambda x: x < v)).cast("double") / F.lit(GRID + 1)
     est_r = below_share * F.col("_n")
     approx_pct = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(F.lit(100.0) * est_r / (F.col("_n") - 1))
-    # Small groups: exact rank on the value histogram.
-    small = F.col("_n") < exact_below
-    counts = vals.groupBy(*group, "fg_pct").agg(F.count("*").alias("_k"))
-    w = Window.partitionBy(*group).orderBy("fg_pct").rowsBetween(Window.unboundedPreceding, -1)
-    exact_r = counts.select(*group, "fg_pct", F.coalesce(F.sum("_k").over(w), F.lit(0)).alias("_r"))
-    ranked = j.join(exact_r, group + ["fg_pct"], "left").select(
-        *group, "fg_pct",
-        F.when(
-            small,
-            F.when(F.col("_n") == 1, F.lit(0)).otherwise(
-                int_even(F.try_divide((F.col("_r") * 100).cast("decimal(20,1)"), (F.col("_n") - 1).cast("decimal(20,1)")))
-            ),
-        ).otherwise(F.bround(approx_pct, 0).cast("int")).alias("percentile"),
-    )
+    ranked = j.select(*group, "fg_pct", F.bround(approx_pct, 0).cast("int").alias("percentile"))
     return zones.join(ranked, group + ["fg_pct"], "left").select(
         "player_id", "season", "zone", "league_id", "fg_pct",
         F.when(F.col("fg_pct").isNotNull(), F.col("percentile")).cast("int").alias("percentile"),

@@ -19,8 +19,7 @@ def _zones(spark, folder="sf0.01"):
 def test_approx_percentiles_within_one_point(spark):
     z = _zones(spark)
     exact = ops._value_ranks(z, ["league_id", "season", "zone"], "fg_pct")
-    # exact_below=0 forces the quantile-summary path for every group.
-    got = approx.approx_zone_percentiles(z, exact_below=0).join(exact, ["league_id", "season", "zone", "fg_pct"], "left")
+    got = approx.approx_zone_percentiles(z).join(exact, ["league_id", "season", "zone", "fg_pct"], "left")
     p = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(100.0 * F.col("_r") / (F.col("_n") - 1))
     worst = got.filter(F.col("fg_pct").isNotNull()).agg(F.max(F.abs(F.col("percentile") - p))).first()[0]
     assert worst <= 1.0
@@ -30,6 +29,16 @@ def test_approx_percentiles_within_one_point(spark):
     assert per_value.filter("k > 1").count() == 0
 
 
+def test_approx_percentiles_take_one_path_for_all_group_sizes(spark):
+    sizes = (1, 2, 3, 50, 399, 400, 1000)
+    z = spark.createDataFrame([(k, str(n), "z", "l", k / 1000) for n in sizes for k in range(n)], "player_id bigint, season string, zone string, league_id string, fg_pct double")
+    got = approx.approx_zone_percentiles(z.withColumn("fg_pct", F.col("fg_pct").cast("decimal(5,3)")))
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
+    rows = got.collect()
+    assert len(rows) == sum(sizes)
+    assert all(abs(r.percentile - 100 * r.player_id / max(int(r.season) - 1, 1)) <= 1 for r in rows)
+
+
 def test_approx_range_ranks_within_bound(spark):
     z = _zones(spark)
     vals = sorted(float(r[0]) * 100 for r in z.filter("fg_pct IS NOT NULL").select("fg_pct").collect())
