@@ -6,7 +6,7 @@ followed the one and two words before it in the corpus is then mixed in.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ PART_BYTES = 1 << 16
 CACHED_WORDS = 1 << 18
 REPEATS = 0.8
 DIALECTS, GATES, STEPS = 16, 18, 33
-TUNING_WORDS = 20000
+FIRST_WEIGHT, HOLD = 0.3, 50
 ORDERS, SIZES = 2, 20
 END = 0xFF  # no UTF-8 text has this byte
 _U = np.uint64
@@ -203,28 +203,51 @@ def _inputs(table: np.ndarray, slots: np.ndarray, seen: np.ndarray | None = None
     return odds, np.minimum(GATES - 1, np.log2(counts[:, -1].sum(1) + 1)).astype(int)
 
 
-def tune(table: np.ndarray, words: list[bytes], dialects: np.ndarray, times: np.ndarray) -> dict:
-    """Learn the gated weights online, by a Newton step for each run of bits, then the final refinement."""
-    def runs() -> Iterator[tuple]:
-        for part in _parts(words):
-            slots, bits, word = _bits(words[part], dialects[part])
-            for k in range(0, len(bits), 4096):
-                s = slice(k, k + 4096)
-                yield bits[s], times[part][word[s]].astype(float), *_inputs(table, slots[:, s], bits[s])
-
-    weights, curve = np.full((GATES, CONTEXTS), 0.3), np.tile(np.eye(CONTEXTS) * 50, (GATES, 1, 1))
-    for _ in range(2):
-        for bits, n, x, g in runs():
-            p = _chance((x * weights[g]).sum(1))
-            push = ((bits - p) * n)[:, None] * x
-            bend = ((n * p * (1 - p))[:, None, None] * x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
-            curve += np.stack([np.bincount(g, c, GATES) for c in bend.T], axis=1).reshape(curve.shape)
-            weights += np.linalg.solve(curve, np.stack([np.bincount(g, c, GATES) for c in push.T], axis=1)[:, :, None])[:, :, 0]
-    ones, seen = np.zeros(GATES * STEPS), np.zeros(GATES * STEPS)
-    for bits, n, x, g in runs():
+def _by_gate(gate: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.stack([np.bincount(gate, c, GATES) for c in values.T], axis=1).ravel()
+
+
+def tune(table: np.ndarray, words: DataFrame) -> dict:
+    """Fit the gated weights by Newton steps until they settle, then the final refinement.
+
+    Each step sums over all words on the executors; only the sums are collected.
+    """
+    shared = words.sparkSession.sparkContext.broadcast(table)
+
+    def over_words(terms: Callable[..., np.ndarray], length: int) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(length)
+            for batch in batches:
+                spelt, dialects, times = batch["word"].to_pylist(), batch["dialect"].to_numpy(), batch["n"].to_numpy()
+                for part in _parts(spelt):
+                    slots, bits, word = _bits(spelt[part], dialects[part])
+                    for k in range(0, len(bits), 1 << 14):
+                        s = slice(k, k + (1 << 14))
+                        total += terms(bits[s], times[part][word[s]].astype(float), *_inputs(shared.value, slots[:, s], bits[s]))
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+        return sum((np.frombuffer(r.sums) for r in words.mapInArrow(add, "sums binary").collect()), np.zeros(length))
+
+    weights, change, reach = np.full((GATES, CONTEXTS), FIRST_WEIGHT), np.ones(1), 1.0
+
+    def slopes(bits: np.ndarray, n: np.ndarray, x: np.ndarray, g: np.ndarray) -> np.ndarray:
+        p = _chance((x * weights[g]).sum(1))
+        bend = (n * p * (1 - p))[:, None, None] * x[:, :, None] * x[:, None, :]
+        return np.concatenate([_by_gate(g, ((bits - p) * n)[:, None] * x), _by_gate(g, bend.reshape(len(x), -1))])
+
+    while np.abs(change).max() > 0.01:
+        push, bend = np.split(over_words(slopes, GATES * CONTEXTS * (1 + CONTEXTS)), [GATES * CONTEXTS])
+        push = push.reshape(weights.shape) - HOLD * (weights - FIRST_WEIGHT)
+        change = np.linalg.solve(bend.reshape(GATES, CONTEXTS, CONTEXTS) + HOLD * np.eye(CONTEXTS), push[:, :, None])[:, :, 0]
+        change *= reach / max(reach, np.abs(change).max())
+        weights = weights + change
+        reach *= 0.8  # steps that swing back and forth end too
+
+    def cells(bits: np.ndarray, n: np.ndarray, x: np.ndarray, g: np.ndarray) -> np.ndarray:
         cell = g * STEPS + _step_of((x * weights[g]).sum(1))
-        ones += np.bincount(cell, n * bits, GATES * STEPS)
-        seen += np.bincount(cell, n, GATES * STEPS)
+        return np.concatenate([np.bincount(cell, n * bits, GATES * STEPS), np.bincount(cell, n, GATES * STEPS)])
+
+    ones, seen = np.split(over_words(cells, 2 * GATES * STEPS), 2)
     middle = 1 / (1 + np.exp(-np.tile(np.arange(STEPS) - STEPS // 2, GATES) / 2))
     return {"weights": weights, "refined": (ones + 20 * middle) / (seen + 20)}
 
@@ -274,15 +297,11 @@ def _with_own_words(scores: np.ndarray, ends: np.ndarray, doc: np.ndarray, types
 def train(docs: DataFrame) -> tuple[dict, DataFrame]:
     """Fit the model to all ``docs``; also returns their word counts (see ``count_words``).
 
-    The bit predictors learn from every word. Only the few mixing weights are
-    tuned on a bounded choice: the commonest words and others picked by hash.
+    The bit predictors and their mixing weights learn from every word.
     """
     words = count_words(docs)
     table = gather_bits(words)
-    common = words.orderBy(F.desc("n"), "word", "dialect").limit(TUNING_WORDS // 4)
-    some = words.orderBy(F.xxhash64("word", "dialect")).limit(TUNING_WORDS).union(common).distinct().orderBy(F.xxhash64("dialect", "word")).collect()
-    some = some or [(b"", 0, 1)]
-    tuned = tune(table, [bytes(r[0]) for r in some], np.array([r[1] for r in some]), np.array([r[2] for r in some]))
+    tuned = tune(table, words)
     followers, trust = count_followers(docs)
     return tuned | {"table": table, "followers": followers, "trust": trust}, words
 

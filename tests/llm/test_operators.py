@@ -182,6 +182,19 @@ def test_language_model_prefers_the_corpus(docs, none):
     assert language_model.score_texts(none, model).count() == 0
 
 
+def test_language_model_is_tuned_to_all_words(spark):
+    rng = np.random.default_rng(4)
+    rows = [(" ".join("".join(chr(97 + c) for c in rng.integers(0, 26, 4) ** 2 // 26) for _ in range(400)),) for _ in range(100)]
+    model, words = language_model.train(spark.createDataFrame(rows, "text string"))
+    found = words.toPandas()
+    slots, bits, word = language_model._bits([bytes(w) for w in found.word], found.dialect.to_numpy())
+    x, gate = language_model._inputs(model["table"], slots, bits)
+    off = (bits - language_model._chance((x * model["weights"][gate]).sum(1))) * found.n.to_numpy()[word]
+    slope = np.stack([np.bincount(gate, off * c, language_model.GATES) for c in x.T], axis=1)
+    held = language_model.HOLD * (model["weights"] - language_model.FIRST_WEIGHT)
+    assert np.abs(slope - held).max() < 1e-3 * np.abs(x * found.n.to_numpy()[word][:, None]).sum()
+
+
 def test_language_model_knows_the_order_of_words(spark):
     # The sentences are made up: each word is followed by the same one in all of them.
     words = STORY.split()
