@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, language_model, line_duplicates, mixing, near_duplicates, personal_data, quality, secrets
+from courtside.llm import decontaminate, language_model, line_duplicates, mixing, near_duplicates, personal_data, pieces, quality, secrets
 from courtside.llm.digests import count_of, span_text
 from courtside.sources.tables import read_table
 
@@ -86,3 +88,15 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", F.col("lm.tokens").alias("n_tokens"), "n_known", F.col("total").alias("train_tokens"),
         (F.col("logs") - F.col("lm.tokens") * F.log10(F.col("total") + F.col("distinct") + 1)).alias("base_score"),
         F.col("lm.score").alias("score"), F.col("lm.bits_per_byte").alias("bits_per_byte"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document as ids of a sentence-piece model and back: counts and digests of the ids and the decoded text.
+
+    The model file is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names, unless given.
+    """
+    model = pieces.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = read_table(spark, data_dir, "documents").select("doc_id", pieces.encode("text", model).alias("ids"))
+    return ids.select("doc_id", "ids", pieces.decode("ids", model).alias("decoded")).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
