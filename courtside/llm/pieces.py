@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-TABLE_CHARS, GROUP_CHARS = 1 << 25, 1 << 22
+TABLE_CHARS, GROUP_CHARS = 1 << 22, 1 << 20
 
 
 def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -38,7 +38,7 @@ def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
 
 
 def groups(texts: pa.Array) -> Iterator[list[str]]:
-    """Whole texts, some millions of characters at a time."""
+    """Whole texts, about a million characters at a time."""
     group, chars = [], 0
     for value in texts:
         group.append(value.as_py() or "")
