@@ -200,6 +200,29 @@ def reconcile_seed_ids(mvp_winners: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def plain_name(name: Column) -> Column:
+    """A name without accents, case and spare white space, for comparing how it is spelt."""
+    return F.trim(F.regexp_replace(F.lower(fold_accents(name)), r"(?U)\s+", " "))
+
+
+def suggest_seed_ids(mvp_winners: DataFrame, lines: DataFrame, count: int = 3) -> DataFrame:
+    """The ``count`` players of each winner's league-season whose names take the fewest edits to become the winner's.
+
+    An edit inserts, deletes or replaces one character; names that need more than one for every
+    three characters of the winner's name are no candidates. A league-season has one winner, so
+    every player's name is compared once.
+    """
+    w = winners(mvp_winners).select("league_id", "season", F.col("player_id").alias("seeded_id"), F.col("player_name").alias("seeded_name"),
+                                    plain_name(F.col("player_name")).alias("wanted"))
+    c = lines.where("PLAYER_NAME is not null").select("league_id", "season", F.col("player_id").alias("suggested_id"),
+                                                      F.col("PLAYER_NAME").alias("suggested_name"))
+    near = w.join(c, ["league_id", "season"]).withColumn("distance", F.levenshtein("wanted", plain_name(F.col("suggested_name"))))
+    order = Window.partitionBy("league_id", "season").orderBy("distance", "suggested_id")
+    placed = near.where(F.col("distance") * 3 <= F.char_length("wanted")).withColumn("place", F.row_number().over(order))
+    return placed.where(F.col("place") <= count).select(
+        "league_id", "season", "place", "seeded_id", "seeded_name", "suggested_id", "suggested_name", "distance")
+
+
 def mvp_shooting_zones(mvp_winners: DataFrame, profile: DataFrame) -> DataFrame:
     """Each winner's zone profile rows for the seasons that have qualifying shot data."""
     w = winners(mvp_winners).select("season", "player_id", "league_id", "player_name")

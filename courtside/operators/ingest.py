@@ -45,18 +45,29 @@ RAW_GAME_COLUMNS = [
 
 
 def game_log_rows(payloads: DataFrame, season_type: str = REGULAR_SEASON) -> DataFrame:
-    """Team game-log rows of every landing, typed, with their landing order."""
-    rows = decode_flat(landings(payloads, GAME_LOG, season_type), GAME_LOG_FIELDS)
+    """Team game-log rows of every landing that name a game, typed, with their landing order."""
+    rows = typed_log_rows(decode_flat(landings(payloads, GAME_LOG, season_type), GAME_LOG_FIELDS))
+    return rows.filter(F.col("game_id").isNotNull())
+
+
+def game_day() -> Column:
+    """The date of a decoded game-log row; NULL when it is none."""
+    return F.try_to_date(F.substring(F.col("GAME_DATE"), 1, 10))
+
+
+def typed_log_rows(rows: DataFrame, *more: str) -> DataFrame:
+    """Decoded game-log cells under their table names and types, beside the columns ``more``."""
     return rows.select(
         "league_id", "season", "fetched_at", "landing_hash", "pos",
         F.col("GAME_ID").alias("game_id"),
         as_long(F.col("TEAM_ID")).alias("team_id"),
         F.col("TEAM_ABBREVIATION").alias("team_abbr"),
-        F.try_to_date(F.substring(F.col("GAME_DATE"), 1, 10)).alias("game_date"),
+        game_day().alias("game_date"),
         F.col("MATCHUP").alias("matchup"),
         F.col("WL").alias("win_loss"),
         as_int(F.col("PTS")).alias("pts"),
-    ).filter(F.col("game_id").isNotNull())
+        *more,
+    )
 
 
 def _pair(rows: DataFrame, group: list[str]) -> DataFrame:
@@ -106,20 +117,28 @@ def pair_games(payloads: DataFrame) -> DataFrame:
     )
 
 
-def game_log_batches(payloads: DataFrame) -> DataFrame:
-    """Per game: identity from the first landing that pairs it, scores and status from the last."""
-    per_landing = _pair(game_log_rows(payloads), ["landing_hash", "fetched_at", "game_id"])
-    first = per_landing.groupBy("game_id").agg(
-        F.min_by(F.struct("league_id", "game_date", "season", "home_team_id", "away_team_id"), "_order").alias("f"),
-        F.max_by(
-            F.struct("home_team_score", "away_team_score", "game_status", "raw_data", "ingested_at"), "_order"
-        ).alias("l"),
-    )
-    return first.select(
-        "game_id",
-        *[F.col("f")[c].alias(c) for c in ["league_id", "game_date", "season", "home_team_id", "away_team_id"]],
-        *[F.col("l")[c].alias(c) for c in ["home_team_score", "away_team_score", "game_status", "raw_data", "ingested_at"]],
-    )
+GAME_IDENTITY = ["league_id", "game_date", "season", "home_team_id", "away_team_id"]
+GAME_RESULT = ["home_team_score", "away_team_score", "game_status", "raw_data", "ingested_at"]
+
+
+def landed_games(rows: DataFrame) -> DataFrame:
+    """Per game of typed log rows: identity from the first landing that pairs it, result from the last, and both orders."""
+    per_landing = _pair(rows, ["landing_hash", "fetched_at", "game_id"])
+    return combine_landed(per_landing.select(
+        "game_id", F.struct(*GAME_IDENTITY).alias("identity"), F.col("_order").alias("first_order"),
+        F.struct(*GAME_RESULT).alias("result"), F.col("_order").alias("last_order")))
+
+
+def combine_landed(games: DataFrame) -> DataFrame:
+    """Fold landed games of several loads, whatever the order in which they arrived."""
+    return games.groupBy("game_id").agg(
+        F.min_by("identity", "first_order").alias("identity"), F.min("first_order").alias("first_order"),
+        F.max_by("result", "last_order").alias("result"), F.max("last_order").alias("last_order"))
+
+
+def game_log_batches(games: DataFrame) -> DataFrame:
+    """Landed games as a batch for ``raw_games``."""
+    return games.select("game_id", "identity.*", "result.*")
 
 
 RAW_GAMES_KEEP_ON_MATCH = ["game_date", "season", "league_id", "home_team_id", "away_team_id"]
@@ -127,7 +146,7 @@ RAW_GAMES_KEEP_ON_MATCH = ["game_date", "season", "league_id", "home_team_id", "
 
 def ingest_game_log(stored_raw_games: DataFrame, payloads: DataFrame) -> DataFrame:
     """Merged raw_games after applying every regular-season game-log landing in fetch order."""
-    return upsert(stored_raw_games, game_log_batches(payloads), ["game_id"], RAW_GAMES_KEEP_ON_MATCH)
+    return upsert(stored_raw_games, game_log_batches(landed_games(game_log_rows(payloads))), ["game_id"], RAW_GAMES_KEEP_ON_MATCH)
 
 
 # -- standings -----------------------------------------------------------------
@@ -338,6 +357,11 @@ PLAYER_SEASON_COLUMNS = [
 ]
 
 
+def player_stat_seasons(payloads: DataFrame) -> DataFrame:
+    """League-seasons that any player-stats landing covers."""
+    return payloads.filter(F.col("endpoint") == PLAYER_STATS).select("league_id", "season").distinct()
+
+
 def typed_player_lines(lines: DataFrame) -> DataFrame:
     """Per-game figures typed and rounded half away from zero; team id 0 becomes NULL."""
     def dec(name: str, places: int, precision: int = 5) -> Column:

@@ -9,6 +9,7 @@ from courtside.operators import ingest
 from courtside.operators import quality as q
 from courtside.operators import shooting
 from courtside.plans.common import RUN_TIME
+from courtside.plans.ingest import merge_averages
 from courtside.sources.store import job_store
 from courtside.sources.tables import Tables
 
@@ -22,7 +23,7 @@ def league_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rotation-player averages per league and season, upserted into raw_league_season_averages."""
     averages = ingest.league_averages(Tables(spark, data_dir).payloads)
     store = job_store(spark, "league_averages", data_dir)
-    return store.merge("raw_league_season_averages", averages, ["league_id", "season"]).select(*averages.columns)
+    return merge_averages(store, averages, Tables(spark, data_dir).payloads).select(*averages.columns)
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +107,9 @@ def player_stat_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season-over-season change of every player's current per-game line."""
     lines = ingest.typed_player_lines(ingest.current_player_lines(Tables(spark, data_dir).payloads))
     return ops.player_stat_trends(lines)
+
+
+def suggest_seed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three players of the season whose names are closest to a hand-entered winner's."""
+    t = Tables(spark, data_dir)
+    return ops.suggest_seed_ids(t.mvp_winners, ingest.current_player_lines(t.payloads))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import quality as q
+from courtside.operators.drift import drift
 from courtside.plans import awards, ingest, playoffs, shooting
 from courtside.plans.common import RUN_TIME
 from courtside.sources.store import TableStore, job_store
@@ -122,18 +124,52 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.check_constraints({n: t.get(n) for n in names})
 
 
-def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the five serving tables into a new snapshot folder, which replaces the last as the current one."""
+SERVING_KEYS = {
+    "player_shooting_zones": ["player_id", "season", "zone"],
+    "playoff_upsets": ["season", "higher_seed_team_id"],
+    "mvp_season_profiles": ["league_id", "season"],
+    "mvp_winners": ["league_id", "season"],
+    "teams": ["team_id"],
+}
+
+
+def serving_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five tables that readers are served, computed from a data folder."""
     t = Tables(spark, data_dir)
-    snap = job_store(spark, "export_snapshot", data_dir)
-    tables = {
+    return {
         "player_shooting_zones": shooting.zones_of(spark, data_dir).select(*shooting.ZONE_TABLE_COLUMNS),
         "playoff_upsets": playoffs.upsets_of(spark, data_dir).select(*playoffs.UPSET_COLUMNS),
         "mvp_season_profiles": awards.profiles_of(spark, data_dir).select(*awards.ops.PROFILE_COLUMNS),
         "mvp_winners": t.mvp_winners,
         "teams": t.teams,
     }
-    folder = snap.write_snapshot(tables)
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a snapshot of the stored tables lags behind the same tables after the weekly loads.
+
+    The snapshot is written, then read back from its folder alone and compared by key with the
+    tables built after standings, playoff games and shot zones were loaded.
+    """
+    store = job_store(spark, "snapshot_drift", data_dir)
+    folder = store.write_snapshot(serving_tables(spark, data_dir))
+    loads = {"raw_season_standings": ingest.ingest_standings, "raw_playoff_games": ingest.ingest_playoff_games,
+             "raw_shot_zone_splits": ingest.ingest_shot_zones}
+    for load in loads.values():
+        load(spark, data_dir, store=store)
+    loaded = f"{store.root}/loaded"
+    layer(loaded, data_dir, {n: store.version_path(n, store.current_version(n)) for n in loads})
+    parts = []
+    for name, live in serving_tables(spark, loaded).items():
+        counts = drift(spark.read.parquet(f"{folder}/{name}.parquet"), live, SERVING_KEYS[name])
+        parts.append(counts.select(F.lit(name).alias("table_name"), *counts.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the five serving tables into a new snapshot folder, which replaces the last as the current one."""
+    tables = serving_tables(spark, data_dir)
+    folder = job_store(spark, "export_snapshot", data_dir).write_snapshot(tables)
     parts = []
     for name in tables:
         copied = spark.read.parquet(f"{folder}/{name}.parquet")

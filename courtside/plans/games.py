@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import games as ops
+from courtside.operators import ingest, previews, screening
 from courtside.operators.merge import upsert
 from courtside.plans.common import AS_OF
 from courtside.plans.playoffs import PLAYOFF_UPSETS_SQL, upsets_of
@@ -162,6 +165,30 @@ def top_seed_form(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def game_previews(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Both sides of every game scheduled from ``as_of`` on: form, rest and latest meetings."""
+    return previews.game_previews(Tables(spark, data_dir).raw_games, as_of)
+
+
+def game_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole game-side run: screen landed game logs, load the good rows, purge, clean and rebuild team form.
+
+    Rejected rows go to ``rejected_log_rows`` with their reasons. Every run starts from the tables and
+    landings in the data folder and writes each table as a new version, so a run that was stopped
+    is simply run again, and new landings always count.
+    """
+    t = Tables(spark, data_dir)
+    store = job_store(spark, "game_refresh", data_dir)
+    checked = store.write("checked_log_rows", screening.checked_log_rows(t.payloads, t.teams))
+    store.write("rejected_log_rows", checked.where(F.size("reasons") > 0))
+    good = checked.where((F.size("reasons") == 0) & F.col("game_id").isNotNull()).drop("reasons")
+    store.write("teams", ops.purge_team_rows(t.teams))
+    raw = store.merge("raw_games", ingest.game_log_batches(ingest.landed_games(good)), ["game_id"], ingest.RAW_GAMES_KEEP_ON_MATCH,
+                      seed=ops.purge_games(t.raw_games))
+    games = store.write("games", ops.clean_games(raw).select(*ops.GAME_COLUMNS))
+    return store.write("team_stats", ops.team_stats(games)).select(*ops.TEAM_STATS_COLUMNS)
+
+
 def home_court_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much playing at home is worth per league and season."""
     return ops.home_court_advantage(clean_games_of(spark, data_dir)).select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import ingest as ops
+from courtside.operators import screening
 from courtside.operators.merge import insert_missing
 from courtside.plans.common import AS_OF
 from courtside.sources.store import TableStore, job_store
@@ -18,7 +19,7 @@ def ingest_game_log(spark: SparkSession, data_dir: str, store: TableStore | None
     """Weekly game load: pair game-log rows per landing and upsert them into raw_games."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_game_log", data_dir)
-    merged = store.merge("raw_games", ops.game_log_batches(t.payloads), ["game_id"],
+    merged = store.merge("raw_games", ops.game_log_batches(ops.landed_games(ops.game_log_rows(t.payloads))), ["game_id"],
                          ops.RAW_GAMES_KEEP_ON_MATCH, seed=t.raw_games)
     return merged.select(*ops.RAW_GAME_COLUMNS)
 
@@ -56,19 +57,37 @@ def ingest_shot_zones(spark: SparkSession, data_dir: str, store: TableStore | No
 
 
 def ingest_player_season_stats(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Winners' current lines upserted into raw_player_season_stats; league averages upserted too."""
+    """Winners' current lines upserted into raw_player_season_stats; league averages upserted too.
+
+    Stored lines of players who are no longer a winner of the season, after a correction, go.
+    """
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_player_season_stats", data_dir)
     cols = ops.PLAYER_SEASON_COLUMNS + ["raw_data", "ingested_at"]
-    merged = store.merge("raw_player_season_stats", ops.winner_lines(t.payloads, t.mvp_winners).select(*cols),
-                         ["player_id", "season"], columns=cols)
+    seeded = ops.winners(t.mvp_winners).select("league_id", "season", "player_id")
+    stored = store.read("raw_player_season_stats") if store.exists("raw_player_season_stats") else None
+    merged = store.merge("raw_player_season_stats", ops.winner_lines(t.payloads, t.mvp_winners).select(*cols), ["player_id", "season"],
+                         seed=stored and stored.join(seeded, seeded.columns, "left_semi").select(*cols), columns=cols)
     # League averages are stored for league-seasons that have a seeded winner.
-    seeded = ops.winners(t.mvp_winners).select("league_id", "season")
     averages = ops.league_averages(t.payloads).join(seeded, ["league_id", "season"], "left_semi")
-    store.merge("raw_league_season_averages", averages, ["league_id", "season"])
+    merge_averages(store, averages, t.payloads)
     return merged.select(*ops.PLAYER_SEASON_COLUMNS)
 
 
+def merge_averages(store: TableStore, averages: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Replace the stored averages of all league-seasons that the landings cover, also of those that no longer have any."""
+    name, key = "raw_league_season_averages", ["league_id", "season"]
+    stored = store.read(name) if store.exists(name) else None
+    kept = stored and stored.join(ops.player_stat_seasons(payloads), key, "left_anti")
+    return store.merge(name, averages, key, seed=kept, columns=averages.columns)
+
+
+def screen_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed game-log rows that must not be loaded, one row per reason."""
+    t = Tables(spark, data_dir)
+    return screening.rejected(screening.checked_log_rows(t.payloads, t.teams))
+
+
 def ingest_team_snapshot(spark: SparkSession, data_dir: str, season: str = "2024-25",
                          run_date: dt.date = AS_OF, store: TableStore | None = None) -> DataFrame:
     """Append this run's team snapshot rows to raw_team_stats and return the rows appended."""

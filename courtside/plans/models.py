@@ -1,4 +1,4 @@
-"""Team ratings and the game-winner model as jobs over the stored games."""
+"""Ratings, odds and models as jobs over the stored tables."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.operators import award_race, ingest, outlook
 from courtside.operators import games as g
 from courtside.operators import ratings as ops
 from courtside.plans.common import AS_OF
+from courtside.sources.store import job_store
 from courtside.sources.tables import Tables
 
 
@@ -47,3 +49,22 @@ def game_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team ratings as of the end of each week of each league-season, to show how estimates settle."""
     return ops.rating_history(g.team_game_results(g.clean_games(Tables(spark, data_dir).raw_games)))
+
+
+def top_seed_odds(spark: SparkSession, data_dir: str, season: str = "2024-25") -> DataFrame:
+    """Each team's chance of finishing the unfinished season first in its conference."""
+    t = Tables(spark, data_dir)
+    return outlook.top_seed_odds(t.raw_games, t.teams, season)
+
+
+def mvp_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's chance of the league-season's award, learnt from the winners of other league-seasons.
+
+    The players' figures are decoded and written once; the fit and the scores read them back.
+    """
+    t = Tables(spark, data_dir)
+    store = job_store(spark, "mvp_race", data_dir)
+    figures = store.write("figures", award_race.standard_figures(ingest.current_player_lines(t.payloads)))
+    choices, salt = award_race.with_folds(award_race.choices_of(figures, t.mvp_winners))
+    weights = award_race.fit(store.write("choices", choices))
+    return award_race.mvp_race(figures, t.mvp_winners, weights, salt)

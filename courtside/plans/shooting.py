@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import quality as q
 from courtside.operators import shooting as ops
+from courtside.operators import similarity
 from courtside.plans.common import RUN_TIME
 from courtside.functions.sqltext import div_even
 from courtside.sources.store import job_store
@@ -101,6 +102,14 @@ def compare_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.compare_players(z, ops.zone_profile(z))
 
 
+def similar_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every qualifying player the five of the league-season with the most similar mix of court zones."""
+    shares = ops.qualified_zone_shares(Tables(spark, data_dir).raw_shot_zone_splits.drop("raw_data"))
+    store = job_store(spark, "similar_shooters", data_dir)
+    mixes = store.write("shot_mixes", similarity.shot_mixes(shares))
+    return similarity.similar_shooters(store.write("mixes_in_lanes", similarity.with_lanes(mixes)))
+
+
 def approx_zone_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone percentiles within one point, from quantile summaries."""
     from courtside.operators.approx import approx_zone_percentiles as run

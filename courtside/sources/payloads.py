@@ -50,16 +50,18 @@ def decode_flat(
     fields: Iterable[str],
     result_set: int = 0,
     keep: Iterable[str] = ("endpoint", "league_id", "season", "fetched_at", "params", "landing_hash"),
+    as_landed: Iterable[str] = (),
 ) -> DataFrame:
     """Rows of result set ``result_set`` of flat landings, one column per requested header.
 
     A missing payload, result set or row set yields no rows; a header absent
-    from a landing yields NULL cells; non-finite number tokens become NULL.
+    from a landing yields NULL cells; non-finite number tokens become NULL,
+    except in the fields named by ``as_landed``.
     Output columns: ``keep`` columns, ``pos`` (0-based row position) and one
     string column per field.
     """
     fields = list(fields)
-    keep = list(keep)
+    keep, raw = list(keep), set(as_landed)
     # Parse once into a column; the header positions and rows are then read from it.
     parsed = landed.select(*keep, F.get(F.from_json("payload", FLAT_SCHEMA)["resultSets"], result_set).alias("_rs"))
     rs = F.col("_rs")
@@ -73,10 +75,11 @@ def decode_flat(
     exploded = indexed.select(
         *keep, *[f"_i_{i}" for i in range(len(fields))], F.posexplode_outer("_rows").alias("pos", "_row")
     ).filter(F.col("pos").isNotNull())
+    values = {f: cell(F.col("_row"), F.col(f"_i_{i}")) for i, f in enumerate(fields)}
     return exploded.select(
         *keep,
         "pos",
-        *[clean(cell(F.col("_row"), F.col(f"_i_{i}"))).alias(f) for i, f in enumerate(fields)],
+        *[(value if f in raw else clean(value)).alias(f) for f, value in values.items()],
     )
 
 

@@ -53,14 +53,21 @@ def game_ingest(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Apply game-log landings arriving under ``source`` to the store's ``raw_games``."""
+    """Apply game-log landings arriving under ``source`` to the store's ``raw_games``.
+
+    ``landed_games`` remembers each game's first and newest landing, so an older landing that
+    arrives late never replaces a newer result, and a repeated one changes nothing.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         marker = f"game_ingest-batch-{batch_id}"
         if store.is_done(marker):
             return
-        store.merge("raw_games", ingest.game_log_batches(batch), ["game_id"], ingest.RAW_GAMES_KEEP_ON_MATCH,
-                    seed=store.read_or("raw_games", seed_raw_games))
+        landed = ingest.landed_games(ingest.game_log_rows(batch))
+        if store.exists("landed_games"):
+            landed = ingest.combine_landed(store.read("landed_games").unionByName(landed))
+        landed = store.write("landed_games", landed)
+        store.merge("raw_games", ingest.game_log_batches(landed), ["game_id"], ingest.RAW_GAMES_KEEP_ON_MATCH, seed=seed_raw_games)
         store.mark_done(marker)
 
     _run(_source(spark, source, "payloads", files_per_batch), apply, checkpoint, files_per_batch)

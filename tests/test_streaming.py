@@ -66,3 +66,17 @@ def test_team_form_with_late_games(spark):
     want = g.team_stats(g.clean_games(raw)).select(*cols)
     got = out.select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_an_older_landing_that_arrives_late_changes_no_result(spark):
+    t = Tables(spark, os.path.join(data_root(), "sf0.01"))
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src = os.path.join(work, "landings")
+    logs = t.payloads.filter(F.col("endpoint") == "leaguegamelog").withColumn("_k", F.xxhash64("payload", "fetched_at"))
+    store = TableStore(spark, os.path.join(work, "store"))
+    for n, part in enumerate(["fetched_at >= '2025-02-01'", "fetched_at < '2025-02-01'"]):
+        logs.filter(part).drop("_k").coalesce(1).write.parquet(os.path.join(src, f"part-{n}"))
+        out = loads.game_ingest(spark, os.path.join(src, "*"), store, t.raw_games, os.path.join(work, "ck"), files_per_batch=1)
+    out = out.select(*ingest.RAW_GAME_COLUMNS)
+    want = ingest.ingest_game_log(t.raw_games, t.payloads).select(*ingest.RAW_GAME_COLUMNS)
+    assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
