@@ -28,7 +28,12 @@ def as_double(c: Column) -> Column:
 
 def as_decimal(c: Column, scale: int = 6) -> Column:
     """Exact decimal of a numeric cell (its source text), NULL for missing or non-finite."""
-    return clean(c).try_cast(DecimalType(24, scale))
+    return clean(c).try_cast(DecimalType(18 + scale, scale))
+
+
+def to_round(c: Column) -> Column:
+    """A numeric cell with all its digits, so that rounding it later rounds once."""
+    return as_decimal(c, 18)
 
 
 def as_long(c: Column) -> Column:

@@ -61,7 +61,7 @@ def _derivatives(weights: np.ndarray):
                 mean = chance.T @ x
                 learns = np.arange(models) != choice["fold"]
                 slope += learns[:, None] * (x[won].mean(axis=0) - mean)
-                curvature += np.einsum("pm,pi,pj->mij", chance, x, x) - np.einsum("mi,mj->mij", mean, mean)
+                curvature += x.T @ (chance.T[:, :, None] * x) - mean[:, :, None] * mean[:, None, :]
         sums = np.concatenate([slope, curvature.reshape(models, -1)], axis=1).ravel()
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "part"])
 

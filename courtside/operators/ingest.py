@@ -15,9 +15,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.cells import as_decimal, as_double, as_int, as_long, cell, clean
+from courtside.functions.cells import as_decimal, as_double, as_int, as_long, cell, clean, to_round
 from courtside.functions.numeric import half_away, half_even
 from courtside.operators.merge import last_per_key, upsert
+from courtside.operators.shooting import ZONES
 from courtside.sources.payloads import decode_flat, decode_grouped, landings, row_count
 
 GAME_LOG = "leaguegamelog"
@@ -170,8 +171,8 @@ def standings_rows(payloads: DataFrame) -> DataFrame:
         as_int(F.col("PlayoffRank")).alias("conference_rank"),
         as_int(F.col("WINS")).alias("wins"),
         as_int(F.col("LOSSES")).alias("losses"),
-        half_even(as_decimal(F.col("WinPCT")), 3).alias("win_pct"),
-        half_even(as_decimal(F.col("ConferenceGamesBack")), 1).alias("games_back"),
+        half_even(to_round(F.col("WinPCT")), 3).alias("win_pct"),
+        half_even(to_round(F.col("ConferenceGamesBack")), 1).alias("games_back"),
         F.to_json(F.struct(*[F.col(f) for f in STANDINGS_FIELDS])).alias("raw_data"),
         F.col("fetched_at").alias("ingested_at"),
         _row_order().alias("_order"),
@@ -259,9 +260,6 @@ def ingest_playoff_games(stored: DataFrame, payloads: DataFrame, teams: DataFram
 
 
 # -- shot locations -------------------------------------------------------------
-SHOT_ZONES = [
-    "Restricted Area", "In The Paint (Non-RA)", "Mid-Range", "Left Corner 3", "Right Corner 3", "Above the Break 3",
-]
 # Cells 1, 3 and 5 of a shot-location row are text (name, team code, nickname); the rest are numbers.
 SHOT_TEXT_CELLS = [1, 3, 5]
 SHOT_BASE_CELLS = 6
@@ -294,7 +292,7 @@ def shot_zone_rows(payloads: DataFrame) -> DataFrame:
             cell(r, SHOT_BASE_CELLS + 3 * i + 1).alias("_fga"),
             cell(r, SHOT_BASE_CELLS + 3 * i + 2).alias("_pct"),
         )
-        for i, z in enumerate(SHOT_ZONES)
+        for i, z in enumerate(ZONES)
     ])
     typed = rows.select(
         "league_id", "season", "fetched_at", "landing_hash", "pos",
@@ -306,7 +304,7 @@ def shot_zone_rows(payloads: DataFrame) -> DataFrame:
         "player_id", "season", "zone", "player_name", "league_id",
         as_int(F.col("_fga")).alias("fga"),
         as_int(F.col("_fgm")).alias("fgm"),
-        half_even(as_decimal(F.col("_pct")), 3).alias("fg_pct"),
+        half_even(to_round(F.col("_pct")), 3).alias("fg_pct"),
         "raw_data",
         F.col("fetched_at").alias("ingested_at"),
         _row_order().alias("_order"),
@@ -326,18 +324,9 @@ PLAYER_FIELDS = [
 ]
 
 
-def player_stat_rows(payloads: DataFrame, distinct_landings: bool = False) -> DataFrame:
-    """Every player row of every player-stats landing, cells as text, with landing order.
-
-    With ``distinct_landings`` identical repeated landings (same content and
-    fetch time) collapse to one before their rows are exploded; the
-    de-duplication is a hash aggregate combined map-side, so repeats never
-    pile up behind one key.
-    """
-    landed = landings(payloads, PLAYER_STATS)
-    if distinct_landings:
-        landed = landed.dropDuplicates(["landing_hash", "fetched_at"])
-    rows = decode_flat(landed, PLAYER_FIELDS)
+def player_stat_rows(payloads: DataFrame) -> DataFrame:
+    """Every player row of every player-stats landing, cells as text, with landing order."""
+    rows = decode_flat(landings(payloads, PLAYER_STATS), PLAYER_FIELDS)
     # Column names resolve case-insensitively, so the typed id replaces its header column.
     typed = rows.withColumn("_id", as_long(F.col("PLAYER_ID"))).drop("PLAYER_ID").withColumnRenamed("_id", "player_id")
     return typed.withColumn("_order", _row_order())
@@ -365,7 +354,7 @@ def player_stat_seasons(payloads: DataFrame) -> DataFrame:
 def typed_player_lines(lines: DataFrame) -> DataFrame:
     """Per-game figures typed and rounded half away from zero; team id 0 becomes NULL."""
     def dec(name: str, places: int, precision: int = 5) -> Column:
-        return half_away(as_decimal(F.col(name)), places, precision)
+        return half_away(to_round(F.col(name)), places, precision)
 
     team = as_long(F.col("TEAM_ID"))
     return lines.select(
@@ -406,9 +395,12 @@ def team_stat_rows(payloads: DataFrame) -> DataFrame:
     return typed.withColumn("_order", _row_order())
 
 
-def winner_lines(payloads: DataFrame, mvp_winners: DataFrame) -> DataFrame:
-    """Each seeded winner's current per-game line, with the team's wins attached to raw_data."""
-    lines = current_player_lines(payloads)
+def winner_lines(payloads: DataFrame, mvp_winners: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Each seeded winner's current per-game line, with the team's wins attached to raw_data.
+
+    ``lines`` are the current player lines of the same payloads, where they are at hand already.
+    """
+    lines = current_player_lines(payloads) if lines is None else lines
     w = winners(mvp_winners).select("league_id", "season", "player_id")
     kept = typed_player_lines(lines.join(w, ["league_id", "season", "player_id"], "left_semi"))
     team_wins = last_per_key(
@@ -441,13 +433,15 @@ def league_averages(payloads: DataFrame, min_minutes: float = 20.0) -> DataFrame
     traded player listed twice in it counts twice); identical repeated
     landings count once; MIN >= ``min_minutes`` qualifies and NULL never does.
     """
-    rows = player_stat_rows(payloads, distinct_landings=True).filter(F.col("player_id").isNotNull())
-    # The latest landing per player: one window over a player's rows, which number at most
-    # the player's rows per landing times the distinct landings that list the player.
-    player = ["league_id", "season", "player_id"]
+    figures = ["MIN", "PTS", "REB", "AST", "FGA", "FTA", "FG_PCT"]
+    player, row = ["league_id", "season", "player_id"], ["fetched_at", "landing_hash", "pos"]
+    rows = player_stat_rows(payloads).filter(F.col("player_id").isNotNull()).select(*player, *row, *figures)
+    # Only these few cells are dealt by player. Copies of a landing and its place in time are then
+    # settled among the player's own rows, which number at most the landings that list the player.
+    mine = rows.repartition(*player).dropDuplicates(player + row)
     landing = F.struct("fetched_at", "landing_hash")
     latest = F.max(landing).over(Window.partitionBy(*player))
-    mine = rows.withColumn("_latest", latest).filter(landing == F.col("_latest"))
+    mine = mine.withColumn("_latest", latest).filter(landing == F.col("_latest"))
     q = mine.filter(as_decimal(F.col("MIN")) >= F.lit(min_minutes))
 
     def avg(name: str, places: int) -> Column:
@@ -480,7 +474,7 @@ def team_snapshot(payloads: DataFrame, teams: DataFrame, season: str = "2024-25"
     kept = rows.join(active, "team_id", "left_semi")
 
     def dec(name: str, places: int) -> Column:
-        return half_away(as_decimal(F.col(name)), places)
+        return half_away(to_round(F.col(name)), places)
 
     return kept.select(
         "team_id",

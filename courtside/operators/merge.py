@@ -5,11 +5,10 @@ inserted, a matched key takes the batch's values except for the columns listed
 in ``keep_on_match`` (which keep the stored value; a NULL in the batch does
 overwrite every other column), and stored keys absent from the batch stay.
 
-The plan avoids moving the stored table: the batch (usually a small weekly
-load) is the build side of an anti-join and an inner join against the stored
-rows, so AQE can broadcast it and the stored table is only scanned; only the
-matched keys (at most the batch size) feed the insert anti-join. For a batch as
-large as the store, the same plan runs as sort-merge joins.
+Both sides meet in one full outer join, so the stored rows are read once. They
+are all written again, which costs as much as the join moves; a caller with a
+large table passes only the part of it that the batch can touch, as
+``TableStore.merge_seasons`` does.
 """
 
 from __future__ import annotations
@@ -47,23 +46,16 @@ def upsert(
     batch_cols = set(batch.columns)
     value_cols = [c for c in cols if c not in keys]
 
-    s = stored.select(*cols)
-    b = batch.select(
-        *keys,
-        *[(F.col(c) if c in batch_cols else F.lit(None).cast(stored.schema[c].dataType)).alias(c) for c in value_cols],
-    )
-    b_keys = b.select(*keys)
-
-    untouched = s.join(b_keys, keys, "left_anti")
-    matched = s.alias("s").join(b.alias("b"), keys, "inner").select(
-        *keys,
-        *[
-            (F.col(f"s.{c}") if (c in keep or c not in batch_cols) else F.col(f"b.{c}")).alias(c)
-            for c in value_cols
-        ],
-    )
-    inserted = b.join(matched.select(*keys), keys, "left_anti")
-    return untouched.unionByName(matched).unionByName(inserted).select(*cols)
+    old = stored.select(*keys, F.struct(*value_cols).alias("_old"))
+    new = batch.select(*keys, F.struct(*[
+        (F.col(c) if c in batch_cols else F.lit(None).cast(stored.schema[c].dataType)).alias(c) for c in value_cols
+    ]).alias("_new"))
+
+    def value(c: str) -> Column:
+        first, second = ("_old", "_new") if c in keep or c not in batch_cols else ("_new", "_old")
+        return F.when(F.col(first).isNotNull(), F.col(first)[c]).otherwise(F.col(second)[c]).alias(c)
+
+    return old.join(new, keys, "full_outer").select(*keys, *map(value, value_cols)).select(*cols)
 
 
 def insert_missing(stored: DataFrame, seed: DataFrame, keys: Sequence[str], order: Column | None = None) -> DataFrame:

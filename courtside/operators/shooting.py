@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.joins import lookup
 from courtside.functions.numeric import int_even, pct_even, ratio_even
 
 # Court zones in payload order; the last three are beyond the 3-point line.
@@ -74,9 +75,10 @@ def shooting_zones(splits: DataFrame, min_fga: int = MIN_FGA) -> DataFrame:
 
     The team id is cell 2 of the stored source row (``raw_data.row``); 0 is kept.
     """
-    league = league_zone_stats(splits).select(
+    # Six rows per league-season: broadcast, so zone rows are dealt by player only, never by league and zone.
+    league = lookup(league_zone_stats(splits).select(
         "league_id", "season", "zone", "league_fg_pct", "league_attempt_share"
-    )
+    ))
     # The team id is read from the stored source row before the shuffle, so the JSON text never moves.
     team_id = F.get_json_object("raw_data", "$.row[2]").try_cast("double").try_cast("bigint")
     facts = splits.select(
@@ -112,8 +114,8 @@ def _value_ranks(zones: DataFrame, group: list[str], value: str) -> DataFrame:
     )
 
 
-def zone_percentiles(zones: DataFrame) -> DataFrame:
-    """Percent rank of each qualifying row's ``fg_pct`` within (league, season, zone).
+def with_percentile(zones: DataFrame) -> DataFrame:
+    """Zone rows with the percent rank of their ``fg_pct`` within (league, season, zone).
 
     percentile = 100 * r / (n - 1), r the rows strictly below, n the non-NULL
     rows of the group (0 when n = 1), rounded half to even; NULL fg_pct gives NULL.
@@ -124,11 +126,15 @@ def zone_percentiles(zones: DataFrame) -> DataFrame:
         int_even(F.try_divide((F.col("_r") * 100).cast("decimal(20,1)"), (F.col("_n") - 1).cast("decimal(20,1)")))
     )
     return zones.join(ranks, group + ["fg_pct"], "left").select(
-        "player_id", "season", "zone", "league_id", "fg_pct",
-        F.when(F.col("fg_pct").isNotNull(), pct).cast("int").alias("percentile"),
+        *zones.columns, F.when(F.col("fg_pct").isNotNull(), pct).cast("int").alias("percentile")
     )
 
 
+def zone_percentiles(zones: DataFrame) -> DataFrame:
+    """The zone accuracy percentiles alone."""
+    return with_percentile(zones).select("player_id", "season", "zone", "league_id", "fg_pct", "percentile")
+
+
 def zone_profile(zones: DataFrame, player_id: int | None = None, season: str | None = None) -> DataFrame:
     """Zone shares and accuracy in percent with the gap to the league and the zone percentile.
 
@@ -136,10 +142,9 @@ def zone_profile(zones: DataFrame, player_id: int | None = None, season: str | N
     season filter is applied afterwards, so a single player's card still ranks
     against the whole league.
     """
-    pct = zone_percentiles(zones).select(*ZONE_KEY, "percentile")
     fg = pct_even("fg_pct")
     lg = pct_even("league_fg_pct")
-    out = zones.join(pct, ZONE_KEY, "left").select(
+    out = with_percentile(zones).select(
         "player_id",
         "season",
         "zone",

@@ -8,7 +8,7 @@ from courtside.operators import awards as ops
 from courtside.operators import ingest
 from courtside.operators import quality as q
 from courtside.operators import shooting
-from courtside.plans.common import RUN_TIME
+from courtside.plans.common import RUN_TIME, derived, player_averages, player_lines
 from courtside.plans.ingest import merge_averages
 from courtside.sources.store import job_store
 from courtside.sources.tables import Tables
@@ -21,7 +21,7 @@ LISTING_COLUMNS = [
 
 def league_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rotation-player averages per league and season, upserted into raw_league_season_averages."""
-    averages = ingest.league_averages(Tables(spark, data_dir).payloads)
+    averages = player_averages(spark, data_dir)
     store = job_store(spark, "league_averages", data_dir)
     return merge_averages(store, averages, Tables(spark, data_dir).payloads).select(*averages.columns)
 
@@ -29,33 +29,27 @@ def league_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seeded winner's current per-game line from the landings (not written)."""
     t = Tables(spark, data_dir)
-    return ingest.winner_lines(t.payloads, t.mvp_winners)
+    return ingest.winner_lines(t.payloads, t.mvp_winners, player_lines(spark, data_dir))
 
 
 def profiles_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MVP profiles computed from the landings (not written)."""
+    """The current MVP profiles, built anew only when landings, winners or standings have changed."""
     t = Tables(spark, data_dir)
-    return ops.mvp_profiles(
-        lines_of(spark, data_dir), t.mvp_winners, t.raw_season_standings, ingest.league_averages(t.payloads)
-    )
+    return derived(spark, data_dir, "mvp_season_profiles", ["payloads", "mvp_winners", "raw_season_standings"], lambda: ops.mvp_profiles(
+        lines_of(spark, data_dir), t.mvp_winners, t.raw_season_standings, player_averages(spark, data_dir)))
 
 
 def build_mvp_profiles(spark: SparkSession, data_dir: str, store=None, run_time=RUN_TIME) -> tuple[DataFrame, bool]:
     """Replace ``mvp_season_profiles`` whole and log its checks; empty input keeps the old table.
 
-    The winners' current lines are written first and the profiles read them
-    back, so the landed payloads are decoded once for the lines.
+    A winner has a profile exactly when a line is found, so no profiles mean no input.
     """
     store = store or job_store(spark, "mvp_profiles", data_dir)
-    t = Tables(spark, data_dir)
-    lines = store.write("winner_lines", lines_of(spark, data_dir))
-    if lines.isEmpty():
-        current = store.read("mvp_season_profiles") if store.exists("mvp_season_profiles") else \
-            profiles_of(spark, data_dir).select(*ops.PROFILE_COLUMNS)
-        return current, False
-    built = ops.mvp_profiles(lines, t.mvp_winners, t.raw_season_standings, ingest.league_averages(t.payloads))
-    table = store.write("mvp_season_profiles", built.select(*ops.PROFILE_COLUMNS))
-    store.append("data_quality_checks", q.profile_checks(table, t.mvp_winners, run_time))
+    built = profiles_of(spark, data_dir).select(*ops.PROFILE_COLUMNS)
+    if built.isEmpty():
+        return store.read_or("mvp_season_profiles", built), False
+    table = store.write("mvp_season_profiles", built)
+    store.append("data_quality_checks", q.profile_checks(table, Tables(spark, data_dir).mvp_winners, run_time))
     return table, True
 
 
@@ -93,7 +87,7 @@ def mvp_radar(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_seed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-entered winner ids checked against the stats by accent-free name."""
     t = Tables(spark, data_dir)
-    return ops.reconcile_seed_ids(t.mvp_winners, ingest.current_player_lines(t.payloads))
+    return ops.reconcile_seed_ids(t.mvp_winners, player_lines(spark, data_dir))
 
 
 def mvp_shooting_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +99,11 @@ def mvp_shooting_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_stat_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season-over-season change of every player's current per-game line."""
-    lines = ingest.typed_player_lines(ingest.current_player_lines(Tables(spark, data_dir).payloads))
+    lines = ingest.typed_player_lines(player_lines(spark, data_dir))
     return ops.player_stat_trends(lines)
 
 
 def suggest_seed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three players of the season whose names are closest to a hand-entered winner's."""
     t = Tables(spark, data_dir)
-    return ops.suggest_seed_ids(t.mvp_winners, ingest.current_player_lines(t.payloads))
+    return ops.suggest_seed_ids(t.mvp_winners, player_lines(spark, data_dir))

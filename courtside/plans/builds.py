@@ -53,8 +53,9 @@ def report_rows(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_
         parts.append(q.zone_checks(shooting.zones_of(spark, data_dir), run_time))
     parts.append(q.top_seed_check(t.raw_season_standings, run_time))
     parts.append(q.upset_checks(playoffs.upsets_of(spark, data_dir), t.raw_season_standings, run_time))
-    if not awards.lines_of(spark, data_dir).isEmpty():
-        parts.append(q.profile_checks(awards.profiles_of(spark, data_dir), t.mvp_winners, run_time))
+    profiles = awards.profiles_of(spark, data_dir)
+    if not profiles.isEmpty():
+        parts.append(q.profile_checks(profiles, t.mvp_winners, run_time))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -64,7 +65,7 @@ def report_rows(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_
 def quality_report(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Check rows of one build, appended to the check log and returned."""
     store = job_store(spark, "quality_report", data_dir)
-    rows = report_rows(spark, data_dir, run_time)
+    rows = store.write("quality_report", report_rows(spark, data_dir, run_time))
     store.append("data_quality_checks", rows)
     return rows
 
@@ -145,6 +146,13 @@ def serving_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def layer_loaded(spark: SparkSession, view_dir: str, data_dir: str, store: TableStore, names: list[str]) -> None:
+    """Let ``view_dir`` read a data folder with the seasons that loads have merged into ``store``."""
+    layer(view_dir, data_dir, {
+        n: (store.version_path(n, store.current_version(n)), lambda n=n: store.read_seasons(n, Tables(spark, data_dir).get(n))) for n in names
+    })
+
+
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a snapshot of the stored tables lags behind the same tables after the weekly loads.
 
@@ -158,7 +166,7 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     for load in loads.values():
         load(spark, data_dir, store=store)
     loaded = f"{store.root}/loaded"
-    layer(loaded, data_dir, {n: store.version_path(n, store.current_version(n)) for n in loads})
+    layer_loaded(spark, loaded, data_dir, store, list(loads))
     parts = []
     for name, live in serving_tables(spark, loaded).items():
         counts = drift(spark.read.parquet(f"{folder}/{name}.parquet"), live, SERVING_KEYS[name])
@@ -211,7 +219,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str, run_time: dt.datetime = R
     # and every other table from the data folder.
     merged = ["raw_season_standings", "raw_playoff_games", "raw_shot_zone_splits"]
     staged = f"{store.root}/merged"
-    layer(staged, data_dir, {n: store.version_path(n, store.current_version(n)) for n in merged})
+    layer_loaded(spark, staged, data_dir, store, merged)
     if not store.is_done("build"):
         built = build_analytics(spark, staged, store, run_time)
         store.write("build_counts", built)

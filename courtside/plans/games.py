@@ -183,7 +183,7 @@ def game_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write("rejected_log_rows", checked.where(F.size("reasons") > 0))
     good = checked.where((F.size("reasons") == 0) & F.col("game_id").isNotNull()).drop("reasons")
     store.write("teams", ops.purge_team_rows(t.teams))
-    raw = store.merge("raw_games", ingest.game_log_batches(ingest.landed_games(good)), ["game_id"], ingest.RAW_GAMES_KEEP_ON_MATCH,
+    raw = store.merge_seasons("raw_games", ingest.game_log_batches(ingest.landed_games(good)), ["game_id"], ingest.RAW_GAMES_KEEP_ON_MATCH,
                       seed=ops.purge_games(t.raw_games))
     games = store.write("games", ops.clean_games(raw).select(*ops.GAME_COLUMNS))
     return store.write("team_stats", ops.team_stats(games)).select(*ops.TEAM_STATS_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtside.operators import ingest as ops
 from courtside.operators import screening
 from courtside.operators.merge import insert_missing
-from courtside.plans.common import AS_OF
+from courtside.plans.common import AS_OF, player_averages, player_lines
 from courtside.sources.store import TableStore, job_store
 from courtside.sources.tables import Tables
 
@@ -19,7 +19,7 @@ def ingest_game_log(spark: SparkSession, data_dir: str, store: TableStore | None
     """Weekly game load: pair game-log rows per landing and upsert them into raw_games."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_game_log", data_dir)
-    merged = store.merge("raw_games", ops.game_log_batches(ops.landed_games(ops.game_log_rows(t.payloads))), ["game_id"],
+    merged = store.merge_seasons("raw_games", ops.game_log_batches(ops.landed_games(ops.game_log_rows(t.payloads))), ["game_id"],
                          ops.RAW_GAMES_KEEP_ON_MATCH, seed=t.raw_games)
     return merged.select(*ops.RAW_GAME_COLUMNS)
 
@@ -33,7 +33,7 @@ def ingest_standings(spark: SparkSession, data_dir: str, store: TableStore | Non
     """Standings landings upserted into raw_season_standings (a new version)."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_standings", data_dir)
-    merged = store.merge("raw_season_standings", ops.standings_rows(t.payloads), ["season", "team_id"],
+    merged = store.merge_seasons("raw_season_standings", ops.standings_rows(t.payloads), ["season", "team_id"],
                          seed=t.raw_season_standings)
     return merged.select(*ops.STANDINGS_COLUMNS)
 
@@ -42,7 +42,7 @@ def ingest_playoff_games(spark: SparkSession, data_dir: str, store: TableStore |
     """Post-season landings upserted into raw_playoff_games with opponents resolved."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_playoff_games", data_dir)
-    merged = store.merge("raw_playoff_games", ops.playoff_rows(t.payloads, t.teams), ["game_id", "team_id"],
+    merged = store.merge_seasons("raw_playoff_games", ops.playoff_rows(t.payloads, t.teams), ["game_id", "team_id"],
                          ["season", "game_date"], seed=t.raw_playoff_games)
     return merged.select(*ops.PLAYOFF_COLUMNS)
 
@@ -51,7 +51,7 @@ def ingest_shot_zones(spark: SparkSession, data_dir: str, store: TableStore | No
     """Shot-location landings unpivoted and upserted into raw_shot_zone_splits."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_shot_zones", data_dir)
-    merged = store.merge("raw_shot_zone_splits", ops.shot_zone_rows(t.payloads), ["player_id", "season", "zone"],
+    merged = store.merge_seasons("raw_shot_zone_splits", ops.shot_zone_rows(t.payloads), ["player_id", "season", "zone"],
                          seed=t.raw_shot_zone_splits)
     return merged.select(*ops.SHOT_COLUMNS)
 
@@ -66,10 +66,10 @@ def ingest_player_season_stats(spark: SparkSession, data_dir: str, store: TableS
     cols = ops.PLAYER_SEASON_COLUMNS + ["raw_data", "ingested_at"]
     seeded = ops.winners(t.mvp_winners).select("league_id", "season", "player_id")
     stored = store.read("raw_player_season_stats") if store.exists("raw_player_season_stats") else None
-    merged = store.merge("raw_player_season_stats", ops.winner_lines(t.payloads, t.mvp_winners).select(*cols), ["player_id", "season"],
+    merged = store.merge("raw_player_season_stats", ops.winner_lines(t.payloads, t.mvp_winners, player_lines(spark, data_dir)).select(*cols), ["player_id", "season"],
                          seed=stored and stored.join(seeded, seeded.columns, "left_semi").select(*cols), columns=cols)
     # League averages are stored for league-seasons that have a seeded winner.
-    averages = ops.league_averages(t.payloads).join(seeded, ["league_id", "season"], "left_semi")
+    averages = player_averages(spark, data_dir).join(seeded, ["league_id", "season"], "left_semi")
     merge_averages(store, averages, t.payloads)
     return merged.select(*ops.PLAYER_SEASON_COLUMNS)
 
@@ -93,7 +93,7 @@ def ingest_team_snapshot(spark: SparkSession, data_dir: str, season: str = "2024
     """Append this run's team snapshot rows to raw_team_stats and return the rows appended."""
     t = Tables(spark, data_dir)
     store = store or job_store(spark, "ingest_team_snapshot", data_dir)
-    rows = ops.team_snapshot(t.payloads, t.teams, season, run_date)
+    rows = store.write("team_snapshot", ops.team_snapshot(t.payloads, t.teams, season, run_date))
     store.append("raw_team_stats", rows)
     return rows
 

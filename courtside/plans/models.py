@@ -8,10 +8,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import award_race, ingest, outlook
+from courtside.operators import award_race, outlook
 from courtside.operators import games as g
 from courtside.operators import ratings as ops
-from courtside.plans.common import AS_OF
+from courtside.plans.common import AS_OF, player_lines
 from courtside.sources.store import job_store
 from courtside.sources.tables import Tables
 
@@ -64,7 +64,7 @@ def mvp_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     store = job_store(spark, "mvp_race", data_dir)
-    figures = store.write("figures", award_race.standard_figures(ingest.current_player_lines(t.payloads)))
+    figures = store.write("figures", award_race.standard_figures(player_lines(spark, data_dir)))
     choices, salt = award_race.with_folds(award_race.choices_of(figures, t.mvp_winners))
     weights = award_race.fit(store.write("choices", choices))
     return award_race.mvp_race(figures, t.mvp_winners, weights, salt)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.operators import games as g
 from courtside.operators import ingest
 from courtside.sources.store import job_store
-from courtside.sources.tables import Tables, table_path
+from courtside.sources.tables import Tables, table_paths
 from courtside.streaming import loads
 
 
 def _stream_path(data_dir: str, name: str) -> str:
     """A pattern matching the table's file or folder, as the file stream source needs a pattern or folder."""
-    p = table_path(data_dir, name)
+    (p,) = table_paths(data_dir, name)
     return p[:-1] + "[" + p[-1] + "]"
 
 

@@ -17,8 +17,10 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "v="
 
@@ -74,12 +76,30 @@ class TableStore:
         The number follows the highest folder present, so what a stopped write
         left behind does not block this one.
         """
-        nxt = max(self._versions(name, committed=False), default=-1) + 1
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(name, nxt))
-        return self.spark.read.parquet(self.version_path(name, nxt))
+        return self.spark.read.parquet(self._next_version(name, df, partition_by))
+
+    def _next_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        path = self.version_path(name, max(self._versions(name, committed=False), default=-1) + 1)
+        df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
+        return path
+
+    def up_to_date(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+        """The current version of ``name`` if it was built from the input files as they are, else a new one.
+
+        The files count as changed when a path, size or modification time has.
+        """
+        files = []
+        for path in inputs:
+            found = self._Path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listFiles(self._Path(path), True)
+            while found.hasNext():
+                f = found.next()
+                files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        state = hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()
+        if self.exists(name) and self.is_done(f"{name}-{self.current_version(name)}-{state}"):
+            return self.read(name)
+        table = self.write(name, build())
+        self.mark_done(f"{name}-{self.current_version(name)}-{state}")
+        return table
 
     def merge(
         self,
@@ -107,6 +127,30 @@ class TableStore:
             return self.write(name, staged.select(*(columns or staged.columns)))
         return self.write(name, upsert(stored, staged, keys, keep_on_match, columns))
 
+    def merge_seasons(self, name: str, batch: DataFrame, keys: list[str], keep_on_match: Sequence[str] = (), *, seed: DataFrame) -> DataFrame:
+        """Upsert ``batch`` into ``seed``, reading and writing only the seasons that it touches.
+
+        The new version holds these seasons; all others stay where ``seed`` has them. Returns the
+        whole table, as :meth:`read_seasons` does later.
+        """
+        from courtside.operators.merge import upsert
+
+        staged = self.write(f"batches/{name}", batch)
+        seasons = staged.select("season")
+        if "season" not in keys:
+            # A stored row keeps its season, whatever the batch says.
+            seasons = seasons.union(seed.join(staged.select(*keys), keys, "left_semi").select("season"))
+        touched = [r.season for r in seasons.distinct().collect()]
+        self._next_version(name, upsert(seed.where(F.col("season").isin(touched)), staged, keys, keep_on_match), ["season"])
+        return self.read_seasons(name, seed)
+
+    def read_seasons(self, name: str, seed: DataFrame) -> DataFrame:
+        """The seasons of the current version, and the others from ``seed``."""
+        path = self.version_path(name, self.current_version(name))
+        folders = [f.getPath().getName() for f in self._fs.listStatus(self._Path(path))]
+        touched = [f.removeprefix("season=") for f in folders if f.startswith("season=")]
+        return seed.where(~F.col("season").isin(touched)).unionByName(self.spark.read.schema(seed.schema).parquet(path).select(*seed.columns))
+
     def write_snapshot(self, tables: dict[str, DataFrame]) -> str:
         """Write the tables as ``<name>.parquet`` into a new folder and return its path.
 

@@ -7,6 +7,8 @@ filter pushdown reach the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
@@ -44,32 +46,36 @@ SCHEMAS: dict[str, str] = {
 }
 
 
-# Layered data folders: a view name maps some tables to explicit paths (for
-# example the current versions of tables merged by a load) and reads every
-# other table from a base folder.
-_LAYERS: dict[str, tuple[str, dict[str, str]]] = {}
+# Layered data folders: a view name has its own reading of some tables (for example with the
+# seasons that a load has merged) and reads every other table from a base folder.
+_LAYERS: dict[str, tuple[str, dict[str, tuple[str, Callable[[], DataFrame]]]]] = {}
 
 
-def layer(view_dir: str, base_dir: str, tables: dict[str, str]) -> None:
-    """Make ``view_dir`` read ``tables`` (name -> path) from their paths and all others from ``base_dir``."""
+def layer(view_dir: str, base_dir: str, tables: dict[str, tuple[str, Callable[[], DataFrame]]]) -> None:
+    """Make ``view_dir`` read ``tables`` (name -> path of what differs, reader) by their readers and all others from ``base_dir``."""
     _LAYERS[view_dir.rstrip("/")] = (base_dir, dict(tables))
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of a table in a data folder (or in a layered view of one)."""
+def table_paths(data_dir: str, name: str) -> list[str]:
+    """All paths that a table of a data folder (or of a layered view of one) is read from."""
     d = data_dir.rstrip("/")
     if d in _LAYERS:
-        base, paths = _LAYERS[d]
-        return paths[name] if name in paths else table_path(base, name)
-    return f"{d}/{name}.parquet"
+        base, tables = _LAYERS[d]
+        return [*([tables[name][0]] if name in tables else []), *table_paths(base, name)]
+    return [f"{d}/{name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one stored table with its declared schema (schema inference for unknown names)."""
+    base, layered = _LAYERS.get(data_dir.rstrip("/"), (data_dir, {}))
+    if name in layered:
+        return layered[name][1]()
+    if base != data_dir:
+        return read_table(spark, base, name)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(*table_paths(data_dir, name))
 
 
 class Tables:

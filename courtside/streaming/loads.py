@@ -67,11 +67,11 @@ def game_ingest(
         if store.exists("landed_games"):
             landed = ingest.combine_landed(store.read("landed_games").unionByName(landed))
         landed = store.write("landed_games", landed)
-        store.merge("raw_games", ingest.game_log_batches(landed), ["game_id"], ingest.RAW_GAMES_KEEP_ON_MATCH, seed=seed_raw_games)
+        store.merge_seasons("raw_games", ingest.game_log_batches(landed), ["game_id"], ingest.RAW_GAMES_KEEP_ON_MATCH, seed=seed_raw_games)
         store.mark_done(marker)
 
     _run(_source(spark, source, "payloads", files_per_batch), apply, checkpoint, files_per_batch)
-    return store.read_or("raw_games", seed_raw_games)
+    return store.read_seasons("raw_games", seed_raw_games) if store.exists("raw_games") else seed_raw_games
 
 
 def team_form(

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.operators import awards as ops
 from courtside.operators import quality as q
@@ -118,3 +119,50 @@ def test_reconcile_seed_ids_matches_model(spark, folder):
     got = {(r["league_id"], r["season"]): (r["matches"], r["status"], r["corrected_id"])
            for r in awards.reconcile_seed_ids(spark, d).collect()}
     assert got == want
+
+
+def made_up_profiles(spark):
+    """Two winners of one league with round figures, one without accuracy."""
+    D = Decimal
+    rows = [("2021-22", 1, "L", "Al One", D("20.0"), D("5.0"), D("4.0"), D("0.500"), D("0.400"), D("0.600"), None, None, 50, 1, D("0.610"), D("10.0"), D("4.0"), D("2.0"), D("0.550")),
+            ("2022-23", 2, "L", "Bo Two", D("25.0"), D("6.0"), D("8.0"), D("0.450"), None, D("0.570"), None, None, 60, 2, D("0.732"), D("12.5"), D("4.4"), D("2.5"), None)]
+    types = ("season string, player_id bigint, league_id string, player_name string, points_per_game decimal(5,1), rebounds_per_game decimal(5,1), "
+             "assists_per_game decimal(5,1), fg_pct decimal(5,3), three_pt_pct decimal(5,3), ts_pct decimal(5,3), player_efficiency_rating decimal(5,2), "
+             "win_shares decimal(6,2), team_wins int, team_seed int, team_win_pct decimal(5,3), league_avg_pts decimal(5,1), league_avg_reb decimal(5,1), "
+             "league_avg_ast decimal(5,1), league_avg_ts_pct decimal(5,3)")
+    return spark.createDataFrame(rows, types)
+
+
+def test_listing_and_era_index_values(spark):
+    winners = spark.createDataFrame([("2021-22", "L", 1, "Al One", 7, "AAA"), ("2022-23", "L", 2, "Bo Two", 8, "BBB")],
+                                    "season string, league_id string, player_id bigint, player_name string, team_id bigint, team_abbr string")
+    teams = spark.createDataFrame([(7, "AAA"), (8, "BBB")], "team_id bigint, team_abbr string")
+    listing = ops.mvp_listing(made_up_profiles(spark), winners, teams)
+    assert [tuple(r) for r in listing.collect()] == [
+        ("2022-23", 2, "L", "Bo Two", 8, "BBB", 25.0, 6.0, 8.0, 57.0, 73.2, 12.5, 4.4, 2.5, None),
+        ("2021-22", 1, "L", "Al One", 7, "AAA", 20.0, 5.0, 4.0, 60.0, 61.0, 10.0, 4.0, 2.0, 55.0)]
+    index = {r["season"]: (r["pts_index"], r["ts_index"]) for r in ops.mvp_era_index(listing).collect()}
+    assert index == {"2021-22": (100.0, 100.0), "2022-23": (125.0, 95.0)}
+
+
+def test_range_and_null_checks_count_bad_rows(spark):
+    table = spark.createDataFrame([(1, 0.5), (2, 1.5), (3, -0.1), (None, None), (5, 1.0)], "k int, v double")
+    assert [tuple(r) for r in q.check_range([("t", table, "v"), ("none", table.limit(0), "v")]).collect()] == [("t", "v", 5, 2), ("none", "v", 0, 0)]
+    assert [tuple(r) for r in q.check_not_null([("t", "keys", table, ["k"]), ("t", "both", table, ["k", "v"])]).collect()] == [("t", "keys", 5, 1), ("t", "both", 5, 1)]
+
+
+def test_quality_report_counts_what_is_wrong(spark):
+    """Figures of the profile checks from made-up profiles: one true-shooting ratio out of range, one winner without a profile."""
+    profiles = made_up_profiles(spark).withColumn("ts_pct", (F.col("ts_pct") * 2).cast("decimal(5,3)")).where("player_id = 1")
+    winners = spark.createDataFrame([("2021-22", "L"), ("2022-23", "L")], "season string, league_id string")
+    rows = q.profile_checks(profiles, winners, dt.datetime(2025, 4, 1)).collect()
+    assert {(r["records_checked"], r["records_failed"], r["passed"]) for r in rows} == {(1, 0, True), (1, 1, False)}
+
+
+def test_figures_are_rounded_once(spark):
+    from courtside.functions.cells import to_round
+    from courtside.functions.numeric import half_away, half_even
+
+    cells = spark.createDataFrame([("0.6134999999",), ("0.6135",), ("0.6125",)], "v string")
+    assert [tuple(map(str, r)) for r in cells.select(half_away(to_round(F.col("v")), 3), half_even(to_round(F.col("v")), 3)).collect()] == [
+        ("0.613", "0.613"), ("0.614", "0.614"), ("0.613", "0.612")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from courtside.operators.merge import insert_missing, upsert
+from courtside.sources.store import TableStore
 
 SCHEMA = "k int, a string, b string, c int"
 
@@ -36,3 +37,22 @@ def test_insert_missing_takes_first_row_of_a_key_and_skips_present_keys(spark):
     assert [(r["k"], r["a"]) for r in fresh.collect()] == [(2, "a")]
     again = insert_missing(stored.unionByName(fresh), seed, ["k"])
     assert again.count() == 0
+
+
+def test_a_merge_writes_only_the_seasons_it_touches(spark, tmp_path):
+    schema = "id int, season string, v string"
+    seed = spark.createDataFrame([(1, "2011-12", "a"), (2, "2012-13", "b"), (3, "2013-14", "c")], schema)
+    store = TableStore(spark, str(tmp_path))
+    # Row 3 keeps its season although the batch names another; row 4 opens a new one.
+    batch = spark.createDataFrame([(3, "2014-15", "z"), (4, "2015-16", "n")], schema)
+    table = store.merge_seasons("t", batch, ["id"], ["season"], seed=seed)
+    assert sorted(map(tuple, table.collect())) == [(1, "2011-12", "a"), (2, "2012-13", "b"), (3, "2013-14", "z"), (4, "2015-16", "n")]
+    written = {p.name for p in (tmp_path / "t").glob("v=*/season=*")}
+    assert written == {"season=2013-14", "season=2015-16"}
+    assert store.merge_seasons("t", batch.limit(0), ["id"], seed=seed).count() == 3
+
+
+def test_an_upsert_reads_the_stored_rows_once(spark, tmp_path):
+    spark.createDataFrame([(1, "a", "b", 1)], SCHEMA).write.parquet(str(tmp_path / "stored"))
+    merged = upsert(spark.read.parquet(str(tmp_path / "stored")), spark.createDataFrame([(2, "q", "q", 2)], SCHEMA), ["k"])
+    assert merged._jdf.queryExecution().optimizedPlan().collectLeaves().mkString().count("Relation") == 1

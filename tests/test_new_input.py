@@ -42,11 +42,13 @@ def test_loads_and_the_weekly_run_see_changed_standings(spark, folder, sf0001):
     before = ingest.ingest_standings(spark, str(folder)).count()
     builds.weekly_refresh(spark, str(folder)).collect()
     raw = read_table(spark, sf0001, "raw_season_standings")
-    _exchange(folder, "raw_season_standings", raw.union(raw.limit(1).withColumn("season", F.lit("1999-00"))))
+    _exchange(folder, "raw_season_standings", raw.union(raw.limit(1).withColumn("season", F.lit("1999-00")).withColumn("conference_rank", F.lit(1))))
     assert ingest.ingest_standings(spark, str(folder)).count() == before + 1
     builds.weekly_refresh(spark, str(folder)).collect()
     second = job_store(spark, "weekly_refresh/20250401T000000-1", str(folder))
-    assert second.read("raw_season_standings").where("season = '1999-00'").count() == 1
+    first = job_store(spark, "weekly_refresh/20250401T000000", str(folder))
+    seeds = [run.read_log("data_quality_checks").where("check_name like '%seed%'").agg(F.sum("records_checked")).first()[0] for run in (first, second)]
+    assert seeds[1] > seeds[0]
 
 
 def test_each_snapshot_reads_like_a_data_folder(spark, folder):

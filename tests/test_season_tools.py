@@ -22,7 +22,7 @@ from courtside.plans import awards, builds, models, shooting
 from courtside.plans import games as game_jobs
 from courtside.plans import ingest as load_jobs
 from courtside.sources.store import job_store
-from courtside.sources.tables import SCHEMAS
+from courtside.sources.tables import SCHEMAS, read_table
 from tests import brute
 from tests.conftest import data_root
 
@@ -237,8 +237,9 @@ def test_game_refresh_loads_only_good_rows(spark, tmp_path):
         pq.write_table(pa.Table.from_pylist(data, pq.read_schema(os.path.join(data_dir, f"{name}.parquet"))), clean_dir / f"{name}.parquet")
     merged = brute.game_log(str(clean_dir))
     store = job_store(spark, "game_refresh", data_dir)
-    assert {r.game_id: r.asDict() for r in store.read("raw_games").select(*ingest.RAW_GAME_COLUMNS).collect()} == merged
-    games_left = spark.createDataFrame([tuple(g[c] for c in ingest.RAW_GAME_COLUMNS) for g in merged.values()], store.read("raw_games").select(*ingest.RAW_GAME_COLUMNS).schema)
+    stored = store.read_seasons("raw_games", games.purge_games(read_table(spark, data_dir, "raw_games"))).select(*ingest.RAW_GAME_COLUMNS)
+    assert {r.game_id: r.asDict() for r in stored.collect()} == merged
+    games_left = spark.createDataFrame([tuple(g[c] for c in ingest.RAW_GAME_COLUMNS) for g in merged.values()], stored.schema)
     assert rows == {tuple(r) for r in games.team_stats(games.clean_games(games_left)).select(*games.TEAM_STATS_COLUMNS).collect()}
     assert store.read("rejected_log_rows").count() > 0 and not {t.team_id for t in store.read("teams").collect()} & set(BAD_IDS)
     assert {tuple(r) for r in game_jobs.game_refresh(spark, data_dir).collect()} == rows

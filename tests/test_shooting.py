@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from courtside.operators import shooting as ops
+from courtside.sources.tables import Tables
 
 SPLITS = (
     "player_id bigint, player_name string, season string, zone string, fga int, fgm int, "
@@ -78,3 +79,16 @@ def test_signature_zones_ties_and_nulls(spark):
     assert got[1]["top_volume_zone"] == "In The Paint (Non-RA)"
     assert got[1]["top_accuracy_zone"] == "Mid-Range"
     assert got[2]["top_volume_zone"] is None and got[2]["top_accuracy_fg_pct"] is None
+
+
+def test_zone_rows_are_never_dealt_by_league_and_zone(spark, sf001):
+    """Even without automatic broadcasts a league's zone figures reach the zone rows, not the other way round."""
+    from courtside.plans import shooting
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = ops.shooting_zones(Tables(spark, sf001).raw_shot_zone_splits)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(league_id" not in plan and shooting.zone_profile(spark, sf001).count() > 0
