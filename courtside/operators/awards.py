@@ -156,9 +156,9 @@ def _scale(v: Column, lo: int, hi: int) -> Column:
     return F.bround(q, 0).cast("int")
 
 
-def mvp_radar(listing: DataFrame) -> DataFrame:
-    """Five metrics scaled to fixed bounds, not clamped, beside the league figure scaled the same way."""
-    entries = [
+def _radar_entries() -> Column:
+    """The winner's value of every metric and the league's, plain and scaled."""
+    return F.array(*[
         F.struct(
             F.lit(name).alias("metric"),
             F.col(pc).cast("double").alias("player_value"),
@@ -167,8 +167,25 @@ def mvp_radar(listing: DataFrame) -> DataFrame:
             _scale(F.col(lc) if lc else F.lit(LEAGUE_WIN_PCT), lo, hi).alias("league_scaled"),
         )
         for name, pc, lc, lo, hi in RADAR_METRICS
-    ]
-    return listing.select("season", "player_id", F.inline(F.array(*entries)))
+    ])
+
+
+def mvp_radar(listing: DataFrame) -> DataFrame:
+    """Five metrics scaled to fixed bounds, not clamped, beside the league figure scaled the same way."""
+    return listing.select("season", "player_id", F.inline(_radar_entries()))
+
+
+def mvp_radar_versus(listing: DataFrame, season: str | None = None, other_season: str | None = None) -> DataFrame:
+    """Each winning season's five scaled metrics beside those of every other winning season of the league, or of the given ones."""
+    shown = listing.select("league_id", "season", "player_id", F.inline(_radar_entries())).drop("league_value", "league_scaled")
+    other = shown.select("league_id", "metric", *(F.col(c).alias(f"other_{c.removeprefix('player_') if c != 'player_id' else c}")
+                                                  for c in ("season", "player_id", "player_value", "player_scaled")))
+    if season is not None:
+        shown = shown.where(F.col("season") == season)
+    if other_season is not None:
+        other = other.where(F.col("other_season") == other_season)
+    return shown.join(other, ["league_id", "metric"]).where("season != other_season").select(
+        "league_id", "season", "other_season", "metric", "player_id", "other_player_id", "player_value", "player_scaled", "other_value", "other_scaled")
 
 
 def reconcile_seed_ids(mvp_winners: DataFrame, lines: DataFrame) -> DataFrame:

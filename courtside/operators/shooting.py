@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.joins import lookup
-from courtside.functions.numeric import int_even, pct_even, ratio_even
+from courtside.functions.numeric import exact_div, int_even, pct_even, ratio_even
 
 # Court zones in payload order; the last three are beyond the 3-point line.
 ZONES = [
@@ -310,6 +310,48 @@ def compare_players(zones: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
+PAIR = ["player_a", "season_a", "player_b", "season_b"]
+
+
+def compare_player_seasons(profile: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Any two player-seasons zone by zone.
+
+    ``pairs`` has player_a, season_a, player_b and season_b; repeated pairs count once, and a pair
+    with a side that ``profile`` lacks gives no rows. All rows of one pair, at most two for each
+    zone, meet in one shuffle.
+    """
+    wanted = pairs.select(*PAIR).distinct().select(*PAIR, F.inline(F.array(*(
+        F.struct(F.lit(s).alias("side"), F.col(f"player_{s}").alias("player_id"), F.col(f"season_{s}").alias("season")) for s in "ab"))))
+    figures = ["attempt_pct", "fg_pct", "percentile"]
+    rows = wanted.join(profile.select(*PLAYER_SEASON, "zone", F.struct(*figures).alias("shown")), PLAYER_SEASON)
+    found = F.collect_set("side").over(Window.partitionBy(*PAIR))
+    both = rows.repartition(*PAIR).withColumn("found", F.size(found)).where("found = 2")
+    zones = both.groupBy(*PAIR, "zone").agg(*(F.max(F.when(F.col("side") == s, F.col("shown"))).alias(s) for s in "ab"))
+    gap = F.col("a.fg_pct").cast("decimal(10,1)") - F.col("b.fg_pct").cast("decimal(10,1)")
+    return zones.select(*PAIR, "zone", *(F.col(s)[c].alias(f"{s}_{c}") for c in figures for s in "ab"), gap.cast("double").alias("fg_gap"))
+
+
+def zone_shift(zones: DataFrame) -> DataFrame:
+    """How players' shares of attempts change from one qualifying season to the next, per league, season and zone.
+
+    A player's seasons meet in one small group; a zone without a share in either season has no change.
+    """
+    share = F.struct("zone", "zone_frequency")
+    seasons = zones.groupBy(*PLAYER_SEASON).agg(
+        F.max("league_id").alias("league_id"),
+        F.map_from_entries(F.collect_set(F.when(F.col("zone_frequency").isNotNull(), share))).alias("shares"))
+    before = F.lag("shares").over(Window.partitionBy("player_id").orderBy("season"))
+    moved = seasons.withColumn("before", before).select("league_id", "season", "before", F.explode("shares").alias("zone", "share"))
+    changes = moved.withColumn("change", (F.col("share") - F.try_element_at("before", F.col("zone"))) * 100).where("change is not null")
+
+    def mean(change: F.Column) -> F.Column:
+        return F.bround(exact_div(F.sum(change), F.count(change)), 3).cast("double")
+
+    return changes.groupBy("league_id", "season", "zone").agg(
+        F.count("*").alias("players"), mean(F.col("change")).alias("mean_change"), mean(F.abs("change")).alias("mean_abs_change"),
+        F.count_if(F.col("change") > 0).alias("increased"))
+
+
 __all__ = [
     "ZONES",
     "THREE_POINT_ZONES",
@@ -324,4 +366,6 @@ __all__ = [
     "signature_zones",
     "player_directory",
     "compare_players",
+    "compare_player_seasons",
+    "zone_shift",
 ]

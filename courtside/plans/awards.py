@@ -84,6 +84,11 @@ def mvp_radar(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.mvp_radar(listing_of(spark, data_dir))
 
 
+def mvp_radar_versus(spark: SparkSession, data_dir: str, season: str | None = None, other_season: str | None = None) -> DataFrame:
+    """Each winning season beside every other one of its league on the radar's metrics."""
+    return ops.mvp_radar_versus(listing_of(spark, data_dir), season, other_season)
+
+
 def reconcile_seed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-entered winner ids checked against the stats by accent-free name."""
     t = Tables(spark, data_dir)

@@ -102,6 +102,24 @@ def compare_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.compare_players(z, ops.zone_profile(z))
 
 
+def compare_player_seasons(spark: SparkSession, data_dir: str, pairs: list[tuple[int, str, int, str]] | None = None) -> DataFrame:
+    """Any two qualifying player-seasons zone by zone; by default every one beside its most similar one of the season.
+
+    ``pairs`` lists (player_a, season_a, player_b, season_b).
+    """
+    if pairs is None:
+        wanted = similar_shooters(spark, data_dir).where("place = 1").selectExpr(
+            "player_id AS player_a", "season AS season_a", "similar_player_id AS player_b", "season AS season_b")
+    else:
+        wanted = spark.createDataFrame(pairs, "player_a bigint, season_a string, player_b bigint, season_b string")
+    return ops.compare_player_seasons(ops.zone_profile(zones_of(spark, data_dir)), wanted)
+
+
+def zone_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How players move their shots between court zones from one qualifying season to the next."""
+    return ops.zone_shift(zones_of(spark, data_dir))
+
+
 def similar_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every qualifying player the five of the league-season with the most similar mix of court zones."""
     shares = ops.qualified_zone_shares(Tables(spark, data_dir).raw_shot_zone_splits.drop("raw_data"))
