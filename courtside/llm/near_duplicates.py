@@ -14,7 +14,7 @@ from courtside.llm.words import mix, shingles, slices, word_hashes, word_starts
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-CHUNKS, CHUNK_SYMBOLS = 16, 8
+SYMBOLS, CHUNKS = 64, 10
 BLOCK_NODES, PARTNERS = 1024, 256
 
 _SIGNED = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("symbols", pa.binary())])
@@ -30,8 +30,8 @@ def _sets(texts: pa.Array):
 
 @F.arrow_udf(StructType().add("n_shingles", "long").add("digest", "binary").add("symbols", "binary"))
 def signature(texts: pa.Array) -> pa.Array:
-    """Each text's number of distinct shingles, a digest of their set and its MinHash symbols of 8 bits."""
-    factors = mix(np.arange(1, CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
+    """Each text's number of distinct shingles, a digest of their set and its MinHash symbols of 16 bits."""
+    factors = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
     out = []
     for sets in _sets(texts):
         sizes = np.array([len(s) for s in sets])
@@ -40,9 +40,9 @@ def signature(texts: pa.Array) -> pa.Array:
             joined = np.concatenate(sets)
             edges = (np.cumsum(sizes) - sizes)[full]
             digests = np.stack([np.add.reduceat(joined, edges), np.add.reduceat(mix(joined ^ factors[0]), edges)], axis=1)
-            symbols = np.empty((len(edges), len(factors)), np.uint8)
+            symbols = np.empty((len(edges), len(factors)), np.uint16)
             for k, factor in enumerate(factors):
-                symbols[:, k] = mix(np.minimum.reduceat(mix_lightly(joined, factor), edges)) & np.uint64(255)
+                symbols[:, k] = mix(np.minimum.reduceat(mix_lightly(joined, factor), edges)) & np.uint64(65535)
         row = 0
         for n in sizes:
             if n:
@@ -72,13 +72,13 @@ def chunk_keys(symbols: Column) -> Column:
     errors. Two signatures with fewer than two errors for every chunk have such
     a chunk, so all pairs up to that distance meet in some key.
     """
-    def key(i: Column) -> Column:
-        chunk, place = F.floor(i / CHUNK_SYMBOLS).cast("int"), (i % CHUNK_SYMBOLS).cast("int")
-        begin = chunk * CHUNK_SYMBOLS
-        rest = F.concat(F.substring(symbols, begin + 1, place), F.substring(symbols, begin + place + 2, CHUNK_SYMBOLS - 1 - place))
-        return F.xxhash64(i, rest)
+    edges = [SYMBOLS * i // CHUNKS for i in range(CHUNKS + 1)]
 
-    return F.transform(F.sequence(F.lit(0), F.lit(CHUNKS * CHUNK_SYMBOLS - 1)), key)
+    def without(place: int, begin: int, end: int) -> Column:
+        before = F.substring(symbols, 2 * begin + 1, 2 * (place - begin))
+        return F.xxhash64(F.lit(place), F.concat(before, F.substring(symbols, 2 * place + 3, 2 * (end - place - 1))))
+
+    return F.array(*(without(place, begin, end) for begin, end in zip(edges, edges[1:]) for place in range(begin, end)))
 
 
 def _alike(pairs: pa.Table, sets: pa.Table) -> pa.Table:
@@ -160,9 +160,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without id takes part but cannot be named, so only rows with ids stand for a
     component.
 
-    Documents with equal sets stand as one. Their signatures of 128 MinHash
+    Documents with equal sets stand as one. Their signatures of 64 MinHash
     symbols meet in a multi-index Hamming join (``chunk_keys``), which finds all
-    pairs up to 31 differing symbols and, by chance, 99.9% of those at the very
+    pairs up to 19 differing symbols and, by chance, 99.9% of those at the very
     threshold; every link is then confirmed on the full sets.
     """
     signed = landed(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"), "signatures")
