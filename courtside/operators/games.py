@@ -148,6 +148,41 @@ def running_record(results: DataFrame) -> DataFrame:
     )
 
 
+def daily_standings(results: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every conference's table on every day of a season on which one of its league's teams played.
+
+    ``results`` holds one row per team and game. Teams without a conference take no
+    part; a team enters with its first game and keeps its record on days off. A
+    tie is a loss. Games without league, season or date count for no day.
+
+    Each team gets one row per day before its record is summed up, so a window
+    never holds more than one team's season or one conference's day.
+    """
+    season = ["league_id", "season"]
+    conferences = teams.groupBy("team_id").agg(F.min("conference").alias("conference")).where("conference is not null")
+    daily = (
+        results.where("league_id is not null and season is not null and game_date is not null")
+        .groupBy(*season, "team_id", F.col("game_date").alias("day"))
+        .agg(_count_if(F.col("won")).alias("day_wins"), F.count("*").alias("day_games"))
+        .join(conferences, "team_id")
+    )
+    grid = daily.select(*season, "team_id", "conference").distinct().join(daily.select(*season, "day").distinct(), season)
+    so_far = Window.partitionBy(*season, "team_id").orderBy("day")
+    records = (
+        grid.join(daily.drop("conference"), [*season, "team_id", "day"], "left")
+        .withColumn("wins", F.coalesce(F.sum("day_wins").over(so_far), F.lit(0)))
+        .withColumn("games", F.coalesce(F.sum("day_games").over(so_far), F.lit(0)))
+        .where("games > 0").withColumn("lead", 2 * F.col("wins") - F.col("games"))
+    )
+    table = Window.partitionBy(*season, "conference", "day")
+    return records.select(
+        *season, "day", "team_id", "conference", F.col("wins").cast("bigint").alias("wins"),
+        (F.col("games") - F.col("wins")).cast("bigint").alias("losses"), ratio_away("wins", "games").alias("win_pct"),
+        F.rank().over(table.orderBy(F.desc(F.col("wins") / F.col("games")))).alias("place"),
+        ((F.max("lead").over(table) - F.col("lead")) / 2).cast("decimal(5,1)").alias("games_back"),
+    )
+
+
 def rolling_scoring(results: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     """Mean points for, against and their difference over the last ``window`` games."""
     return team_form(results, window=window).select(

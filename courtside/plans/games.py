@@ -56,6 +56,11 @@ def running_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.running_record(results_of(spark, data_dir))
 
 
+def daily_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who led each conference on each day of a season, and by how much."""
+    return ops.daily_standings(results_of(spark, data_dir), Tables(spark, data_dir).teams)
+
+
 def rolling_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-ten-games scoring for every team game."""
     return ops.rolling_scoring(results_of(spark, data_dir))
@@ -254,6 +259,23 @@ RUNNING_RECORD_SQL = f"""
            CAST(gp - w AS BIGINT) AS losses, {div_away('w', 'gp')} AS win_pct
     FROM ({_FORM})
 """
+DAILY_STANDINGS_SQL = f"""
+    WITH t AS (SELECT team_id, MIN(conference) AS conference FROM teams WHERE conference IS NOT NULL GROUP BY team_id),
+    r AS (SELECT * FROM ({TEAM_GAME_RESULTS_SQL}) JOIN t USING (team_id)),
+    s AS (
+        SELECT league_id, season, d.day, r.team_id, r.conference,
+               COUNT(*) FILTER (WHERE r.won) AS w, COUNT(*) AS gp
+        FROM r JOIN (SELECT DISTINCT league_id, season, game_date AS day FROM r) d USING (league_id, season)
+        WHERE r.game_date <= d.day
+        GROUP BY ALL
+    )
+    SELECT league_id, season, day, a.team_id, conference, CAST(a.w AS BIGINT) AS wins, CAST(a.gp - a.w AS BIGINT) AS losses,
+           {div_away('a.w', 'a.gp')} AS win_pct,
+           CAST(1 + COUNT(*) FILTER (WHERE b.w * a.gp > a.w * b.gp) AS INTEGER) AS place,
+           CAST((MAX(2 * b.w - b.gp) - (2 * a.w - a.gp)) / 2 AS DECIMAL(5,1)) AS games_back
+    FROM s a JOIN s b USING (league_id, season, conference, day)
+    GROUP BY league_id, season, day, a.team_id, conference, a.w, a.gp
+"""
 ROLLING_SCORING_SQL = f"""
     SELECT team_id, game_id, season, game_date,
            {div_away('p10', 'n10', 1)} AS avg_points, {div_away('o10', 'n10', 1)} AS avg_opp_points,

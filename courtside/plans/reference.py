@@ -21,6 +21,7 @@ def reference_sql() -> dict[str, str]:
         "process_games": games.PROCESS_GAMES_SQL,
         "team_game_results": games.TEAM_GAME_RESULTS_SQL,
         "running_record": games.RUNNING_RECORD_SQL,
+        "daily_standings": games.DAILY_STANDINGS_SQL,
         "rolling_scoring": games.ROLLING_SCORING_SQL,
         "home_away_splits": games.HOME_AWAY_SPLITS_SQL,
         "recent_form": games.RECENT_FORM_SQL,

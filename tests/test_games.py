@@ -37,6 +37,28 @@ def test_worked_team_form(spark):
     ]
 
 
+def test_daily_standings_keep_idle_teams_and_ignore_later_games(spark):
+    d = [dt.date(2024, 1, k) for k in (1, 2, 5)]
+    games = [
+        ("g1", "00", d[0], "2023-24", 1, 2, 100, 90, "final"),
+        ("g2", "00", d[1], "2023-24", 3, 2, 80, 80, "final"),
+        ("g3", "00", d[2], "2023-24", 2, 9, 101, 99, "final"),
+    ]
+    teams = spark.createDataFrame([(1, "East"), (2, "East"), (3, "East"), (9, None)], "team_id bigint, conference string")
+
+    def table(rows):
+        found = ops.daily_standings(ops.team_game_results(ops.clean_games(raw(spark, rows))), teams).collect()
+        return {(r["day"].day, r["team_id"]): (r["wins"], r["losses"], r["place"], float(r["games_back"])) for r in found}
+
+    whole = table(games)
+    assert whole == {
+        (1, 1): (1, 0, 1, 0.0), (1, 2): (0, 1, 2, 1.0),
+        (2, 1): (1, 0, 1, 0.0), (2, 2): (0, 2, 2, 1.5), (2, 3): (0, 1, 2, 1.0),
+        (5, 1): (1, 0, 1, 0.0), (5, 2): (1, 2, 2, 1.0), (5, 3): (0, 1, 3, 1.0),
+    }
+    assert table(games[:2]) == {k: v for k, v in whole.items() if k[0] < 5}
+
+
 def test_same_day_games_share_cumulative_values_and_keep_last(spark):
     d = dt.date(2024, 1, 1)
     games = raw(spark, [
