@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.columns import set_aside
 from courtside.llm.scratch import landed
 
 SIMILARITY_PERCENT = 75
@@ -120,10 +121,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     ``n_chars`` is set to the new length.
     """
     gone = repeated_lines(docs).groupBy("doc_id", "text_id").agg(F.collect_set("line_no").alias("_gone")).select(F.struct("doc_id", "text_id").alias("_key"), "_gone")
-    own = docs.columns
+    docs, own = set_aside(docs, ("doc_id", "text", "n_chars"))
     joined = docs.join(gone, F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id")).eqNullSafe(F.col("_key")), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     out = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).where(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    if "n_chars" in own:
+    if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return out.select(*own)

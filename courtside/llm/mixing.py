@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.columns import set_aside
 from courtside.llm.scratch import landed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,8 +52,9 @@ def mix_sources(
     The seeded order runs through ``SLOTS`` slots per source: slot totals give
     each slot's place in the running sum, so no source is ever sorted as a whole.
     """
+    docs, own = set_aside(docs.drop("mix"), ("doc_id", "text", "source"))
     order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    marked = docs.drop("mix").withColumns({
+    marked = docs.withColumns({
         "_size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"),
         "_order": order, "_slot": F.pmod(order, F.lit(SLOTS)), "_source": F.col("source"),
     })
@@ -67,7 +69,6 @@ def mix_sources(
     within = Window.partitionBy("_source", "_slot").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     whole = F.when(F.col("_source_size") > 0, F.floor(F.col("_target") / F.col("_source_size"))).otherwise(0)
     middle = F.col("_before") + F.coalesce(F.sum("_size").over(within), F.lit(0)) + F.col("_size") / 2
-    own = [c for c in docs.columns if c != "mix"]
     return (
         marked.join(placed, F.struct("_source", "_slot").eqNullSafe(F.col("_place")))
         .withColumn("_copies", whole + (middle < F.col("_target") - whole * F.col("_source_size")).cast("bigint"))

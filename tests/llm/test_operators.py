@@ -230,3 +230,12 @@ def test_own_words_may_come_again():
         p *= 0.1 * (1 - (language_model.REPEATS * (again + 0.5) / (len(seen) + 2) if seen else 0))
         expected.append(np.log10(p))
     assert np.allclose(language_model._with_own_words(scores, ends, doc, types), expected)
+
+
+def test_callers_columns_keep_names_and_values(docs):
+    own = {"_size": 7, "_source": "x", "_gone": 8, "_key": 9, "_1": 10}
+    wide = docs.drop("mix").withColumns({c: F.lit(v) for c, v in own.items()})
+    for found in (mixing.mix_sources(wide), line_duplicates.without_repeated_lines(wide)):
+        assert found.columns[: len(wide.columns)] == wide.columns
+        rows = found.collect()
+        assert rows and all(r[c] == v for r in rows for c, v in own.items())
