@@ -19,7 +19,7 @@ REJECT_BELOW = 0.3
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier fitted to ``labels`` scores below ``REJECT_BELOW``."""
     model = train(docs, read_table(spark, sf_dir, "labels"))
-    return docs.withColumn("_score", quality_score("text", model)).where(F.col("_score") >= REJECT_BELOW).drop("_score")
+    return docs.where(quality_score("text", model) >= REJECT_BELOW)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
