@@ -38,7 +38,7 @@ def _frequencies(lines: DataFrame) -> tuple[Column, int]:
     words = F.explode(F.split(F.lower("line"), r"[\x20\x09-\x0D]+")).alias("word")
     slots = lines.select(words).groupBy(F.pmod(F.xxhash64("word"), F.lit(FREQUENCY_SLOTS)).cast("int").alias("slot")).count()
     sizes = bytearray(FREQUENCY_SLOTS)
-    for slot, count in slots.toLocalIterator():
+    for slot, count in slots.collect():
         sizes[slot] = min(127, int(math.log2(count) * 3))
     return F.lit(sizes), int(math.log2(max(lines.count() * COMMON_SHARE, 16)) * 3)
 
