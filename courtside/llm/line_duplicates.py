@@ -151,7 +151,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = _lines(docs)
     frequencies, common = _frequencies(lines)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_id", "line_no")
-    ranked = lines.select("line_id", place.alias("place"), _by_rarity(_words(F.col("line")), frequencies).alias("words")).where(F.size("words") > 0)
+    worded = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    ranked = worded.select("line_id", place.alias("place"), _by_rarity(_words(F.col("line")), frequencies).alias("words"))
     n = F.size("words")
     prefix = n - F.ceil(n * SIMILARITY_PERCENT / 100).cast("int") + 1
     about = F.struct(n.alias("n"), _sketch(F.col("words"), 0).alias("bits"), _sketch(F.col("words"), 1).alias("more_bits"), F.slice("words", F.lit(1), prefix + 1).alias("rare"))
