@@ -8,9 +8,8 @@ margins, a graph Laplacian; it has a unique solution under the mean constraint
 exactly when the teams that met form one connected group.
 
 Games are first reduced to one row per (league, season, team, opponent) with a
-game count and a margin sum, so each league-season solve sees at most
-teams x teams cells however many games were played; only then does
-``applyInPandas`` solve the small dense system with NumPy.
+game count and a margin sum; then ``applyInPandas`` solves each league-season
+from the pairs that met, without a matrix of all teams.
 
 Model: logistic regression (Spark ML) on both teams' form before the game -
 record and rolling margin from earlier dates only - trained on final games and
@@ -25,57 +24,67 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RATING_SCHEMA = "league_id string, season string, team_id bigint, games bigint, mov double, sos double, rating double"
+TOLERANCE = 1e-11  # points by which a team may miss its equation
 
 
-def _system(pdf: pd.DataFrame, idx: dict, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Laplacian (games between teams), margin sums and game counts of a pair table."""
-    i = pdf["team_id"].map(idx).to_numpy()
-    j = pdf["opponent_id"].map(idx).to_numpy()
-    c = pdf["games"].to_numpy(dtype=float)
-    m = pdf["margin"].to_numpy(dtype=float)
-    a = np.zeros((n, n))
-    np.add.at(a, (i, i), c)
-    np.add.at(a, (i, j), -c)
-    b = np.zeros(n)
-    np.add.at(b, i, m)
-    g = np.zeros(n)
-    np.add.at(g, i, c)
-    return a, b, g
-
-
-def _connected(a: np.ndarray) -> bool:
-    """Whether the teams of a Laplacian form one group of teams that met."""
-    n = a.shape[0]
-    adj = (a != 0) & ~np.eye(n, dtype=bool)
-    adj = adj | adj.T
-    seen = np.zeros(n, dtype=bool)
-    seen[0] = True
-    frontier = seen.copy()
-    while frontier.any():
-        nxt = adj[frontier].any(axis=0) & ~seen
-        seen |= nxt
-        frontier = nxt
-    return bool(seen.all())
-
-
-def _ratings(a: np.ndarray, b: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(mov, sos, rating) for teams with games; NaN ratings when the teams split into groups."""
+def _join_groups(groups: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Join the groups of teams that met; a group goes by the smallest index in it."""
+    while (groups[i] != groups[j]).any():
+        a, b = groups[i], groups[j]
+        groups = groups.copy()
+        np.minimum.at(groups, np.maximum(a, b), np.minimum(a, b))
+        while (groups[groups] != groups).any():
+            groups = groups[groups]
+    return groups
+
+
+def _balance(i: np.ndarray, j: np.ndarray, c: np.ndarray, b: np.ndarray, g: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """Solve g_t r_t - sum_o c_to r_o = b_t from the first guess ``r`` by conjugate gradients.
+
+    A step costs one pass over the pairs that met, so work and memory follow
+    the games and not the square of the teams.
+    """
+    n = len(g)
+    share = np.divide(1, g, out=np.zeros(n), where=g > 0)
+    left = b - g * r + np.bincount(i, c * r[j], n)
+    way, size = np.zeros(n), 1.0
+    for _ in range(10 * n):  # n steps are enough but for rounding
+        if np.abs(left * share).max() <= TOLERANCE:
+            break
+        last, size = size, left @ (left * share)
+        way = left * share + way * (size / last)
+        change = g * way - np.bincount(i, c * way[j], n)
+        length = size / (way @ change)
+        r, left = r + length * way, left - length * change
+    return r
+
+
+def _ratings(pairs: tuple[np.ndarray, ...], groups: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(games, mov, sos, rating) of all teams; NaN ratings when the teams with games split into groups.
+
+    ``pairs`` are team and opponent indexes, games and margin sums.
+    """
+    i, j, c, m = pairs
+    n = len(groups)
+    g, b = np.bincount(i, c, n), np.bincount(i, m, n)
     active = g > 0
-    n = int(active.sum())
-    mov = np.divide(b, g, out=np.zeros_like(b), where=active)
-    r = np.full(len(g), np.nan)
-    if n and _connected(a[np.ix_(active, active)]):
-        lhs = np.vstack([a[np.ix_(active, active)], np.ones((1, n))])
-        rhs = np.concatenate([b[active], [0.0]])
-        r[active] = np.linalg.lstsq(lhs, rhs, rcond=None)[0]
-    return mov, r - mov, r
+    mov = np.divide(b, g, out=np.zeros(n), where=active)
+    r = np.full(n, np.nan)
+    if active.any() and np.ptp(groups[active]) == 0:
+        r[active] = _balance(i, j, c, b, g, guess)[active]
+        r -= r[active].mean()
+    return g, mov, r - mov, r
+
+
+def _pairs(pdf: pd.DataFrame) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The teams of a pair table, and the table with their indexes instead of ids."""
+    teams, index = np.unique(np.concatenate([pdf["team_id"], pdf["opponent_id"]]), return_inverse=True)
+    return teams, (*np.split(index, 2), pdf["games"].to_numpy(float), pdf["margin"].to_numpy(float))
 
 
 def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    teams = np.unique(np.concatenate([pdf["team_id"].to_numpy(), pdf["opponent_id"].to_numpy()]))
-    idx = {t: i for i, t in enumerate(teams)}
-    a, b, g = _system(pdf, idx, len(teams))
-    mov, sos, r = _ratings(a, b, g)
+    teams, pairs = _pairs(pdf)
+    g, mov, sos, r = _ratings(pairs, _join_groups(np.arange(len(teams)), *pairs[:2]), np.zeros(len(teams)))
     key = pdf.iloc[0]
     out = pd.DataFrame({
         "league_id": key["league_id"], "season": key["season"], "team_id": teams.astype("int64"),
@@ -205,24 +214,13 @@ HISTORY_SCHEMA = (
 def _solve_history(pdf: pd.DataFrame) -> pd.DataFrame:
     """Ratings from all games up to each week end of one league-season (systems accumulate week by week)."""
     pdf = pdf.sort_values("week_end", kind="stable")
-    teams, inverse = np.unique(
-        np.concatenate([pdf["team_id"].to_numpy(), pdf["opponent_id"].to_numpy()]), return_inverse=True
-    )
-    n, k = len(teams), len(pdf)
-    i, j = inverse[:k], inverse[k:]
-    c = pdf["games"].to_numpy(dtype=float)
-    m = pdf["margin"].to_numpy(dtype=float)
+    teams, pairs = _pairs(pdf)
     weeks, starts = np.unique(pdf["week_end"].to_numpy(), return_index=True)
-    bounds = list(starts[1:]) + [k]
-    a, b, g = np.zeros((n, n)), np.zeros(n), np.zeros(n)
+    groups, r = np.arange(len(teams)), np.zeros(len(teams))
     cols: dict[str, list] = {"week_end": [], "team_id": [], "games": [], "mov": [], "sos": [], "rating": []}
-    for week, lo, hi in zip(weeks, starts, bounds):
-        sl = slice(lo, hi)
-        np.add.at(a, (i[sl], i[sl]), c[sl])
-        np.add.at(a, (i[sl], j[sl]), -c[sl])
-        np.add.at(b, i[sl], m[sl])
-        np.add.at(g, i[sl], c[sl])
-        mov, sos, r = _ratings(a, b, g)
+    for week, first, end in zip(weeks, starts, [*starts[1:], len(pdf)]):
+        groups = _join_groups(groups, pairs[0][first:end], pairs[1][first:end])
+        g, mov, sos, r = _ratings(tuple(p[:end] for p in pairs), groups, np.nan_to_num(r))
         active = g > 0
         cols["week_end"].append(np.repeat(week, active.sum()))
         cols["team_id"].append(teams[active])
@@ -243,8 +241,7 @@ def rating_history(results: DataFrame) -> DataFrame:
     """Team ratings recomputed from all games up to the end of each week (Sunday) of the season.
 
     Games are first reduced to one row per (league, season, week, team,
-    opponent); each league-season's solve then sees at most weeks x teams x
-    teams rows, however many games were played.
+    opponent). Each week's solve starts from the ratings of the week before.
     """
     week_end = F.next_day(F.date_sub("game_date", 1), "Sun")
     pairs = (

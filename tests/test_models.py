@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from courtside.operators import games as g
@@ -74,3 +77,22 @@ def test_rating_history_ends_at_season_ratings(spark):
     for a, b in zip(rows, rows[1:]):
         if a[:3] == b[:3]:
             assert b["games"] >= a["games"]
+
+
+def test_rating_history_of_a_large_league_needs_no_matrix_of_all_teams():
+    rng, teams = np.random.default_rng(1), 2000
+    games = pd.DataFrame({"team_id": np.tile(np.arange(teams), 12), "opponent_id": np.concatenate([rng.permutation(teams) for _ in range(12)])})
+    games = games.assign(week_end=np.repeat(pd.date_range("2024-01-07", periods=3, freq="7D"), 4 * teams), games=1, margin=rng.integers(-30, 31, len(games)).astype(float))
+    games = games[games["team_id"] != games["opponent_id"]]
+    back = games.rename(columns={"team_id": "opponent_id", "opponent_id": "team_id"}).assign(margin=-games["margin"])
+    pairs = pd.concat([games, back]).assign(league_id="L", season="s")
+    tracemalloc.start()
+    rated = ops._solve_history(pairs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * teams**2 / 2
+    for week, found in rated.groupby("week_end"):
+        rating = found.set_index("team_id")["rating"]
+        played = pairs[pairs["week_end"] <= week]
+        expected = (played["margin"] + played["opponent_id"].map(rating)).groupby(played["team_id"]).mean()
+        assert np.abs(rating - expected).max() < 1e-6 and abs(rating.mean()) < 1e-6
