@@ -56,6 +56,21 @@ def test_similar_shooters_job_and_lonely_players(spark, folder):
     assert similarity.similar_shooters(similarity.with_lanes(similarity.shot_mixes(one))).count() == 0
 
 
+def test_similar_shooters_are_searched_in_small_lanes(spark):
+    # All players take half their shots from three, so only the split of the other half tells them apart.
+    near = {player: player * 7 % 200 for player in range(2000)}
+    rows = [("L", "s", player, zone, Decimal(share) / 1000) for player, share in near.items()
+            for zone, share in (("Above the Break 3", 500), ("Restricted Area", share), ("Mid-Range", 500 - share))]
+    zones = spark.createDataFrame(rows, "league_id string, season string, player_id bigint, zone string, zone_frequency decimal(5,3)")
+    lanes = similarity.with_lanes(similarity.shot_mixes(zones), 50).cache()
+    assert lanes.groupBy("lane").count().agg(F.max("count")).first()[0] <= 200
+    found = {(r.player_id, r.place): (r.similar_player_id, r.mix_gap) for r in similarity.similar_shooters(lanes).collect()}
+    assert len(found) == 5 * len(near)
+    for player in range(0, 2000, 97):
+        gaps = sorted((2 * abs(near[player] - share), other) for other, share in near.items() if other != player)
+        assert [found[player, place] for place in range(1, 6)] == [(other, Decimal(gap) / 1000) for gap, other in gaps[:5]]
+
+
 # -- odds of the first place -----------------------------------------------------------
 def season_of(spark, results: list[tuple], left: list[tuple]):
     """Made-up games of one season: (home, away, home score, away score) played, (home, away) to play."""
