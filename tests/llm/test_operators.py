@@ -207,6 +207,23 @@ def test_language_model_knows_the_order_of_words(spark):
     assert {r.doc_id: r.lm.score for r in language_model.score_texts(frame, model, F.col("doc_id") == 3).collect()}[3] < scores[3]
 
 
+def test_language_model_deals_keys_by_block(spark):
+    # The texts are made up: many hold the same words, so a block has far fewer keys than words.
+    words = STORY.split()
+    frame = spark.createDataFrame([(k, " ".join(words[k % 30 : k % 30 + 20] * 3)) for k in range(300)], "key bigint, text string")
+    learnt = F.col("key") % 7 != 2
+    texts = language_model.pack(frame, learnt)
+    asked = language_model.count_followers(texts, 1)
+    assert asked.count() == 3 * texts.blocks.count()  # single words, sequences and sums, one row each
+    model, counts = language_model.train(texts)
+    together = language_model.score_texts(texts, model)
+    alone = {r.key: r.lm for r in language_model.score_texts(frame, model, learnt).collect()}
+    assert all(np.allclose(r.lm, alone[r.key]) for r in together.collect())
+    plain = {r.key: r for r in language_model.unigram_scores(frame, counts).collect()}
+    for row in language_model.unigram_scores(together, counts).collect():
+        assert np.allclose(row, plain[row.key])
+
+
 def test_url_lists_as_of_fetch_time(spark):
     entries = [("bad.example", "2024-01-10", "block"), ("bad.example", "2024-03-01", "remove"), ("ok.bad.example", "2024-01-01", "allow"), (None, "2024-01-01", "block")]
     listed = spark.createDataFrame(entries, "domain string, listed_at string, action string").withColumn("listed_at", F.to_timestamp("listed_at"))
