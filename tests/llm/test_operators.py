@@ -224,6 +224,13 @@ def test_language_model_deals_keys_by_block(spark):
         assert np.allclose(row, plain[row.key])
 
 
+def test_contexts_larger_than_a_block_are_trusted():
+    terms = np.zeros((language_model.ORDERS, 2, language_model.SIZES))
+    terms[:, 0, :4], terms[:, 1, :4] = 99, [10, 20, 30, 40]
+    trust = language_model._trust(terms.ravel())
+    assert np.allclose(trust[:, :4], [0.1, 0.2, 0.3, 0.4]) and np.allclose(trust[:, 4:], 0.4)
+
+
 def test_url_lists_as_of_fetch_time(spark):
     entries = [("bad.example", "2024-01-10", "block"), ("bad.example", "2024-03-01", "remove"), ("ok.bad.example", "2024-01-01", "allow"), (None, "2024-01-01", "block")]
     listed = spark.createDataFrame(entries, "domain string, listed_at string, action string").withColumn("listed_at", F.to_timestamp("listed_at"))
