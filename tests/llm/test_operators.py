@@ -67,6 +67,27 @@ def test_short_lines_repeat_too(spark):
     assert found == {(2, 2, 1), (3, 0, 1), (3, 1, 1)}
 
 
+def pair_counts(monkeypatch, module) -> list[int]:
+    """Collects how many pairs a module tests on whole sets, step by step."""
+    counts, write = [], module.landed
+
+    def landed(df, name):
+        out = write(df, name)
+        if name == "pairs":
+            counts.append(out.count())
+        return out
+
+    monkeypatch.setattr(module, "landed", landed)
+    return counts
+
+
+def test_texts_too_different_are_not_paired(spark, monkeypatch):
+    counts = pair_counts(monkeypatch, near_duplicates)
+    made = [(i, " ".join(f"other{i}" if k % 50 == 5 * i else f"word{k}" for k in range(400))) for i in range(10)]  # each two about 66% alike
+    found = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id bigint, text string")).collect()
+    assert all(r.kept for r in found) and sum(counts) <= len(made)
+
+
 def test_mix_meets_targets(spark, none):
     rows = [(i, "w " * (1 + i % 40), s) for s, n in (("a", 900), ("b", 500), (None, 300)) for i in range(n)]
     made = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
