@@ -88,6 +88,16 @@ def test_texts_too_different_are_not_paired(spark, monkeypatch):
     assert all(r.kept for r in found) and sum(counts) <= len(made)
 
 
+def test_near_copies_of_a_line_meet_one_of_them(spark, monkeypatch):
+    counts = pair_counts(monkeypatch, line_duplicates)
+    words, frequent = [f"word{k}" for k in range(45)], [f"frequent{k}" for k in range(30)]
+    first = [(i, " ".join(words[15 * i : 15 * i + 15] + frequent)) for i in range(3)]  # hold each word before its copies do
+    copies = [(10 + i, " ".join([*words, f"own{i}"])) for i in range(12)]
+    fillers = [(100 + i, " ".join(frequent)) for i in range(30)]
+    found = line_duplicates.repeated_lines(spark.createDataFrame(first + copies + fillers, "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in found} == {*range(11, 22), *range(101, 130)} and sum(counts) <= 2 * len(copies)
+
+
 def test_mix_meets_targets(spark, none):
     rows = [(i, "w " * (1 + i % 40), s) for s, n in (("a", 900), ("b", 500), (None, 300)) for i in range(n)]
     made = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
